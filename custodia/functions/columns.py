@@ -131,7 +131,7 @@ def parse_period(c: Column | str) -> tuple[Column, Column]:
 def mask_type_of(masking_type: Column | str, masking_config: Column | str) -> Column:
     """The column's mask: masking_type when not blank, else the JSON 'type'."""
     cfg_type = F.get_json_object(_c(masking_config), "$.type")
-    return F.coalesce(norm_word(masking_type), norm_word(cfg_type))
+    return F.coalesce(blank_null(masking_type), blank_null(cfg_type))
 
 
 def hex_sha256_salted(c: Column | str, salt: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,28 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into ``spark.checkpoint.dir`` (survives executor loss)."""
-    spark = df.sparkSession
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting names shared storage and is always used as is.
+    Only when a session leaves it unset (local runs and tests) is a fresh
+    folder created and recorded in the session, so later calls reuse it.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        base = tempfile.mkdtemp(prefix="custodia-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return base
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared checkpoint folder (survives executor loss).
+
+    Used by iterative jobs so each round starts from stored data instead of
+    an ever-growing plan.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return df.checkpoint(eager=True)
