@@ -172,6 +172,10 @@ def fold_verdicts(per_table: DataFrame, key: list[str]) -> DataFrame:
         F.size("findings").alias("n_findings"), sev.alias("sev"),
     )
     agg = per_table.groupBy(*key).agg(
+        F.first("sql_text_in").alias("sql_text"),
+        F.first("intended_use").alias("intended_use"),
+        F.first("operation").alias("operation"),
+        F.first("actor_role").alias("actor_role"),
         F.first("idents").alias("idents"),
         F.first("has_star").alias("has_star"),
         F.first("select_idents").alias("select_idents"),
@@ -199,9 +203,36 @@ def fold_verdicts(per_table: DataFrame, key: list[str]) -> DataFrame:
         reasons.alias("reason_codes"),
         F.aggregate(F.transform(entries, lambda e: e["n_findings"]), F.lit(0), lambda a, b: a + b).alias("n_findings"),
         F.col("select_idents"),
+        "sql_text", "intended_use", "operation", "actor_role",
     )
 
 
+def fold_refs(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per query key: governed and ungoverned targets, referenced catalog columns, star flag."""
+    entry = F.struct(F.col("pos"), F.col("target"), F.col("target_governed").alias("governed"),
+                     F.col("target_columns").alias("cols"))
+    agg = rows.groupBy(*key).agg(
+        F.first("idents").alias("idents"),
+        F.first("has_star").alias("has_star"),
+        F.array_sort(F.collect_list(entry)).alias("entries"),
+    )
+    entries = F.col("entries")
+    governed = F.filter(entries, lambda e: e["governed"])
+    all_cols = F.flatten(F.transform(governed, lambda e: e["cols"]))
+    return agg.select(
+        *key,
+        F.transform(governed, lambda e: e["target"]).alias("tables"),
+        F.transform(F.filter(entries, lambda e: ~e["governed"] & e["target"].isNotNull()), lambda e: e["target"]).alias("ungoverned"),
+        F.filter(F.col("idents"), lambda x: F.array_contains(all_cols, x)).alias("columns"),
+        "has_star",
+    )
+
+
+def query_targets(df: DataFrame, catalog: Catalog, key: list[str], sql_col: str) -> DataFrame:
+    """Lexical references exploded to one row per (query, target), with the target's catalog columns."""
+    return explode_targets(lexical_refs(df.select(*key, F.col(sql_col).alias("sql_text_in")), "sql_text_in"), catalog)
+
+
 SQL_ACTIONS = {"DENY": "block", "CONDITIONAL": "revise_query", "ALLOW": "proceed", "UNKNOWN": "review_controls"}
 
 

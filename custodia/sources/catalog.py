@@ -131,9 +131,10 @@ def build_profile(tables: DataFrame, columns: DataFrame, rules: DataFrame) -> Da
         F.array_distinct(F.flatten(F.collect_list("exempt_norm"))).alias("exempt"),
         F.bool_or(F.coalesce(F.col("is_pii"), F.lit(False))).alias("is_pii"),
         F.min("ordinal").alias("ordinal"),
+        F.max(F.lower(F.col("effective_sensitivity"))).alias("sensitivity"),
     )
     by_cols = col_entry.groupBy("table_key").agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "col_key", "mask", "exempt", "is_pii"))).alias("cols"),
+        F.array_sort(F.collect_list(F.struct("ordinal", "col_key", "mask", "exempt", "is_pii", "sensitivity"))).alias("cols"),
     ).select(
         "table_key",
         F.transform("cols", lambda c: c.dropFields("ordinal")).alias("columns"),
@@ -159,7 +160,7 @@ def build_profile(tables: DataFrame, columns: DataFrame, rules: DataFrame) -> Da
             "requires_anonymization:boolean>>")).alias("transfer_rules"),
         "permitted_weight",
         "masking_weight",
-        F.coalesce(F.col("columns"), F.array().cast("array<struct<col_key:string,mask:string,exempt:array<string>,is_pii:boolean>>")).alias("columns"),
+        F.coalesce(F.col("columns"), F.array().cast("array<struct<col_key:string,mask:string,exempt:array<string>,is_pii:boolean,sensitivity:string>>")).alias("columns"),
         F.coalesce(F.col("column_names"), F.array().cast("array<string>")).alias("column_names"),
     )
 
