@@ -40,9 +40,10 @@ def norm_word(c: Column | str) -> Column:
     return F.lower(blank_null(c))
 
 
-def first_nonblank(*cols: Column) -> Column:
-    """First argument that is neither null nor the empty string (Python ``or``)."""
-    return F.coalesce(*[F.nullif(c, F.lit("")) for c in cols])
+def first_nonblank(*cols: Column, default: str | None = None) -> Column:
+    """First argument that is neither null nor the empty string (Python ``or``), else ``default``."""
+    picked = F.coalesce(*[F.nullif(c, F.lit("")) for c in cols])
+    return picked if default is None else F.coalesce(picked, F.lit(default))
 
 
 # Sensitivity names and their ranks; anything else (null, unknown) ranks 0.

@@ -44,6 +44,10 @@ SEVERITY = {"ALLOW": 1, "CONDITIONAL": 2, "UNKNOWN": 3, "DENY": 4}
 
 PROFILE_PREFIX = "p_"
 
+# Control names attached to conditional transfer decisions.
+APPROVAL_CONTROL = "approval_recorded"
+ANONYMIZATION_CONTROL = "anonymization_before_transfer"
+
 
 def action_for(decision: Column) -> Column:
     expr = F.lit(None).cast("string")
@@ -196,6 +200,22 @@ def resolve(matched: DataFrame) -> DataFrame:
         .otherwise(arr("NO_MATCHING_RULE"))
     )
     out = with_step.withColumns({"decision": decision, "reason_codes": reasons})
+    # Controls a conditional decision demands: the deciding transfer rule's
+    # approval and anonymisation flags, or one masking control per column.
+    rule_controls = F.filter(
+        F.array(
+            F.when(best["requires_approval"], F.lit(APPROVAL_CONTROL)),
+            F.when(best["requires_anonymization"], F.lit(ANONYMIZATION_CONTROL)),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    controls = (
+        F.when((F.col("decision") == "CONDITIONAL") & (s == 6), F.when(F.size(others) > 0, rule_controls).otherwise(F.array()))
+        .when(s == 7, F.transform("masked_columns", lambda c: F.concat(F.lit("masking:"), c["column_name"])))
+        .otherwise(F.array())
+        .cast("array<string>")
+    )
+    out = out.withColumn("controls", controls)
     return out.withColumn("action", action_for(F.col("decision")))
 
 
@@ -210,7 +230,7 @@ def decide(reqs: DataFrame, catalog: Catalog, table_col: str = "table_name", kee
     """
     in_cols = reqs.columns
     out = resolve(match_rules(attach_profile(reqs, catalog, table_col)))
-    added = ["decision", "reason_codes", "step", "action"]
+    added = ["decision", "reason_codes", "step", "action", "controls"]
     if keep_details:
         added += [
             "governed", "is_export", "is_training", "is_inference", "blocked_training", "blocked_inference",

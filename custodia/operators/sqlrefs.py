@@ -181,7 +181,8 @@ def fold_verdicts(per_table: DataFrame, key: list[str]) -> DataFrame:
         F.first("select_idents").alias("select_idents"),
         F.array_sort(F.collect_list(entry)).alias("entries"),
         F.max(F.struct(sev.alias("s"), (-F.coalesce(F.col("pos"), F.lit(0))).alias("p"),
-                       F.col("decision").alias("d"), F.col("reason_codes").alias("r"))).alias("worst"),
+                       F.col("decision").alias("d"), F.col("reason_codes").alias("r"),
+                       F.col("controls").alias("k"))).alias("worst"),
     )
     entries = F.col("entries")
     governed = F.filter(entries, lambda e: e["governed"])
@@ -201,6 +202,7 @@ def fold_verdicts(per_table: DataFrame, key: list[str]) -> DataFrame:
         F.col("has_star"),
         decision.alias("decision"),
         reasons.alias("reason_codes"),
+        F.when(any_ungoverned, F.array().cast("array<string>")).otherwise(F.col("worst.k")).alias("controls"),
         F.aggregate(F.transform(entries, lambda e: e["n_findings"]), F.lit(0), lambda a, b: a + b).alias("n_findings"),
         F.col("select_idents"),
         "sql_text", "intended_use", "operation", "actor_role",
