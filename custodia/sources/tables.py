@@ -117,9 +117,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = T
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_path(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``path``: a folder of Parquet files, or one Parquet file."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = os.path.split(path.rstrip("/"))
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a file stream with its declared schema."""
+    return stream_path(spark, table_path(data_dir, name), SCHEMAS[name], max_files_per_trigger)
