@@ -159,3 +159,107 @@ def lineage_downstream_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensitivity_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sensitivity_propagation(Catalog.load(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+_RANK_SQL = """CASE lower(trim(sensitivity)) WHEN 'public' THEN 0 WHEN 'internal' THEN 1 WHEN 'medium' THEN 1
+    WHEN 'confidential' THEN 2 WHEN 'high' THEN 2 WHEN 'restricted' THEN 3 WHEN 'critical' THEN 3 ELSE 0 END"""
+
+CATALOG_COVERAGE_SQL = """
+SELECT 'crm_prod.' AS prefix,
+       count(*) FILTER (WHERE starts_with(upper(trim(full_table_name)), 'CRM_PROD.')) AS inside,
+       count(*) FILTER (WHERE NOT coalesce(starts_with(upper(trim(full_table_name)), 'CRM_PROD.'), false)) AS outside,
+       count(*) AS total
+FROM gov_tables
+"""
+
+CATALOG_COUNT_DRIFT_SQL = """
+WITH pii AS (
+  SELECT upper(trim(full_table_name)) AS t, count(*) FILTER (WHERE is_pii) AS n FROM gov_columns GROUP BY 1
+), joined AS (
+  SELECT upper(trim(g.full_table_name)) AS full_table_name, g.pii_column_count AS stored_pii,
+         coalesce(p.n, 0) AS recomputed_pii, g.has_pii
+  FROM gov_tables g LEFT JOIN pii p ON upper(trim(g.full_table_name)) = p.t
+)
+SELECT full_table_name, stored_pii, recomputed_pii, has_pii,
+       coalesce(has_pii IS NOT NULL AND has_pii <> (recomputed_pii > 0), false) AS flag_mismatch
+FROM joined
+WHERE stored_pii IS DISTINCT FROM recomputed_pii OR (has_pii IS NOT NULL AND has_pii <> (recomputed_pii > 0))
+"""
+
+POLICY_SUMMARY_SQL = """
+WITH r AS (
+  SELECT upper(trim(full_table_name)) AS t,
+         count(DISTINCT policy_id) AS pc,
+         count(DISTINCT policy_id) FILTER (WHERE lower(trim(enforcement_mode)) = 'enforce') AS ec,
+         count(DISTINCT policy_id) FILTER (WHERE lower(trim(enforcement_mode)) IN ('advisory', 'monitor')) AS ac
+  FROM gov_rules GROUP BY 1
+), c AS (
+  SELECT upper(trim(full_table_name)) AS t,
+         count(*) FILTER (WHERE is_pii) AS pii,
+         count(*) FILTER (WHERE classification_sensitivity IS NOT NULL) AS cls
+  FROM gov_columns GROUP BY 1
+)
+SELECT upper(trim(g.full_table_name)) AS full_table_name,
+       coalesce(r.pc, 0) AS policy_count, coalesce(r.ec, 0) AS enforce_count, coalesce(r.ac, 0) AS advisory_count,
+       coalesce(c.pii, 0) AS pii_columns, coalesce(c.cls, 0) AS classified_columns,
+       coalesce(c.pii, 0) > 0 AS has_pii,
+       list_sort(list_distinct(list_filter(g.tags, lambda x: x IS NOT NULL))) AS control_tags
+FROM gov_tables g
+LEFT JOIN r ON r.t = upper(trim(g.full_table_name))
+LEFT JOIN c ON c.t = upper(trim(g.full_table_name))
+"""
+
+DISCOVER_CONTEXT_SQL = f"""
+WITH ranked AS (
+  SELECT full_table_name, {_RANK_SQL} AS sensitivity_rank, domain, database_name, has_pii, compliance_frameworks
+  FROM gov_tables
+), hits AS (
+  SELECT full_table_name, sensitivity_rank, domain FROM ranked
+  WHERE upper(trim(database_name)) = 'CRM_PROD'
+    AND coalesce(has_pii, false)
+    AND coalesce(list_has_any(compliance_frameworks, ['GDPR', 'CCPA']), false)
+    AND sensitivity_rank >= 2
+)
+SELECT full_table_name, sensitivity_rank, domain, count(*) OVER () AS total FROM hits
+"""
+
+COLUMN_MEANING_SQL = """
+SELECT upper(trim(full_table_name)) AS full_table_name, upper(trim(column_name)) AS column_name,
+       is_pii, classification_sensitivity, effective_sensitivity,
+       coalesce(nullif(trim(masking_type), ''), nullif(trim(json_extract_string(masking_config, '$.type')), '')) AS masking_type,
+       coalesce(exempt_roles, []) AS exempt_roles
+FROM gov_columns
+WHERE upper(trim(full_table_name)) IN ('CRM_PROD.CORE.ACCOUNTS', 'SUPPORT_PROD.CORE.SUPPORT_TICKETS')
+  AND upper(trim(column_name)) IN ('EMAIL', 'TICKET_TEXT', 'ACCOUNT_ID', 'NOPE')
+"""
+
+CATALOG_SNAPSHOT_SQL = f"""
+WITH c AS (
+  SELECT upper(trim(full_table_name)) AS t, count(*) AS n_columns,
+         count(*) FILTER (WHERE coalesce(nullif(trim(masking_type), ''),
+                                         nullif(trim(json_extract_string(masking_config, '$.type')), '')) IS NOT NULL) AS n_masked
+  FROM gov_columns GROUP BY 1
+), r AS (
+  SELECT upper(trim(full_table_name)) AS t,
+         count(*) FILTER (WHERE coalesce(CASE WHEN json_valid(rule_data) THEN json_type(rule_data) END = 'OBJECT', false)) AS n_rules,
+         count(*) FILTER (WHERE NOT coalesce(CASE WHEN json_valid(rule_data) THEN json_type(rule_data) END = 'OBJECT', false)) AS n_bad_rules
+  FROM gov_rules GROUP BY 1
+), p AS (
+  SELECT *, lower(trim(retention_period)) AS per FROM gov_tables
+), parsed AS (
+  SELECT *, regexp_matches(per, '^(\\d+)\\s*(year|years|month|months|day|days)$') AS ok,
+         TRY_CAST(regexp_extract(per, '^(\\d+)', 1) AS INTEGER) AS num,
+         regexp_extract(per, '(year|month|day)', 1) AS unit
+  FROM p
+)
+SELECT upper(trim(g.full_table_name)) AS full_table_name, {_RANK_SQL} AS sensitivity_rank,
+       lower(g.enforcement_mode) AS enforcement_mode,
+       coalesce(c.n_columns, 0) AS n_columns, coalesce(c.n_masked, 0) AS n_masked,
+       coalesce(r.n_rules, 0) AS n_rules, coalesce(r.n_bad_rules, 0) AS n_bad_rules,
+       CASE WHEN coalesce(ok, false) THEN CASE unit WHEN 'year' THEN num * 12 WHEN 'month' THEN num ELSE 0 END END AS retention_months,
+       CASE WHEN coalesce(ok, false) THEN CASE unit WHEN 'day' THEN num ELSE 0 END END AS retention_days
+FROM parsed g
+LEFT JOIN c ON c.t = upper(trim(g.full_table_name))
+LEFT JOIN r ON r.t = upper(trim(g.full_table_name))
+"""

@@ -260,3 +260,16 @@ def write_retention(spark: SparkSession, data_dir: str, out_dir: str, as_of: str
     labels.unpersist()
     return out_dir
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names).
+ARR_ROLLUP_SQL = """
+SELECT region, account_status, count(*) AS n_accounts, sum(arr) AS arr_total
+FROM accounts
+WHERE account_status = 'active'
+GROUP BY region, account_status
+"""
+
+CUSTOMER_DETAIL_SQL = """
+SELECT account_id, email, arr FROM accounts WHERE region = 'EU'
+"""
