@@ -203,11 +203,16 @@ class Catalog:
 
     @property
     def profile(self) -> DataFrame:
-        """Per-table profile, broadcast when its size is within the bound."""
-        return self._memo(
-            "profile",
-            lambda: bounded_broadcast(build_profile(self.tables, self.columns, self.rules), PROFILE_BROADCAST_MAX_ROWS),
-        )
+        """Per-table profile, built once per catalog, cached, and broadcast when within the size bound.
+
+        The profile has one row per catalog table, so caching it costs
+        catalog-sized memory and spares every later query the catalog
+        aggregation.
+        """
+        def build():
+            prof = build_profile(self.tables, self.columns, self.rules).persist()
+            return bounded_broadcast(prof, PROFILE_BROADCAST_MAX_ROWS)
+        return self._memo("profile", build)
 
     def small(self, name: str, max_rows: int = PROFILE_BROADCAST_MAX_ROWS * 20) -> DataFrame:
         """A catalog view prepared for a broadcast join (size-checked)."""
