@@ -160,6 +160,11 @@ def red_team_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def red_team_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The red-team summary row: case count, pass count, all_passed."""
+    return red_team_summary(red_team_regression(spark, data_dir))
+
+
 def ingestion_label(decision: Column) -> Column:
     return F.when(decision == "ALLOW", "index").when(decision == "CONDITIONAL", "prepare_controls_first").otherwise("do_not_index")
 
