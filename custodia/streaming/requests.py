@@ -1,10 +1,16 @@
 """Structured Streaming jobs over the arriving request stream.
 
-* ``dedup`` keeps each request's earliest-received copy exactly once. It is
-  a per-key stateful operator (``applyInPandasWithState``): the first
-  micro-batch that sees a request_id emits its earliest copy and records the
-  key; later copies are dropped. Keys expire three days of event time after
-  their last copy, so state stays bounded.
+* ``dedup`` keeps each request's earliest-received copy exactly once with a
+  JVM streaming aggregation: a session window per request_id on received_at
+  (gap longer than the redelivery span, so every copy of a request lands in
+  one session) whose ``min_by`` keeps the earliest copy whatever micro-batch
+  each copy arrives in. Append mode writes a session once, when the
+  watermark closes it; closed sessions leave the state store, so state is
+  bounded by the traffic of one gap.
+* Spark has no end-of-input watermark, so sessions still open when the input
+  is exhausted are not written by the stream; ``open_tail`` computes them on
+  read from the input's recent tail. The stored sink is never touched by
+  that step, so a later resume writes them exactly once.
 * Decisions reuse the batch decision code inside ``foreachBatch``, so a
   streamed request is decided exactly as in the batch job. Each micro-batch
   writes its own ``batch_id=N`` partition with dynamic overwrite: a replayed
@@ -13,17 +19,17 @@
   hourly windows in append mode, so each window is written once, when final.
 
 Every job takes its checkpoint and output folders as arguments; progress,
-dedup state and window state live in the checkpoint, so a stopped job
+session state and window state live in the checkpoint, so a stopped job
 resumes without loss or duplicates.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from custodia.operators import requests as rq
 from custodia.plans.decisions import decide_routed
@@ -32,66 +38,63 @@ from custodia.sources.catalog import Catalog
 from custodia.sources.tables import SCHEMAS
 
 REQUEST_COLUMNS = SCHEMAS["access_requests"].fieldNames()
-DEDUP_HORIZON = "3 days"
+# Redeliveries arrive at most two hours after the first copy; the session
+# gap adds a margin so no copy opens a second session.
+SESSION_GAP = "3 hours"
+ARRIVAL_SLACK = "10 minutes"
 LATE_AFTER = "2 hours"
 
 
-def dedup(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
+def dedup(stream: DataFrame, gap: str = SESSION_GAP, slack: str = ARRIVAL_SLACK) -> DataFrame:
     """Earliest-received copy of each request, emitted once per request_id."""
-    horizon_ms = _interval_ms(horizon)
-    packed = stream.withWatermark("received_at", horizon).select(
-        "request_id", "received_at", F.to_json(F.struct(*REQUEST_COLUMNS)).alias("payload")
+    sessions = (
+        stream.withWatermark("received_at", slack)
+        .groupBy(F.session_window("received_at", gap).alias("session"), "request_id")
+        .agg(F.min_by(F.struct(*REQUEST_COLUMNS), "received_at").alias("r"))
     )
+    return sessions.select("r.*")
 
-    def first_copy(key, batches, state):
-        import pandas as pd
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        newest = int(pd.Timestamp(pdf["received_at"].max()).timestamp() * 1000)
-        if state.exists:
-            state.update((max(state.get[0], newest),))
-            state.setTimeoutTimestamp(max(state.get[0], newest) + horizon_ms)
-            return
-        first = pdf.sort_values(["received_at", "payload"], kind="mergesort").head(1)
-        state.update((newest,))
-        state.setTimeoutTimestamp(newest + horizon_ms)
-        yield first[["request_id", "received_at", "payload"]]
-
-    out = packed.groupBy("request_id").applyInPandasWithState(
-        first_copy,
-        outputStructType="request_id string, received_at timestamp, payload string",
-        stateStructType="newest_ms long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    restored = out.select(F.from_json("payload", SCHEMAS["access_requests"]).alias("r")).select("r.*")
-    return restored
 
+def open_tail(requests: DataFrame, emitted: DataFrame, watermark: dt.datetime | None,
+              gap: str = SESSION_GAP) -> DataFrame:
+    """Earliest copies of the requests whose sessions the stream has not closed yet.
+
+    Only input rows near the end (received after watermark - gap - 2 gaps of
+    margin) can belong to an open session, so the read is pruned to that tail.
+    """
+    if watermark is None:
+        bound = F.lit(None).cast("timestamp")
+    else:
+        bound = F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {gap}") * 3
+    recent = requests.filter(bound.isNull() | (F.col("received_at") >= bound))
+    seen = emitted.filter(bound.isNull() | (F.col("received_at") >= bound - F.expr(f"INTERVAL {gap}"))).select("request_id")
+    fresh = recent.join(seen, "request_id", "left_anti")
+    return rq.earliest_by_key(fresh, "request_id", "received_at").select(*REQUEST_COLUMNS)
 
-def _interval_ms(text: str) -> int:
-    n, unit = text.split()
-    factor = {"day": 86_400_000, "days": 86_400_000, "hour": 3_600_000, "hours": 3_600_000,
-              "minute": 60_000, "minutes": 60_000}[unit]
-    return int(n) * factor
 
+def _watermark(query) -> dt.datetime | None:
+    progress = query.lastProgress or {}
+    wm = (progress.get("eventTime") or {}).get("watermark")
+    if not wm:
+        return None
+    return dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
 
-def _await(query, timeout_s: int | None = None) -> None:
+
+def _await(query, timeout_s: int | None = None) -> dt.datetime | None:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
+    return _watermark(query)
 
 
-def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> dt.datetime | None:
     """Append the clean request stream to a Parquet table (exactly once per request)."""
     q = (
         dedup(stream).writeStream.format("parquet").option("path", out_dir)
         .option("checkpointLocation", checkpoint).outputMode("append")
     )
     q = q.trigger(availableNow=True) if available_now else q
-    _await(q.start())
+    return _await(q.start())
 
 
 def _batch_writer(catalog: Catalog, out_dir: str, shape):
@@ -110,22 +113,26 @@ def _batch_writer(catalog: Catalog, out_dir: str, shape):
     return write
 
 
-def run_decisions(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def run_decisions(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str,
+                  available_now: bool = True) -> dt.datetime | None:
     """Decide the deduplicated stream and append decisions exactly once."""
     def shape(d: DataFrame) -> DataFrame:
         return d.select("request_id", "route", "decision", "reason_codes", "evidence_id", "received_at", "requested_at", "kind")
 
     q = dedup(stream).writeStream.foreachBatch(_batch_writer(catalog, out_dir, shape)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
-    _await(q.start())
+    return _await(q.start())
 
 
-def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str,
+                   available_now: bool = True) -> dt.datetime | None:
     """Label each distinct tool call; blocked calls also go to their own sink."""
     def write(batch: DataFrame, batch_id: int) -> None:
         calls = rq.with_route(rq.normalize(batch)).filter(F.col("kind") == "tool_call").persist()
         decided = decide_routed(calls, catalog).withColumn("decision", F.coalesce("decision", F.lit("UNKNOWN")))
-        labelled = decided.select("request_id", "decision", tool_label(F.col("decision")).alias("label"), "evidence_id")
+        labelled = decided.join(calls.select("request_id", "received_at"), "request_id").select(
+            "request_id", "decision", tool_label(F.col("decision")).alias("label"), "evidence_id", "received_at"
+        )
         labelled = labelled.withColumn("batch_id", F.lit(batch_id)).persist()
         for name, rows in (("labels", labelled), ("blocked", labelled.filter(F.col("label") == "block"))):
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
@@ -136,7 +143,7 @@ def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint
 
     q = dedup(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
-    _await(q.start())
+    return _await(q.start())
 
 
 def run_window_counts(decisions_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
@@ -155,7 +162,7 @@ def run_window_counts(decisions_stream: DataFrame, out_dir: str, checkpoint: str
     )
     q = counts.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append")
     q = q.trigger(availableNow=True) if available_now else q
-    _await(q.start())
+    return _await(q.start())
 
 
 def run_late_rows(decisions_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
@@ -165,7 +172,7 @@ def run_late_rows(decisions_stream: DataFrame, out_dir: str, checkpoint: str, av
     )
     q = late.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append")
     q = q.trigger(availableNow=True) if available_now else q
-    _await(q.start())
+    return _await(q.start())
 
 
 def final_windows(spark: SparkSession, decisions: DataFrame, emitted_dir: str) -> DataFrame:

@@ -78,12 +78,17 @@ def test_dedup_keeps_earliest_copy_in_one_batch(spark, tmp_path):
         {"request_id": "r1", "requested_at": t0, "received_at": t0 + dt.timedelta(hours=1), "kind": "late copy"},
         {"request_id": "r1", "requested_at": t0, "received_at": t0 + dt.timedelta(seconds=5), "kind": "first"},
         {"request_id": "r2", "requested_at": t0, "received_at": t0 + dt.timedelta(seconds=9), "kind": "only"},
+        {"request_id": "r3", "requested_at": t0, "received_at": t0 + dt.timedelta(hours=12), "kind": "much later"},
     ])
     data = str(tmp_path / "data")
     reqs.coalesce(1).write.parquet(os.path.join(data, "access_requests.parquet"))
-    out = streams.request_dedup_stream(spark, data, work_dir=str(tmp_path / "w"))
+    work = str(tmp_path / "w")
+    out = streams.request_dedup_stream(spark, data, work_dir=work)
     got = {r["request_id"]: r["kind"] for r in out.collect()}
-    assert got == {"r1": "first", "r2": "only"}
+    assert got == {"r1": "first", "r2": "only", "r3": "much later"}
+    # r1 and r2 closed their sessions inside the stream; r3 is still open and comes from the tail
+    written = {r["request_id"]: r["kind"] for r in spark.read.parquet(os.path.join(work, "clean")).collect()}
+    assert written == {"r1": "first", "r2": "only"}
 
 
 def test_review_stream_equals_workflow(spark, sf001, tmp_path):
