@@ -16,12 +16,11 @@ def earliest_by_key(df: DataFrame, key: str | list[str], order_col: str) -> Data
     without another shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = [c for c in df.columns]
-    return (
-        df.groupBy(*keys)
-        .agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_row"))
-        .select("_row.*")
-    )
+    rest = [c for c in df.columns if c not in keys]
+    agg = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order_col)).alias("_row"))
+    # Keep the grouping columns themselves (not copies from the struct) so the
+    # output stays known to be hash-partitioned by the key.
+    return agg.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def explode_targets(refs: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _request_columns(star: Column, refs: Column) -> Column:
+def request_columns(star: Column, refs: Column) -> Column:
     """Columns a query asks of one table: all (null) under a star, else its referenced ones."""
     return F.when(star, F.lit(None).cast("array<string>")).otherwise(refs)
 
@@ -140,7 +140,7 @@ def validate_sql(df: DataFrame, catalog: Catalog, key: list[str], sql_col: str =
     reqs = rows.withColumns(
         {
             "table_name": F.col("target"),
-            "columns": _request_columns(F.col("has_star"), F.col("table_refs")),
+            "columns": request_columns(F.col("has_star"), F.col("table_refs")),
             "destination_system": F.lit(None).cast("string"),
             "destination_jurisdiction": F.lit(None).cast("string"),
             "consumer_jurisdiction": F.lit(None).cast("string"),

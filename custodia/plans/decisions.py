@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import blank_null, stable_id
 from custodia.operators import requests as rq
-from custodia.operators.decide import decide
-from custodia.operators.sqlrefs import fold_verdicts, sql_action, validate_sql
+from custodia.operators.decide import decide, severity
+from custodia.operators.sqlrefs import request_columns, explode_targets, fold_verdicts, lexical_refs, sql_action, validate_sql
 from custodia.sources.catalog import Catalog
 from custodia.sources.tables import read_table
 
@@ -25,36 +25,77 @@ def evidence_id(snapshot: str, request_id: Column) -> Column:
     return stable_id("ev-", F.lit(snapshot), request_id)
 
 
+# Free-text request fields no decision reads; they are left out before the
+# dedup shuffle (descriptions can be many kilobytes each).
+FREE_TEXT_FIELDS = ["title", "description", "owner"]
+
+
 def routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests (earliest copy), normalised, with their route."""
-    raw = read_table(spark, data_dir, "access_requests")
+    raw = read_table(spark, data_dir, "access_requests").drop(*FREE_TEXT_FIELDS)
     return rq.with_route(rq.normalize(rq.distinct_requests(raw)))
 
 
 def decide_routed(routed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Decide routed requests: table route by the ladder, sql route by validation.
+    """Decide routed requests in one pass: table route by the ladder, sql route by validation.
+
+    Every request becomes one row per target (its named table for the table
+    route, the lexical FROM/JOIN targets for the sql route, none for errors);
+    all targets go through one broadcast ladder, and one fold per request_id
+    takes the strictest verdict. The input comes from the per-request dedup,
+    so the fold reuses its partitioning and adds no exchange.
 
-    Returns request_id, route, decision, reason_codes, evidence_id, plus the
-    step (table route) and the SQL verdict fields (sql route).
+    Returns request_id, route, decision, reason_codes, step (table route),
+    tables_accessed (sql route), controls and evidence_id.
     """
     snap = catalog.snapshot_id
-    table = decide(routed.filter(F.col("route") == "table"), catalog).select(
-        "request_id", "route", "decision", "reason_codes", "step",
-        F.lit(None).cast("array<string>").alias("tables_accessed"),
+    route = F.col("route")
+    is_table = route == "table"
+    with_sql = routed.withColumn("sql_text_in", F.when(route == "sql", F.col("sql")))
+    refs = lexical_refs(with_sql, "sql_text_in").withColumn(
+        "targets",
+        F.when(is_table, F.array(F.col("table_name")))
+        .when(route == "sql", F.col("targets"))
+        .otherwise(F.array().cast("array<string>")),
+    )
+    rows = explode_targets(refs, catalog)
+    none = F.lit(None).cast("string")
+    reqs = rows.withColumns(
+        {
+            "table_name": F.col("target"),
+            "columns": F.when(is_table, F.col("columns")).otherwise(request_columns(F.col("has_star"), F.col("table_refs"))),
+            "destination_system": F.when(is_table, F.col("destination_system")).otherwise(none),
+            "destination_jurisdiction": F.when(is_table, F.col("destination_jurisdiction")).otherwise(none),
+            "consumer_jurisdiction": F.when(is_table, F.col("consumer_jurisdiction")).otherwise(none),
+        }
+    )
+    decided = decide(reqs, catalog)
+    sev = severity(F.col("decision"))
+    folded = decided.groupBy("request_id").agg(
+        F.first("route").alias("route"),
+        F.max(F.struct(sev.alias("s"), (-F.coalesce(F.col("pos"), F.lit(0))).alias("p"), F.col("decision").alias("d"),
+                       F.col("reason_codes").alias("r"), F.col("step").alias("st"), F.col("controls").alias("k"))).alias("worst"),
+        F.array_sort(F.collect_list(F.struct("pos", "target", "target_governed"))).alias("entries"),
     )
-    sql_rows = routed.filter(F.col("route") == "sql")
-    per_table = validate_sql(sql_rows, catalog, key=["request_id"], sql_col="sql")
-    verdicts = fold_verdicts(per_table, ["request_id"]).select(
-        "request_id", F.lit("sql").alias("route"), "decision", "reason_codes",
-        F.lit(None).cast("int").alias("step"), F.col("tables").alias("tables_accessed"),
+    entries = F.col("entries")
+    r = F.col("route")
+    ungoverned = F.exists(entries, lambda e: ~e["target_governed"])
+    no_target = F.exists(entries, lambda e: e["target"].isNull())
+    sql_unknown = (r == "sql") & ungoverned
+    decision = F.when(r == "error", none).when(sql_unknown, F.lit("UNKNOWN")).otherwise(F.col("worst.d"))
+    reasons = (
+        F.when(r == "error", F.lit(None).cast("array<string>"))
+        .when((r == "sql") & no_target, F.array(F.lit("NO_TABLE_REFERENCED")))
+        .when(sql_unknown, F.array(F.lit("TABLE_NOT_GOVERNED")))
+        .otherwise(F.col("worst.r"))
     )
-    errors = routed.filter(F.col("route") == "error").select(
-        "request_id", "route", F.lit(None).cast("string").alias("decision"),
-        F.lit(None).cast("array<string>").alias("reason_codes"), F.lit(None).cast("int").alias("step"),
-        F.lit(None).cast("array<string>").alias("tables_accessed"),
+    return folded.select(
+        "request_id", "route", decision.alias("decision"), reasons.alias("reason_codes"),
+        F.when(r == "table", F.col("worst.st")).cast("int").alias("step"),
+        F.when(r == "sql", F.transform(F.filter(entries, lambda e: e["target_governed"]), lambda e: e["target"])).alias("tables_accessed"),
+        F.when((r == "error") | sql_unknown, F.array().cast("array<string>")).otherwise(F.col("worst.k")).alias("controls"),
+        evidence_id(snap, F.col("request_id")).alias("evidence_id"),
     )
-    out = table.unionByName(verdicts).unionByName(errors)
-    return out.withColumn("evidence_id", evidence_id(snap, F.col("request_id")))
 
 
 def request_decisions(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
