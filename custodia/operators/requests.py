@@ -17,7 +17,10 @@ def earliest_by_key(df: DataFrame, key: str | list[str], order_col: str) -> Data
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys]
-    agg = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order_col)).alias("_row"))
+    # Ties on the ordering column are broken by the row's own content, so the
+    # pick is deterministic (batch and stream choose the same copy).
+    order = F.struct(F.col(order_col), *[F.col(c) for c in rest if c != order_col])
+    agg = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_row"))
     # Keep the grouping columns themselves (not copies from the struct) so the
     # output stays known to be hash-partitioned by the key.
     return agg.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])

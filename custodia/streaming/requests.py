@@ -50,7 +50,7 @@ def dedup(stream: DataFrame, gap: str = SESSION_GAP, slack: str = ARRIVAL_SLACK)
     sessions = (
         stream.withWatermark("received_at", slack)
         .groupBy(F.session_window("received_at", gap).alias("session"), "request_id")
-        .agg(F.min_by(F.struct(*REQUEST_COLUMNS), "received_at").alias("r"))
+        .agg(F.min_by(F.struct(*REQUEST_COLUMNS), F.struct("received_at", *REQUEST_COLUMNS)).alias("r"))
     )
     return sessions.select("r.*")
 
