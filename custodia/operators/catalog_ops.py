@@ -15,7 +15,6 @@ from custodia.functions.columns import (
     empty_if_null,
     mask_type_of,
     norm_ident,
-    norm_list,
     strip,
 )
 from custodia.session import cut_lineage
@@ -302,5 +301,4 @@ __all__ = [
     "discover_context", "decision_context", "policy_summary", "column_meaning", "governance_rules",
     "lineage_edges", "catalog_coverage", "catalog_count_drift", "catalog_snapshot", "bad_rules",
     "replace_scope", "lineage_graph", "downstream_closure", "sensitivity_propagation", "names_frame",
-    "norm_list",
 ]

@@ -154,7 +154,7 @@ def default_approvals(staging: DataFrame) -> DataFrame:
     )
 
 
-def judge_exports(spark: SparkSession, data_dir: str, approvals: DataFrame | None = None, role: str = "DATA_ENGINEER",
+def decide_exports(spark: SparkSession, data_dir: str, approvals: DataFrame | None = None, role: str = "DATA_ENGINEER",
                   catalog: Catalog | None = None) -> DataFrame:
     catalog = catalog or Catalog.load(spark, data_dir)
     staging = read_table(spark, data_dir, "export_staging")
@@ -190,13 +190,13 @@ def judge_exports(spark: SparkSession, data_dir: str, approvals: DataFrame | Non
 
 
 def governed_export(spark: SparkSession, data_dir: str, approvals: DataFrame | None = None) -> DataFrame:
-    j = judge_exports(spark, data_dir, approvals)
+    j = decide_exports(spark, data_dir, approvals)
     return j.select("export_id", "destination_system", "decision", "disposition", "name_out", "email_out")
 
 
 def write_export(spark: SparkSession, data_dir: str, out_dir: str, approvals: DataFrame | None = None) -> str:
     """Released rows partitioned by destination; held rows to a quarantine; decisions to a log."""
-    j = judge_exports(spark, data_dir, approvals).persist()
+    j = decide_exports(spark, data_dir, approvals).persist()
     released = j.filter(F.col("disposition").isin("released", "released_controlled"))
     released.select(
         "export_id", "account_id", F.col("name_out").alias("customer_name"), F.col("email_out").alias("email"),
@@ -214,7 +214,7 @@ def write_export(spark: SparkSession, data_dir: str, out_dir: str, approvals: Da
 
 
 def export_volume_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = judge_exports(spark, data_dir)
+    j = decide_exports(spark, data_dir)
     return j.groupBy("destination_system", "disposition").agg(
         F.count_distinct("export_id").alias("n_rows"),
         F.count_distinct("account_id").alias("n_accounts"),

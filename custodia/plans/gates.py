@@ -29,7 +29,7 @@ def gate_for(decision: Column) -> Column:
     return expr
 
 
-def judge_changes(changes: DataFrame, catalog: Catalog) -> DataFrame:
+def decide_changes(changes: DataFrame, catalog: Catalog) -> DataFrame:
     """Decide each change row (keyed by doc_path, position) by its kind."""
     base = rq.normalize(changes.withColumns({"gate_kind": strip("kind"), "sql_text": blank_null("sql")}))
     key = ["doc_path", "position"]
@@ -46,9 +46,9 @@ def judge_changes(changes: DataFrame, catalog: Catalog) -> DataFrame:
 def gate_results(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
     catalog = catalog or Catalog.load(spark, data_dir)
     parsed = ch.parse_change_docs(read_table(spark, data_dir, "change_docs"))
-    judged = judge_changes(ch.explode_changes(parsed), catalog)
+    decided_changes = decide_changes(ch.explode_changes(parsed), catalog)
     d = F.col("decision")
-    return judged.select(
+    return decided_changes.select(
         "doc_path", "position", "change_set_id",
         F.coalesce(blank_null("change_id"), F.lit("unknown")).alias("change_id"),
         F.col("gate_kind").alias("kind"),

@@ -50,7 +50,7 @@ def test_norm_list_dedups_in_order(spark):
 
 
 def _mask_py(value, first, last, ch, preserve, domain):
-    """Brute-force reference for the partial mask."""
+    """Brute-force model of the partial mask."""
     if value is None:
         return None
     local, tail = value, ""

@@ -1,7 +1,5 @@
 """The rule ladder: every step on a tiny hand-built catalog."""
 
-from pyspark.sql import functions as F
-
 from custodia.operators.decide import decide
 from tests.helpers import requests, tiny_catalog
 
@@ -76,4 +74,3 @@ def test_adding_a_deny_never_loosens(spark):
     for k in before:
         assert before[k] == after[k] or after[k] == "DENY", k
         assert rank[after[k]] >= rank[before[k]] or after[k] == "DENY"
-    assert F is not None

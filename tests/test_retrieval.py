@@ -1,6 +1,6 @@
 """Keyword scores against a brute-force count, with regex metacharacters and repeats (made-up texts)."""
 
-from custodia.plans.retrieval import _by_score_then_name, corpus, score_docs, terms_of, with_top_k
+from custodia.plans.retrieval import corpus, score_docs, terms_of, with_top_k
 from pyspark.sql import functions as F
 
 
@@ -27,4 +27,3 @@ def test_scores_and_top_k(spark):
     tops = {r[0]: [x["doc_name"] for x in r[1]] for r in top}
     assert tops["q3"] == ["a.yaml", "b.yaml"]  # zero scores are eligible, ties by name
     assert tops["q1"][0] == "b.yaml"
-    assert _by_score_then_name is not None
