@@ -16,9 +16,7 @@ from custodia.sources.tables import read_table
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct request decided, with its request fields kept alongside."""
     catalog = Catalog.load(spark, data_dir)
-    routed = routed_requests(spark, data_dir)
-    decided = decide_routed(routed, catalog)
-    return decided.join(routed.select("request_id", "actor", "actor_role", "requested_at"), "request_id")
+    return decide_routed(routed_requests(spark, data_dir), catalog, carry=["actor", "actor_role", "requested_at"])
 
 
 def actor_denial_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.with_route(rq.normalize(rq.distinct_requests(raw)))
 
 
-def decide_routed(routed: DataFrame, catalog: Catalog) -> DataFrame:
+def decide_routed(routed: DataFrame, catalog: Catalog, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Decide routed requests in one pass: table route by the ladder, sql route by validation.
 
     Every request becomes one row per target (its named table for the table
@@ -46,12 +46,16 @@ def decide_routed(routed: DataFrame, catalog: Catalog) -> DataFrame:
     so the fold reuses its partitioning and adds no exchange.
 
     Returns request_id, route, decision, reason_codes, step (table route),
-    tables_accessed (sql route), controls and evidence_id.
+    tables_accessed (sql route), controls and evidence_id, plus the request
+    columns named in ``carry`` (constant per request, so no join back).
     """
     snap = catalog.snapshot_id
     route = F.col("route")
     is_table = route == "table"
-    with_sql = routed.withColumn("sql_text_in", F.when(route == "sql", F.col("sql")))
+    # Carried columns are copied first: per-target rows below rewrite table_name
+    # and the destination fields.
+    kept = routed.withColumns({f"_carry_{c}": F.col(c) for c in carry}) if carry else routed
+    with_sql = kept.withColumn("sql_text_in", F.when(route == "sql", F.col("sql")))
     refs = lexical_refs(with_sql, "sql_text_in").withColumn(
         "targets",
         F.when(is_table, F.array(F.col("table_name")))
@@ -73,6 +77,7 @@ def decide_routed(routed: DataFrame, catalog: Catalog) -> DataFrame:
     sev = severity(F.col("decision"))
     folded = decided.groupBy("request_id").agg(
         F.first("route").alias("route"),
+        *[F.first(f"_carry_{c}").alias(c) for c in carry],
         F.max(F.struct(sev.alias("s"), (-F.coalesce(F.col("pos"), F.lit(0))).alias("p"), F.col("decision").alias("d"),
                        F.col("reason_codes").alias("r"), F.col("step").alias("st"), F.col("controls").alias("k"))).alias("worst"),
         F.array_sort(F.collect_list(F.struct("pos", "target", "target_governed"))).alias("entries"),
@@ -95,6 +100,7 @@ def decide_routed(routed: DataFrame, catalog: Catalog) -> DataFrame:
         F.when(r == "sql", F.transform(F.filter(entries, lambda e: e["target_governed"]), lambda e: e["target"])).alias("tables_accessed"),
         F.when((r == "error") | sql_unknown, F.array().cast("array<string>")).otherwise(F.col("worst.k")).alias("controls"),
         evidence_id(snap, F.col("request_id")).alias("evidence_id"),
+        *carry,
     )
 
 

@@ -214,9 +214,10 @@ def write_export(spark: SparkSession, data_dir: str, out_dir: str, approvals: Da
 
 
 def export_volume_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, accounts and batches per (destination, disposition); rows are already one per export_id."""
     j = decide_exports(spark, data_dir)
     return j.groupBy("destination_system", "disposition").agg(
-        F.count_distinct("export_id").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("account_id").alias("n_accounts"),
         F.count_distinct("export_batch_id").alias("n_batches"),
     )

@@ -113,10 +113,11 @@ def _decided_kind(spark: SparkSession, data_dir: str, kinds: list[str], catalog:
     """Distinct requests of the given kinds with their batch decision (error counts as UNKNOWN)."""
     catalog = catalog or Catalog.load(spark, data_dir)
     routed = routed_requests(spark, data_dir).filter(F.col("kind").isin(kinds))
-    decided = decide_routed(routed, catalog).select("request_id", "decision", "evidence_id", "route")
-    return routed.drop("route").join(decided, "request_id").withColumn(
-        "decision", F.coalesce(F.col("decision"), F.lit("UNKNOWN"))
+    keep = [c for c in routed.columns if c not in ("request_id", "route")]
+    decided = decide_routed(routed, catalog, carry=keep).drop(
+        "reason_codes", "step", "tables_accessed", "controls"
     )
+    return decided.withColumn("decision", F.coalesce(F.col("decision"), F.lit("UNKNOWN")))
 
 
 def preflight(calls: DataFrame, fail_closed: bool = False) -> DataFrame:

@@ -50,8 +50,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -
 
 def _decide_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
     routed = rq.with_route(rq.normalize(rows))
-    decided = decide_routed(routed, catalog)
-    return decided.join(routed.select("request_id", "kind", "received_at", "requested_at"), "request_id").select(
+    decided = decide_routed(routed, catalog, carry=["kind", "received_at", "requested_at"])
+    return decided.select(
         "request_id", "route", "decision", "reason_codes", "evidence_id", "received_at", "requested_at", "kind"
     )
 

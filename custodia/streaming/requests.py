@@ -101,14 +101,12 @@ def _batch_writer(catalog: Catalog, out_dir: str, shape):
     """foreachBatch body: decide the micro-batch with the batch code and overwrite its own partition."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = rq.with_route(rq.normalize(batch)).persist()
-        decided = decide_routed(routed, catalog)
-        rows = shape(decided.join(routed.select("request_id", "kind", "received_at", "requested_at"), "request_id"))
+        routed = rq.with_route(rq.normalize(batch))
+        rows = shape(decide_routed(routed, catalog, carry=["kind", "received_at", "requested_at"]))
         (
             rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir)
         )
-        routed.unpersist()
 
     return write
 
@@ -128,9 +126,11 @@ def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint
                    available_now: bool = True) -> dt.datetime | None:
     """Label each distinct tool call; blocked calls also go to their own sink."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        calls = rq.with_route(rq.normalize(batch)).filter(F.col("kind") == "tool_call").persist()
-        decided = decide_routed(calls, catalog).withColumn("decision", F.coalesce("decision", F.lit("UNKNOWN")))
-        labelled = decided.join(calls.select("request_id", "received_at"), "request_id").select(
+        calls = rq.with_route(rq.normalize(batch)).filter(F.col("kind") == "tool_call")
+        decided = decide_routed(calls, catalog, carry=["received_at"]).withColumn(
+            "decision", F.coalesce("decision", F.lit("UNKNOWN"))
+        )
+        labelled = decided.select(
             "request_id", "decision", tool_label(F.col("decision")).alias("label"), "evidence_id", "received_at"
         )
         labelled = labelled.withColumn("batch_id", F.lit(batch_id)).persist()
@@ -139,7 +139,6 @@ def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint
                 os.path.join(out_dir, name)
             )
         labelled.unpersist()
-        calls.unpersist()
 
     q = dedup(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
