@@ -7,10 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.functions.columns import blank_null, stable_id, strip
+from custodia.functions.columns import blank_null, strip
 from custodia.operators import changes as ch
 from custodia.operators import requests as rq
-from custodia.operators.decide import decide
 from custodia.operators.sqlrefs import SAFE_SQL, fold_verdicts, validate_sql
 from custodia.plans.decisions import decide_routed, routed_requests
 from custodia.sources.catalog import Catalog
@@ -30,32 +29,39 @@ def gate_for(decision: Column) -> Column:
 
 
 def decide_changes(changes: DataFrame, catalog: Catalog) -> DataFrame:
-    """Decide each change row (keyed by doc_path, position) by its kind."""
-    base = rq.normalize(changes.withColumns({"gate_kind": strip("kind"), "sql_text": blank_null("sql")}))
-    key = ["doc_path", "position"]
-    is_sql = F.col("gate_kind").isin(GATE_SQL_KINDS) & F.col("sql_text").isNotNull()
-    is_table = F.col("gate_kind").isin(GATE_TABLE_KINDS) & F.col("table_name").isNotNull()
-    sql_part = fold_verdicts(validate_sql(base.filter(is_sql), catalog, key, sql_col="sql_text"), key).select(
-        *key, "decision", "reason_codes", "controls"
+    """Decide each change row (keyed by doc_path, position) by its kind, in one pass.
+
+    SQL kinds are validated on their SQL, table kinds authorised on their
+    table; other kinds, or a missing SQL or table, get no decision.
+    """
+    base = rq.normalize(changes.withColumns({"gate_kind": strip("kind"), "sql": blank_null("sql")}))
+    route = (
+        F.when(F.col("gate_kind").isin(GATE_SQL_KINDS) & F.col("sql").isNotNull(), "sql")
+        .when(F.col("gate_kind").isin(GATE_TABLE_KINDS) & F.col("table_name").isNotNull(), "table")
+        .otherwise("error")
+    )
+    keyed = base.withColumns(
+        {"route": route, "request_id": F.concat_ws("#", F.col("doc_path"), F.col("position").cast("string"))}
     )
-    table_part = decide(base.filter(is_table), catalog).select(*key, "decision", "reason_codes", "controls")
-    decided = sql_part.unionByName(table_part)
-    return base.join(decided, key, "left")
+    carry = ["doc_path", "position", "change_set_id", "change_id", "gate_kind", "source_path", "description"]
+    return decide_routed(keyed, catalog, carry=carry)
 
 
 def gate_results(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
     catalog = catalog or Catalog.load(spark, data_dir)
     parsed = ch.parse_change_docs(read_table(spark, data_dir, "change_docs"))
-    decided_changes = decide_changes(ch.explode_changes(parsed), catalog)
+    decided = decide_changes(ch.explode_changes(parsed), catalog)
     d = F.col("decision")
-    return decided_changes.select(
+    return decided.select(
         "doc_path", "position", "change_set_id",
         F.coalesce(blank_null("change_id"), F.lit("unknown")).alias("change_id"),
         F.col("gate_kind").alias("kind"),
         d.alias("decision"),
         gate_for(d).alias("gate"),
-        F.when(d.isNotNull(), stable_id("ev-", F.lit(catalog.snapshot_id), F.col("doc_path"), F.col("position"))).alias("evidence_id"),
-        F.when(d.isNull() | (d == "ALLOW"), F.array().cast("array<string>")).otherwise(F.coalesce(F.col("controls"), F.array().cast("array<string>"))).alias("required_controls"),
+        F.when(d.isNotNull(), F.col("evidence_id")).alias("evidence_id"),
+        F.when(d.isNull() | (d == "ALLOW"), F.array().cast("array<string>")).otherwise(
+            F.coalesce(F.col("controls"), F.array().cast("array<string>"))
+        ).alias("required_controls"),
         "reason_codes", "source_path", "description",
     )
 
