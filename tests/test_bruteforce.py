@@ -248,3 +248,50 @@ def matching_authorize(spark, d):
     from custodia.plans import decisions
 
     return decisions.authorize_use(spark, d).collect()
+
+
+def test_query_log_validation(spark, folder):
+    import json
+
+    from custodia.plans import decisions
+
+    tables = {r["full_table_name"].strip().upper(): (_blank(r["default_transfer_effect"]) or "").lower() or None
+              for r in _table(folder, "gov_tables")}
+    rules = {}
+    for r in _table(folder, "gov_rules"):
+        rules.setdefault(r["full_table_name"].strip().upper(), []).append({**r, "rule_type": r["rule_type"].lower()})
+    cols, columns_of = {}, {}
+    for c in _table(folder, "gov_columns"):
+        t = c["full_table_name"].strip().upper()
+        name = c["column_name"].strip().upper()
+        columns_of.setdefault(t, set()).add(name)
+        try:
+            cfg = json.loads(c["masking_config"]) if c["masking_config"] else None
+        except ValueError:
+            cfg = None
+        mask = _blank(c["masking_type"]) or (_blank(cfg.get("type")) if isinstance(cfg, dict) and isinstance(cfg.get("type"), str) else None)
+        old_mask, old_ex = cols.setdefault(t, {}).get(name, (None, set()))
+        cols[t][name] = (old_mask or mask, old_ex | {x.strip().upper() for x in (c["exempt_roles"] or []) if x and x.strip()})
+    rank = {"ALLOW": 1, "CONDITIONAL": 2, "UNKNOWN": 3, "DENY": 4}
+    expected = {}
+    for q in _table(folder, "query_log"):
+        governed_tables, ungoverned, _, star = _refs(q["sql_text"], set(tables), columns_of)
+        if not governed_tables or ungoverned:
+            expected[q["query_id"]] = "UNKNOWN"
+            continue
+        clean = re.sub(r"--[^\n]*|/\*.*?\*/|'[^']*'", " ", q["sql_text"], flags=re.S).replace('"', "")
+        idents = {i.upper().split(".")[-1] for i in re.findall(_IDENT, clean)}
+        worst = "ALLOW"
+        for t in governed_tables:
+            req = {"table": t, "op": (_blank(q["operation"]) or "read").lower(), "use": (_blank(q["intended_use"]) or "analytics").lower(),
+                   "role": (_blank(q["actor_role"]) or "").upper() or None,
+                   "columns": None if star else (idents & columns_of.get(t, set())),
+                   "dest": None, "djur": None, "cjur": None}
+            decision, _ = _ladder(req, tables, rules, cols)
+            if rank[decision] > rank[worst]:
+                worst = decision
+        expected[q["query_id"]] = worst
+    got = {r["query_id"]: r["decision"] for r in decisions.query_log_validation(spark, folder).collect()}
+    assert set(got) == set(expected)
+    bad = [k for k in expected if expected[k] != got[k]]
+    assert not bad, [(k, expected[k], got[k]) for k in bad[:5]]
