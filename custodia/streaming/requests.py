@@ -43,6 +43,10 @@ REQUEST_COLUMNS = SCHEMAS["access_requests"].fieldNames()
 SESSION_GAP = "3 hours"
 ARRIVAL_SLACK = "10 minutes"
 LATE_AFTER = "2 hours"
+# Rows reach the window stage only after their dedup session closes (gap +
+# slack after arrival), and on-time rows trail their event time by up to
+# LATE_AFTER; a window is final once both delays have passed.
+WINDOW_DELAY = "5 hours 10 minutes"
 
 
 def dedup(stream: DataFrame, gap: str = SESSION_GAP, slack: str = ARRIVAL_SLACK) -> DataFrame:
@@ -154,7 +158,7 @@ def run_window_counts(decisions_stream: DataFrame, out_dir: str, checkpoint: str
     """
     on_time = decisions_stream.filter(F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATE_AFTER}"))
     counts = (
-        on_time.withWatermark("requested_at", LATE_AFTER)
+        on_time.withWatermark("requested_at", WINDOW_DELAY)
         .groupBy(F.window("requested_at", "1 hour").alias("w"), "decision")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), "decision", "n")

@@ -29,7 +29,7 @@ def _write_part(folder, i, chunk):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in df.collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +96,19 @@ def test_review_stream_equals_workflow(spark, sf001, tmp_path):
     batch = workflow.exception_workflow(spark, sf001)
     cols = ["request_id", "decision", "status", "review_id", "missing_attestations"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_window_counts_equal_batch(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from custodia.plans.decisions import request_decisions, routed_requests
+
+    got = streams.decision_counts_windowed_stream(spark, sf001, work_dir=str(tmp_path / "win"))
+    times = routed_requests(spark, sf001).select("request_id", "requested_at", "received_at")
+    d = request_decisions(spark, sf001).join(times, "request_id")
+    on_time = d.filter(F.col("received_at") <= F.col("requested_at") + F.expr("INTERVAL 2 hours"))
+    expected = on_time.groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "decision").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    cols = ["window_start", "decision", "n"]
+    assert _rows(got, cols) == _rows(expected, cols)
