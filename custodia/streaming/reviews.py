@@ -1,11 +1,13 @@
 """Reviews applied to workflow items as they arrive.
 
-Per request, a stateful operator tracks the review it has seen: the first
-review becomes the item's review; an exact copy changes nothing; a later,
-different review turns the request into a conflict, which withdraws the
-review for good. Every change is appended as an event (request_id, seq,
-review or none, conflict). The item table is the triaged items merged with
-each request's latest event on read, so upserts never rewrite stored files.
+Per request, a JVM streaming aggregation keeps the set of distinct review
+ids seen and one copy of the review. In update mode every micro-batch emits
+the requests whose state changed; each is appended as an event (request_id,
+batch, review or none, conflict). One distinct review makes it the item's
+review; an exact copy changes nothing; a second, different review makes the
+request a conflict, which withdraws the review for good. The item table is
+the triaged items merged with each request's latest event on read, so
+upserts never rewrite stored files.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from custodia.sources.tables import SCHEMAS
 
@@ -22,57 +23,32 @@ REVIEW_COLUMNS = SCHEMAS["request_reviews"].fieldNames()
 EVENT_SCHEMA = "request_id string, seq long, review string, conflict boolean"
 
 
-def review_events(reviews: DataFrame) -> DataFrame:
-    """Change events of each request's effective review."""
-    packed = reviews.select(
-        "request_id", "review_id", "reviewed_at", F.to_json(F.struct(*REVIEW_COLUMNS)).alias("payload")
-    )
-
-    def track(key, batches, state):
-        import pandas as pd
-
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["reviewed_at", "review_id"], kind="mergesort")
-        if state.exists:
-            current, payload, conflict, seq = state.get
-        else:
-            current, payload, conflict, seq = None, None, False, 0
-        changed = False
-        for rid, body in zip(pdf["review_id"], pdf["payload"]):
-            if conflict or rid == current:
-                continue
-            if current is None:
-                current, payload, changed = rid, body, True
-            else:
-                conflict, payload, changed = True, None, True
-        if changed:
-            seq += 1
-            state.update((current, payload, conflict, seq))
-            yield pd.DataFrame({"request_id": [key[0]], "seq": [seq], "review": [payload], "conflict": [conflict]})
-
-    return packed.groupBy("request_id").applyInPandasWithState(
-        track,
-        outputStructType=EVENT_SCHEMA,
-        stateStructType="review_id string, payload string, conflict boolean, seq long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def review_state(reviews: DataFrame) -> DataFrame:
+    """Streaming per-request state: distinct review ids and one review copy."""
+    return reviews.groupBy("request_id").agg(
+        F.collect_set("review_id").alias("ids"),
+        F.max(F.struct(*REVIEW_COLUMNS)).alias("r"),
     )
 
 
 def run_review_events(reviews_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
-    """Append review events (exactly once, file sink) and report conflicts to a side table."""
-    events = review_events(reviews_stream)
+    """Append review events (one partition per micro-batch, replays overwrite it) and report conflicts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+        conflict = F.size("ids") > 1
+        events = batch.select(
+            "request_id", F.lit(batch_id).cast("long").alias("seq"),
+            F.when(~conflict, F.to_json("r")).alias("review"), conflict.alias("conflict"),
+        ).withColumn("batch_id", F.lit(batch_id)).persist()
+        events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             os.path.join(out_dir, "events")
         )
-        tagged.filter("conflict").select("request_id", "seq", "batch_id").write.mode("overwrite").option(
+        events.filter("conflict").select("request_id", "seq", "batch_id").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(os.path.join(out_dir, "conflicts"))
-        tagged.unpersist()
+        events.unpersist()
 
-    q = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    q = review_state(reviews_stream).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
     query = q.start()
     query.awaitTermination()

@@ -112,3 +112,20 @@ def test_window_counts_equal_batch(spark, sf001, tmp_path):
     )
     cols = ["window_start", "decision", "n"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_review_stream_over_many_batches(spark, sf001, tmp_path):
+    base = str(tmp_path / "in")
+    os.makedirs(base)
+    for name in CATALOG + ["access_requests"]:
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
+    reviews = pq.read_table(os.path.join(sf001, "request_reviews.parquet")).sort_by("reviewed_at")
+    folder = os.path.join(base, "request_reviews.parquet")
+    os.makedirs(folder)
+    step = (reviews.num_rows + 3) // 4
+    for i in range(4):
+        _write_part(folder, i, reviews.slice(i * step, step))
+    streamed = streams.workflow_review_stream(spark, base, work_dir=str(tmp_path / "rv"), max_files_per_trigger=1)
+    batch = workflow.exception_workflow(spark, base)
+    cols = ["request_id", "decision", "status", "review_id", "missing_attestations"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
