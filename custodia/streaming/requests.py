@@ -2,11 +2,12 @@
 
 * ``dedup`` keeps each request's earliest-received copy exactly once with a
   JVM streaming aggregation: a session window per request_id on received_at
-  (gap longer than the redelivery span, so every copy of a request lands in
-  one session) whose ``min_by`` keeps the earliest copy whatever micro-batch
-  each copy arrives in. Append mode writes a session once, when the
-  watermark closes it; closed sessions leave the state store, so state is
-  bounded by the traffic of one gap.
+  with a three-day gap (every copy within three days of the previous one
+  lands in the same session), whose ``min_by`` keeps the earliest copy
+  whatever micro-batch each copy arrives in. Append mode writes a session
+  once, when the watermark closes it; closed sessions leave the state store,
+  so state is bounded by three days of request ids. The price is latency: a
+  request is written after three quiet days.
 * Spark has no end-of-input watermark, so sessions still open when the input
   is exhausted are not written by the stream; ``open_tail`` computes them on
   read from the input's recent tail. The stored sink is never touched by
@@ -38,15 +39,16 @@ from custodia.sources.catalog import Catalog
 from custodia.sources.tables import SCHEMAS
 
 REQUEST_COLUMNS = SCHEMAS["access_requests"].fieldNames()
-# Redeliveries arrive at most two hours after the first copy; the session
-# gap adds a margin so no copy opens a second session.
-SESSION_GAP = "3 hours"
+# A request_id is remembered for three days of event time: every copy that
+# arrives within three days of the previous one joins the same session, and
+# the session's earliest copy is written once it has been quiet that long.
+SESSION_GAP = "3 days"
 ARRIVAL_SLACK = "10 minutes"
 LATE_AFTER = "2 hours"
 # Rows reach the window stage only after their dedup session closes (gap +
 # slack after arrival), and on-time rows trail their event time by up to
 # LATE_AFTER; a window is final once both delays have passed.
-WINDOW_DELAY = "5 hours 10 minutes"
+WINDOW_DELAY = "3 days 2 hours 10 minutes"
 
 
 def dedup(stream: DataFrame, gap: str = SESSION_GAP, slack: str = ARRIVAL_SLACK) -> DataFrame:

@@ -78,7 +78,7 @@ def test_dedup_keeps_earliest_copy_in_one_batch(spark, tmp_path):
         {"request_id": "r1", "requested_at": t0, "received_at": t0 + dt.timedelta(hours=1), "kind": "late copy"},
         {"request_id": "r1", "requested_at": t0, "received_at": t0 + dt.timedelta(seconds=5), "kind": "first"},
         {"request_id": "r2", "requested_at": t0, "received_at": t0 + dt.timedelta(seconds=9), "kind": "only"},
-        {"request_id": "r3", "requested_at": t0, "received_at": t0 + dt.timedelta(hours=12), "kind": "much later"},
+        {"request_id": "r3", "requested_at": t0, "received_at": t0 + dt.timedelta(days=4), "kind": "much later"},
     ])
     data = str(tmp_path / "data")
     reqs.coalesce(1).write.parquet(os.path.join(data, "access_requests.parquet"))
@@ -129,3 +129,16 @@ def test_review_stream_over_many_batches(spark, sf001, tmp_path):
     batch = workflow.exception_workflow(spark, base)
     cols = ["request_id", "decision", "status", "review_id", "missing_attestations"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_dedup_stream_on_dirty_rows(spark, data_root, tmp_path):
+    """Repeated ids (some hours apart, some with different content) still give one earliest copy each."""
+    from custodia.operators.requests import distinct_requests
+    from custodia.sources.tables import read_table
+
+    odd = os.path.join(data_root, "odd")
+    got = streams.request_dedup_stream(spark, odd, work_dir=str(tmp_path / "odd"))
+    expected = distinct_requests(read_table(spark, odd, "access_requests"))
+    cols = ["request_id", "requested_at", "received_at", "kind", "table_name"]
+    assert got.count() == got.select("request_id").distinct().count()
+    assert _rows(got, cols) == _rows(expected.select(*cols), cols)
