@@ -11,6 +11,8 @@ table. The profile's size is checked before it is broadcast (see
 
 from __future__ import annotations
 
+import os
+import weakref
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,9 @@ RULE_DATA_SCHEMA = (
     "columns array<string>, filter string, type string, effect string"
 )
 
+# Catalogs loaded in a session, by folder (see Catalog.load).
+_LOADED: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
+
 # The profile is broadcast only below this many rows (one row per table).
 PROFILE_BROADCAST_MAX_ROWS = 200_000
 
@@ -176,13 +181,26 @@ class Catalog:
     _cache: dict = field(default_factory=dict)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Catalog":
-        return cls(
+    def load(cls, spark: SparkSession, data_dir: str, reuse: bool = True) -> "Catalog":
+        """The catalog stored in ``data_dir``.
+
+        A catalog folder is an immutable snapshot (replacements are written to
+        new folders), so within one session the loaded catalog, its cached
+        profile and snapshot id are reused by every later job on that folder.
+        Pass ``reuse=False`` to read it afresh.
+        """
+        key = os.path.abspath(data_dir)
+        per_session = _LOADED.setdefault(spark, {})
+        if reuse and key in per_session:
+            return per_session[key]
+        catalog = cls(
             spark,
             read_table(spark, data_dir, "gov_tables"),
             read_table(spark, data_dir, "gov_columns"),
             read_table(spark, data_dir, "gov_rules"),
         )
+        per_session[key] = catalog
+        return catalog
 
     def _memo(self, key, build):
         if key not in self._cache:
@@ -211,7 +229,10 @@ class Catalog:
         """
         def build():
             prof = build_profile(self.tables, self.columns, self.rules).persist()
-            return bounded_broadcast(prof, PROFILE_BROADCAST_MAX_ROWS)
+            # Every profile row comes from at least one catalog row, so the
+            # raw row counts (cheap scans) bound the profile's size.
+            upper = self.raw_tables.count() + self.raw_columns.count() + self.raw_rules.count()
+            return F.broadcast(prof) if upper <= PROFILE_BROADCAST_MAX_ROWS else prof
         return self._memo("profile", build)
 
     def small(self, name: str, max_rows: int = PROFILE_BROADCAST_MAX_ROWS * 20) -> DataFrame:
