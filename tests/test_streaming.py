@@ -39,12 +39,9 @@ def split_dir(sf001, tmp_path_factory):
     return base, folder, chunks
 
 
-def test_decisions_stream_survives_restart(spark, split_dir, tmp_path):
-    base, folder, chunks = split_dir
-    for i in range(4):
-        p = os.path.join(folder, f"part-{i:03d}.parquet")
-        if os.path.exists(p):
-            os.remove(p)
+def test_decisions_stream_survives_restart(spark, sf001, tmp_path):
+    base = str(tmp_path / "input")
+    folder, chunks = _split_requests(sf001, base, 4)
     work = str(tmp_path / "work")
     for i in range(2):
         _write_part(folder, i, chunks[i])
