@@ -25,14 +25,19 @@ def evidence_id(snapshot: str, request_id: Column) -> Column:
     return stable_id("ev-", F.lit(snapshot), request_id)
 
 
-# Free-text request fields no decision reads; they are left out before the
-# dedup shuffle (descriptions can be many kilobytes each).
-FREE_TEXT_FIELDS = ["title", "description", "owner"]
+# Free-text request fields no routed job reads; they are left out before the
+# dedup shuffle (descriptions can be many kilobytes each). Agent-question jobs
+# read prompts from the requests directly.
+FREE_TEXT_FIELDS = ["title", "description", "owner", "prompt"]
 
 
-def routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct requests (earliest copy), normalised, with their route."""
-    raw = read_table(spark, data_dir, "access_requests").drop(*FREE_TEXT_FIELDS)
+def routed_requests(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct requests (earliest copy), normalised, with their route.
+
+    Free-text fields are dropped before the dedup unless named in ``keep``.
+    """
+    dropped = [c for c in FREE_TEXT_FIELDS if c not in keep]
+    raw = read_table(spark, data_dir, "access_requests").drop(*dropped)
     return rq.with_route(rq.normalize(rq.distinct_requests(raw)))
 
 
