@@ -34,7 +34,9 @@ def actor_denial_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _decided(spark, data_dir)
-    return d.groupBy(F.to_date("requested_at").alias("day"), "route", "decision").agg(
+    # UTC calendar day from the instant itself, whatever the session time zone
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    return d.groupBy(day.alias("day"), "route", "decision").agg(
         F.count(F.lit(1)).alias("n_requests")
     )
 

@@ -109,7 +109,12 @@ def check_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
-    """Read one table with its declared schema (no inference)."""
+    """Read one table with its declared schema (no inference).
+
+    Jobs compute in UTC (calendar days, retention instants, month steps), so
+    the session time zone is pinned to UTC here.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = SCHEMAS[name]
     path = table_path(data_dir, name)
     if validate:
@@ -137,5 +142,6 @@ def stream_path(spark: SparkSession, path: str, schema: T.StructType, max_files_
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream with its declared schema."""
+    """Read a table as a file stream with its declared schema (session pinned to UTC)."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return stream_path(spark, table_path(data_dir, name), SCHEMAS[name], max_files_per_trigger)
