@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from custodia.llm.common import read, stored
 
 GRAM = 4
-WINDOW = 8
+WINDOW = 4
 #: Unbroken runs of characters count as words of at most this length.
 WORD = r"\S{1,24}"
 #: Low bits of a selected key hold the position, counted down so that the least key is the rightmost.
