@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.session import shared_dir
@@ -27,3 +29,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the folder named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with their bytes of equal weight together."""
+    data = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.uint8)
+    return planes.reshape(8, -1).T.copy().view(np.uint64).ravel()
