@@ -20,14 +20,16 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.common import read, vocabulary_path
+from custodia.llm.common import read, stored, vocabulary_path
 
 #: The split pattern of the rank files, with white space as Unicode defines it.
 PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Characters of text that share a list of pre-tokens, and that are noted in one row.
-BLOCK_CHARS, ROW_CHARS = 32 << 20, 2 << 20
+BLOCK_CHARS, ROW_CHARS = 32 << 20, 1 << 20
+#: Ids that are decoded at a time.
+DECODED_IDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -94,8 +96,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             for numbers in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(words) else ():
                 picked, _ = _gathered(body, np.cumsum(lengths), numbers)
                 yield row(int(part[numbers[0]]), key, 0, None, _packed(np.concatenate([np.diff(numbers, prepend=0), lengths[numbers]])), _packed(picked.tobytes()), like)
-            for k, (rows, sizes, stream) in enumerate(texts):
-                yield row((key[0] + k) % parts, key, 1, rows, sizes, stream, like)
+            for rows, sizes, stream in texts:
+                yield row(0, key, 1, rows, sizes, stream, like)
 
         for batch in batches:
             ids, column, at = batch.column(0), batch.column(1), 0
@@ -116,23 +118,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             yield from block(ids.type)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the pre-tokens of each list by their ids; noted texts pass unchanged."""
+        """Replace the pre-tokens of each list by their ids."""
         piece, known = tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=shared.value, special_tokens={}), {}
         for batch in batches:
-            for k, step in enumerate(batch.column("step").to_pylist()):
-                one = batch.slice(k, 1)
-                if step == 0:
-                    numbers, body = _numbers(one.column("numbers")[0].as_py()), _bytes(one.column("body")[0].as_py())
-                    numbers, lengths = np.split(numbers, 2)
-                    ids, at = [], 0
-                    for end in np.cumsum(lengths).tolist():
-                        word, at = body[at:end], end
-                        if word not in known:
-                            known[word] = np.array(piece.encode_ordinary(word.decode()), "<u4")
-                        ids.append(known[word])
-                    numbers = np.concatenate([numbers, [len(i) for i in ids]])
-                    one = row(0, one.column("block")[0].as_py(), 0, None, _packed(numbers), _packed(np.concatenate(ids)), one.column("rows").type.value_type)
-                yield one
+            for one in (batch.slice(k, 1) for k in range(batch.num_rows)):
+                numbers, body = _numbers(one.column("numbers")[0].as_py()), _bytes(one.column("body")[0].as_py())
+                numbers, lengths = np.split(numbers, 2)
+                ids, at = [], 0
+                for end in np.cumsum(lengths).tolist():
+                    word, at = body[at:end], end
+                    if word not in known:
+                        known[word] = np.array(piece.encode_ordinary(word.decode()), "<u4")
+                    ids.append(known[word])
+                numbers = np.concatenate([numbers, [len(i) for i in ids]])
+                yield row(0, one.column("block")[0].as_py(), 0, None, _packed(numbers), _packed(np.concatenate(ids)), one.column("rows").type.value_type)
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by block, its ids before its texts."""
@@ -157,9 +156,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 until = np.append(0, until)[np.append(0, np.cumsum(_numbers(numbers)))]
                 yield pa.RecordBatch.from_arrays([batch.column("rows")[k].values, pa.ListArray.from_arrays(pa.array(until, pa.int32()), pa.array(tokens))], [id_col, "ids"])
 
-    rows = docs.select(id_col, text_col).mapInArrow(note, noted)
-    rows = rows.repartition(parts, "part").mapInArrow(encode_words, noted)
-    return rows.repartition("block").sortWithinPartitions("block", "step").mapInArrow(put_together, f"`{id_col}` {id_type}, ids array<int>")
+    # Written once: the texts wait there for their ids, and both come from the same run of a task.
+    rows = stored(docs.select(id_col, text_col).mapInArrow(note, noted), "pre-tokens")
+    words = rows.where("step = 0").repartition(parts, "part").mapInArrow(encode_words, noted)
+    return words.unionByName(rows.where("step = 1")).repartition("block").sortWithinPartitions("block", "step").mapInArrow(put_together, f"`{id_col}` {id_type}, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", name: str = "decoded") -> DataFrame:
@@ -177,12 +177,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", na
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, ends = shared.value
         for batch in batches:
-            lists = batch.column(ids_col)
-            sizes = np.array([len(x) if x.is_valid else 0 for x in lists], np.int64)
-            data, until = _gathered(values, ends, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-            until = np.append(0, until)[np.append(0, np.cumsum(sizes))]
-            texts = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(until.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, name])
+            texts = []
+            for ids in batch.column(ids_col):
+                ids = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int64)
+                texts.append(b"".join(_gathered(values, ends, ids[at : at + DECODED_IDS])[0].tobytes() for at in range(0, len(ids), DECODED_IDS)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, name])
 
     return kept.mapInArrow(add, kept.withColumn(name, F.lit(b"")).schema)
 
