@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.common import read
+from custodia.llm.common import read, stored
 
 #: Comments, elements whose content is no text, and tags; the groups are the end mark, the name and the attributes.
 MARKUP = re.compile(
@@ -135,9 +135,9 @@ def templates(pages: DataFrame) -> DataFrame:
             )
 
     rows = pages.select("page_id", "host", "html").mapInArrow(tokens, "host string, token long, pages long, vector long, chars long, article boolean, depth int")
-    by_token = rows.groupBy("host", "token").agg(
+    by_token = stored(rows.groupBy("host", "token").agg(
         F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"), F.max("article").alias("article"), F.min("depth").alias("depth")
-    )
+    ), "page-tokens")
     # An equivalence class: tokens with one occurrence vector. Its innermost token that still carries the class's text is its slot.
     widest = by_token.groupBy("host", "vector").agg(F.max("chars").alias("class_chars"), F.max("pages").alias("class_pages"))
     whole = by_token.where("token = 0").select("host", F.col("pages").alias("host_pages"), F.col("chars").alias("host_chars"))
