@@ -226,9 +226,12 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     return settled.where("anchor is null").select("id", "row", "start", "end").unionByName(ends)
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Add kept (binary), the bytes that stay, and removed, the runs (start, end) that go, to every row.
 
+    With ``whole_characters`` a character goes if any of its bytes does, and
+    kept is a string.
+
     Strings are compared on the input, so a passage stays in the document with
     the smallest id only. Rows with equal ids do not count as earlier than each
     other. Rows without an id stay whole and make nothing else go. A null text
@@ -254,12 +257,17 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_col: str = "doc
                 np.add.at(depth, start.values.to_numpy(), 1)
                 np.add.at(depth, end.values.to_numpy(), -1)
                 gone = np.cumsum(depth) > 0
+                if whole_characters:
+                    character = np.cumsum(np.append(data & 0xC0, 0) != 0x80)
+                    touched = np.zeros(character[-1] + 1, bool)
+                    touched[character[gone]] = True
+                    gone = touched[character]
                 edges = np.flatnonzero(np.diff(gone, prepend=False))
                 stays.append(data[~gone[:-1]].tobytes())
                 removed.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(stays, pa.binary()), pa.array(removed, runs)], [*kept, "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(stays, pa.binary()).cast(pa.string() if whole_characters else pa.binary()), pa.array(removed, runs)], [*kept, "kept", "removed"])
 
-    schema = joined.select(*kept, F.lit(b"").alias("kept"), F.expr("array(named_struct('start', 0L, 'end', 0L))").alias("removed")).schema
+    schema = joined.select(*kept, F.lit("" if whole_characters else b"").alias("kept"), F.expr("array(named_struct('start', 0L, 'end', 0L))").alias("removed")).schema
     return joined.mapInArrow(strip, schema)
 
 
