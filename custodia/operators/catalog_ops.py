@@ -18,7 +18,7 @@ from custodia.functions.columns import (
     strip,
 )
 from custodia.session import cut_lineage
-from custodia.sources.catalog import Catalog, bounded_broadcast
+from custodia.sources.catalog import Catalog
 
 
 def _norm_param(value: str | None) -> str | None:
@@ -67,7 +67,7 @@ def decision_context(catalog: Catalog, names: DataFrame) -> DataFrame:
         F.lower(strip("retention_period")).alias("retention_period"),
         F.size(F.coalesce(F.col("definitions"), F.array())).alias("n_definitions"),
     )
-    joined = names.join(bounded_broadcast(t, 1_000_000), names["name"] == t["table_key"], "left")
+    joined = names.join(t, names["name"] == t["table_key"], "left")
     return joined.select(
         F.col("name").alias("table_name"),
         F.when(F.col("table_key").isNotNull(), "ok").otherwise("error").alias("status"),
@@ -108,7 +108,7 @@ def policy_summary(catalog: Catalog) -> DataFrame:
 
 def column_meaning(catalog: Catalog, tables: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Classification and mask per catalog column of the requested tables."""
-    c = catalog.columns.join(F.broadcast(tables), F.col("table_key") == tables["name"], "left_semi")
+    c = catalog.columns.join(tables, F.col("table_key") == tables["name"], "left_semi")
     if columns is not None:
         wanted = [x.strip().upper() for x in columns]
         c = c.filter(F.col("col_key").isin(wanted))
@@ -123,7 +123,7 @@ def column_meaning(catalog: Catalog, tables: DataFrame, columns: list[str] | Non
 
 def governance_rules(catalog: Catalog, tables: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every rule of the requested tables; column-scoped rules must share a requested column."""
-    r = catalog.rules.join(F.broadcast(tables), F.col("table_key") == tables["name"], "left_semi")
+    r = catalog.rules.join(tables, F.col("table_key") == tables["name"], "left_semi")
     if columns is not None:
         wanted = F.array(*[F.lit(x.strip().upper()) for x in columns]).cast("array<string>")
         scoped = F.col("parsed") & (F.coalesce(F.size("rule_columns"), F.lit(0)) > 0)
@@ -151,7 +151,7 @@ def lineage_edges(catalog: Catalog) -> DataFrame:
         parts.append(e)
     edges = parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(F.col("target").isNotNull()).distinct()
     names = t.select(F.col("table_key").alias("_g"))
-    joined = edges.join(F.broadcast(names), F.col("target") == F.col("_g"), "left")
+    joined = edges.join(names, F.col("target") == F.col("_g"), "left")
     return joined.select(
         F.col("table_key").alias("full_table_name"), "relation", "target",
         F.when(F.col("relation") == "transformation", F.lit(None).cast("boolean"))
@@ -224,7 +224,7 @@ def replace_scope(current: DataFrame, scope: DataFrame, replacement: DataFrame,
     Rows already carrying a replacement key are dropped too, so applying the
     same call twice gives the same set as applying it once.
     """
-    kept = current.join(F.broadcast(scope), norm_ident(table_col) == scope["name"], "left_anti")
+    kept = current.join(scope, norm_ident(table_col) == scope["name"], "left_anti")
     if key_col is not None:
         kept = kept.join(replacement.select(key_col), key_col, "left_anti")
     return kept.unionByName(replacement)
@@ -243,58 +243,56 @@ def lineage_graph(catalog: Catalog) -> DataFrame:
     srcs = t.select(F.col("table_key").alias("dst"), F.explode(empty_if_null("lineage_sources")).alias("s")).select(
         norm_ident("s").alias("src"), "dst"
     )
-    srcs = srcs.join(F.broadcast(gov), F.col("src") == F.col("g"), "left_semi")
+    srcs = srcs.join(gov, F.col("src") == F.col("g"), "left_semi")
     return deps.unionByName(srcs).filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
-def downstream_closure(catalog: Catalog, max_iterations: int = 10_000) -> DataFrame:
+def downstream_closure(catalog: Catalog) -> DataFrame:
     """Every (table, downstream) pair reachable through lineage, at its shortest depth.
 
-    Level-synchronous breadth-first search with DataFrame joins: each round
-    extends the newest frontier by one edge and keeps only pairs not seen
-    before, so a pair's first appearance is its shortest distance. The loop
-    stops when a round adds nothing (cycles terminate because known pairs are
-    removed). The edge set is catalog-sized, so it is broadcast.
+    Breadth-first search with DataFrame joins: each round extends the newest
+    pairs by one edge and keeps only pairs not seen before, so a pair's first
+    appearance is its shortest distance. The loop stops when a round adds
+    nothing (cycles terminate because known pairs are removed).
     """
     edges = cut_lineage(lineage_graph(catalog))
-    b_edges = bounded_broadcast(edges.select(F.col("src").alias("e_src"), F.col("dst").alias("e_dst")), 5_000_000)
-    reach = cut_lineage(
-        edges.select(F.col("src").alias("full_table_name"), F.col("dst").alias("downstream"), F.lit(1).alias("depth"))
-    )
-    frontier = reach
-    depth = 1
-    while depth < max_iterations:
+    onward = edges.select(F.col("src").alias("e_src"), F.col("dst").alias("e_dst"))
+    newest = edges.select(F.col("src").alias("full_table_name"), F.col("dst").alias("downstream"), F.lit(1).alias("depth"))
+    reach, depth = newest, 1
+    while not newest.isEmpty():
         depth += 1
-        step = cut_lineage(
-            frontier.join(b_edges, F.col("downstream") == F.col("e_src"))
+        newest = cut_lineage(
+            newest.join(onward, F.col("downstream") == F.col("e_src"))
             .select("full_table_name", F.col("e_dst").alias("downstream"))
             .distinct()
             .join(reach.select("full_table_name", "downstream"), ["full_table_name", "downstream"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        if step.isEmpty():
-            break
-        reach = cut_lineage(reach.unionByName(step))
-        frontier = step
+        reach = reach.unionByName(newest)
     gov = catalog.tables.select(F.col("table_key").alias("_g"))
-    return reach.join(F.broadcast(gov), F.col("downstream") == F.col("_g"), "left").select(
+    return reach.join(gov, F.col("downstream") == F.col("_g"), "left").select(
         "full_table_name", "downstream", F.col("depth").cast("int"), F.col("_g").isNotNull().alias("downstream_governed")
     )
 
 
 def sensitivity_propagation(catalog: Catalog) -> DataFrame:
-    """Each table's rank raised to the highest rank of any governed table upstream of it."""
-    ranks = catalog.tables.select(F.col("table_key"), F.col("sensitivity_rank").alias("own_rank"))
-    closure = downstream_closure(catalog)
-    upstream = closure.join(ranks, closure["full_table_name"] == ranks["table_key"]).groupBy(
-        F.col("downstream").alias("table_key")
-    ).agg(F.max("own_rank").alias("up_rank"))
-    out = ranks.join(upstream, "table_key", "left")
-    prop = F.greatest(F.col("own_rank"), F.coalesce(F.col("up_rank"), F.col("own_rank")))
-    return out.select(
-        F.col("table_key").alias("full_table_name"), F.col("own_rank").cast("int"),
-        prop.cast("int").alias("propagated_rank"), (prop > F.col("own_rank")).alias("raised"),
-    )
+    """Each table's rank raised to the highest rank of any governed table upstream of it.
+
+    Ranks pass along the edges, round by round, until none rises.
+    """
+    edges = cut_lineage(lineage_graph(catalog))
+    own = F.col("sensitivity_rank").cast("int")
+    ranks = cut_lineage(catalog.tables.select(F.col("table_key").alias("full_table_name"), own.alias("own_rank"), own.alias("propagated_rank")))
+    rising = True
+    while rising:
+        passed = edges.join(ranks, F.col("src") == F.col("full_table_name")).groupBy("dst").agg(F.max("propagated_rank").alias("up_rank"))
+        raised = ranks.join(passed, F.col("full_table_name") == F.col("dst"), "left").select(
+            "full_table_name", "own_rank", F.greatest("propagated_rank", "up_rank").alias("propagated_rank"),
+            F.coalesce(F.col("up_rank") > F.col("propagated_rank"), F.lit(False)).alias("rises"),
+        )
+        raised = cut_lineage(raised)
+        rising, ranks = not raised.where("rises").isEmpty(), raised.drop("rises")
+    return ranks.withColumn("raised", F.col("propagated_rank") > F.col("own_rank"))
 
 
 __all__ = [

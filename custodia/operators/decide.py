@@ -16,7 +16,8 @@ Ladder (first applicable step decides):
       jurisdiction
     6 export: best other matching   by effect   TRANSFER_CONDITIONAL /
       transfer rule, else the                   TRANSFER_ALLOWED /
-      table's default effect                    TRANSFER_DENIED
+      table's default effect;                   TRANSFER_DENIED
+      without either: step 9
     7 use permitted, a requested    CONDITIONAL PII_MINIMIZATION_REQUIRED,
       column is masked for the role             MASKING_REQUIRED
     8 use permitted                 ALLOW       NO_RESTRICTED_COLUMNS_SELECTED
@@ -84,7 +85,7 @@ def _by_weight_then_id(a: Column, b: Column) -> Column:
 
 
 def attach_profile(reqs: DataFrame, catalog: Catalog, table_col: str = "table_name") -> DataFrame:
-    """Left-join each request with its table's profile (broadcast, size-checked)."""
+    """Left-join each request with its table's profile."""
     prof = catalog.profile
     prof = prof.select(*[F.col(c).alias(PROFILE_PREFIX + c) for c in prof.columns])
     return reqs.join(prof, F.col(table_col) == F.col(PROFILE_PREFIX + "table_key"), "left")
@@ -169,6 +170,7 @@ def resolve(matched: DataFrame) -> DataFrame:
         .when(prohibited, 4)
         .when(export & missing_ctx, 5)
         .when(export & effect.isin("conditional", "allow", "deny"), 6)
+        .when(export, 9)
         .when(permitted & has_masked, 7)
         .when(permitted, 8)
         .otherwise(9)

@@ -89,18 +89,18 @@ def table_masks(catalog: Catalog, table: str) -> dict[str, ColumnMask]:
 
 
 def mask_expression(col: Column, m: ColumnMask, salt: str = DEFAULT_HASH_SALT) -> Column:
+    """The masked value. A mask type that isn't known redacts."""
     text = col.cast("string")
-    if m.mask == "redact":
-        return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.lit(REDACTED))
-    if m.mask == "hash":
+    kind = m.mask.strip().lower()
+    if kind == "hash":
         return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.sha2(F.concat(F.lit(salt), text), 256))
-    if m.mask == "partial_mask":
+    if kind == "partial_mask":
         cfg = {**PARTIAL_DEFAULTS, **{k: v for k, v in m.config.items() if v is not None}}
         return mask_partial(
             text, int(cfg["showFirst"]), int(cfg["showLast"]), str(cfg["maskChar"]),
             bool(cfg["preserveFormat"]), bool(cfg["visibleDomain"]),
         )
-    return col
+    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.lit(REDACTED))
 
 
 def masked_value(col: Column, name: str, masks: dict[str, ColumnMask], role: str | None,
@@ -143,38 +143,33 @@ class RowRule:
     monitor: bool
 
 
-def row_access_rule(catalog: Catalog, table: str) -> RowRule | None:
-    """The table's row-access rule (parseable body naming a filter column), if any."""
+def row_access_rules(catalog: Catalog, table: str) -> list[RowRule]:
+    """The table's row-access rules (parseable bodies naming a filter column)."""
     rows = (
         catalog.rules.filter(
             (F.col("table_key") == table.strip().upper()) & (F.col("rule_type") == "row_access") & F.col("parsed")
             & F.col("filter").isNotNull()
         )
         .select("rule_id", "filter", "mode_norm")
-        .orderBy(F.desc_nulls_last("weight"), "rule_id")
-        .limit(1)
+        .orderBy("rule_id")
         .collect()
     )
-    if not rows:
-        return None
-    return RowRule(rows[0]["filter"].strip(), rows[0]["mode_norm"] == "monitor")
-
-
-def apply_row_access(df: DataFrame, rule: RowRule | None, role: str | None, entitlements: dict[str, list[str]]) -> DataFrame:
-    """Add ``granted`` and keep only granted rows, or keep all rows when the rule only monitors."""
-    if rule is None:
-        return df.withColumn("granted", F.lit(True))
-    col_name = next((c for c in df.columns if c.strip().upper() == rule.column.strip().upper()), None)
-    if col_name is None:
-        raise ValueError(f"row-access column {rule.column!r} is not in the table")
+    return [RowRule(r["filter"].strip(), r["mode_norm"] == "monitor") for r in rows]
+
+
+def apply_row_access(df: DataFrame, rules: list[RowRule], role: str | None, entitlements: dict[str, list[str]]) -> DataFrame:
+    """Add ``granted``: whether every rule grants the row. Rows refused by a rule that does more than monitor are dropped."""
     allowed = [v.strip().upper() for v in entitlements.get((role or "").strip().upper(), [])]
-    value = norm_ident(F.col(col_name))
-    if "*" in allowed:
-        granted = value.isNotNull()
-    else:
-        granted = F.coalesce(value.isin(allowed), F.lit(False)) if allowed else F.lit(False)
-    flagged = df.withColumn("granted", granted)
-    return flagged if rule.monitor else flagged.filter(F.col("granted"))
+    granted = kept = F.lit(True)
+    for rule in rules:
+        col_name = next((c for c in df.columns if c.strip().upper() == rule.column.strip().upper()), None)
+        if col_name is None:
+            raise ValueError(f"row-access column {rule.column!r} is not in the table")
+        value = norm_ident(F.col(col_name))
+        grants = value.isNotNull() if "*" in allowed else F.coalesce(value.isin(allowed), F.lit(False))
+        granted = granted & grants
+        kept = kept if rule.monitor else kept & grants
+    return df.withColumn("granted", granted).filter(kept)
 
 
 def retention_labels(df: DataFrame, trigger: Column, months: int | None, days: int | None, action: str | None,

@@ -16,18 +16,22 @@ def earliest_by_key(df: DataFrame, key: str | list[str], order_col: str) -> Data
     without another shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys]
-    # Ties on the ordering column are broken by the row's own content, so the
-    # pick is deterministic (batch and stream choose the same copy).
-    order = F.struct(F.col(order_col), *[F.col(c) for c in rest if c != order_col])
-    agg = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_row"))
+    rest = [order_col, *[c for c in df.columns if c not in keys and c != order_col]]
+    # The least row is the earliest; ties are broken by the row's own content,
+    # so the pick is deterministic (batch and stream choose the same copy).
+    agg = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
     # Keep the grouping columns themselves (not copies from the struct) so the
     # output stays known to be hash-partitioned by the key.
     return agg.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id: its earliest-received copy."""
+def distinct_requests(requests: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per request_id: its earliest-received copy, with only ``columns`` if named.
+
+    Name the columns that a job uses, so that no other is read or shuffled.
+    """
+    if columns:
+        requests = requests.select("request_id", *dict.fromkeys(("received_at", *columns)))
     return earliest_by_key(requests, "request_id", "received_at")
 
 
@@ -57,6 +61,12 @@ def normalize(requests: DataFrame) -> DataFrame:
     )
 
 
+#: Stored columns that the canonical fields come from.
+NORMALIZED_FROM = (
+    "kind", "table_name", "operation", "intended_use", "actor_role", "columns", "columns_csv",
+    "destination", "destination_system", "consumer_jurisdiction",
+)
+
 NORMALIZED_COLUMNS = [
     "request_id", "kind", "table_name", "operation", "intended_use", "actor_role", "columns",
     "destination_system", "destination_jurisdiction", "consumer_jurisdiction",
@@ -65,7 +75,7 @@ NORMALIZED_COLUMNS = [
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """One canonical row per distinct request_id."""
-    return normalize(distinct_requests(requests)).select(*NORMALIZED_COLUMNS)
+    return normalize(distinct_requests(requests, NORMALIZED_FROM)).select(*NORMALIZED_COLUMNS)
 
 
 # Request kinds by route.

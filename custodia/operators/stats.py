@@ -1,12 +1,9 @@
 """Distributed order statistics.
 
 ``exact_quantiles`` finds nearest-rank quantiles per group without sending a
-group's values to one task: values are range-partitioned on (group, value)
-so a large group spreads over many partitions; each partition ranks its own
-slice, per-(partition, group) counts (a small table) give each slice's
-offset, and the row whose global rank equals ceil(p * n) is the answer.
-The small per-slice tables are left to adaptive execution, which broadcasts
-them when their measured size is under the broadcast threshold.
+group's values to one task. Equal values are counted together. Each group's
+range is cut into equal buckets, whose counts add up to the bucket that holds a
+wanted rank, and only that bucket's values are ranked.
 """
 
 from __future__ import annotations
@@ -14,45 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKETS = 10_000
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
 
-
-def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, tuple[int, int]],
-                    num_partitions: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, tuple[int, int]]) -> DataFrame:
     """Nearest-rank quantiles of ``value`` per ``group`` (null group kept).
 
     ``quantiles`` maps an output column to a fraction given as (numerator,
     denominator); the rank is ceil(num * n / den) in integer arithmetic.
     Returns group, n, one column per quantile, and the maximum.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    sorted_vals = vals.repartitionByRange(parts, "g", "v").withColumn("pid", F.spark_partition_id())
-    local = sorted_vals.withColumn("lr", F.row_number().over(Window.partitionBy("pid", "g").orderBy("v")))
-    slices = local.groupBy("pid", "g").agg(F.max("lr").alias("c"))
-    offsets = slices.withColumn(
-        "off", F.coalesce(F.sum("c").over(Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(F.col("pid").alias("o_pid"), F.col("g").alias("o_g"), "off")
-    totals = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("max_v"))
-    ks = totals.select(
-        "g", "n", "max_v",
-        *[F.floor((F.col("n") * num + (den - 1)) / den).cast("bigint").alias(f"k_{name}") for name, (num, den) in quantiles.items()],
-    )
-    ranked = local.join(
-        offsets, (F.col("pid") == F.col("o_pid")) & F.col("g").eqNullSafe(F.col("o_g"))
-    ).select(F.col("g").alias("r_g"), F.col("v").alias("r_v"), (F.col("off") + F.col("lr")).alias("rank"))
-    out = ks
-    for name in quantiles:
-        k = ks.select(F.col("g").alias("k_g"), F.col(f"k_{name}").alias("k"))
-        hit = ranked.join(k, F.col("r_g").eqNullSafe(F.col("k_g")) & (F.col("rank") == F.col("k"))).select(
-            F.col("r_g").alias(f"h_{name}"), F.col("r_v").alias(name)
-        )
-        out = out.join(hit, F.col("g").eqNullSafe(F.col(f"h_{name}")), "left").drop(f"h_{name}")
-    return out.select(F.col("g").alias(group), "n", *quantiles.keys(), F.col("max_v").alias("max"))
+    # The group is wrapped: two structs are equal also where both hold null.
+    rows = df.select(F.struct(F.col(group).alias("name")).alias("g"), F.col(value).alias("v")).filter("v is not null")
+    counts = rows.groupBy("g", "v").agg(F.count("*").alias("n"))
+    totals = counts.groupBy("g").agg(F.sum("n").alias("total"), F.min("v").alias("low"), F.max("v").alias("high"))
+    place = F.when(F.col("high") > F.col("low"), F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * BUCKETS)).otherwise(0)
+    placed = counts.join(totals, "g").select("g", "v", "n", place.alias("bucket"))
+    up_to = Window.partitionBy("g").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = placed.groupBy("g", "bucket").agg(F.sum("n").alias("held")).withColumn("until", F.sum("held").over(up_to))
+    ranks = F.array(*[
+        F.struct(F.lit(name).alias("quantile"), F.floor((F.col("total") * num + (den - 1)) / den).cast("long").alias("rank"))
+        for name, (num, den) in quantiles.items()
+    ])
+    wanted = buckets.join(totals.select("g", F.explode(ranks).alias("q")), "g").select(
+        "g", "bucket", "q.quantile", (F.col("q.rank") - F.col("until") + F.col("held")).alias("rank"), "held"
+    ).where("rank between 1 and held").drop("held")
+    within = Window.partitionBy("g", "quantile").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    found = placed.join(wanted, ["g", "bucket"]).withColumn("reached", F.sum("n").over(within)).where("reached >= rank")
+    values = found.groupBy("g").agg(*[F.min(F.when(F.col("quantile") == name, F.col("v"))).alias(name) for name in quantiles])
+    return totals.join(values, "g").select(F.col("g.name").alias(group), F.col("total").alias("n"), *quantiles, F.col("high").alias("max"))

@@ -9,6 +9,7 @@ from custodia.functions.columns import norm_ident
 from custodia.operators import requests as rq
 from custodia.operators.decide import decide
 from custodia.plans.decisions import decide_routed, routed_requests
+from custodia.session import cut_lineage
 from custodia.sources.catalog import Catalog
 from custodia.sources.tables import read_table
 
@@ -78,7 +79,7 @@ def denial_hotspots_top(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def approx_distinct_actors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct actors per table (HyperLogLog++, bounded memory per table)."""
-    reqs = rq.distinct_requests(read_table(spark, data_dir, "access_requests")).select(
+    reqs = rq.distinct_requests(read_table(spark, data_dir, "access_requests"), ("table_name", "actor")).select(
         norm_ident("table_name").alias("table_name"), "actor"
     ).filter(F.col("table_name").isNotNull())
     return reqs.groupBy("table_name").agg(
@@ -115,7 +116,7 @@ def merge_into_log(batch: DataFrame, current_path: str | None, new_path: str) ->
 def decision_log_merge(spark: SparkSession, data_dir: str, stored_before: str = "2026-05-01",
                        batch_from: str = "2026-04-15") -> DataFrame:
     """The log after merging an overlapping new batch into the stored log."""
-    d = _decided(spark, data_dir).filter(F.col("route") != "error")
+    d = cut_lineage(_decided(spark, data_dir).filter(F.col("route") != "error").select("requested_at", *LOG_COLUMNS))
     stored = d.filter(F.col("requested_at") < F.lit(stored_before).cast("timestamp")).select(*LOG_COLUMNS)
     batch = d.filter(F.col("requested_at") >= F.lit(batch_from).cast("timestamp")).select(*LOG_COLUMNS)
     return merge_decisions(stored, batch)

@@ -78,7 +78,7 @@ def row_access_accounts(spark: SparkSession, data_dir: str, role: str = "DATA_AN
                         entitlements: dict[str, list[str]] | None = None) -> DataFrame:
     catalog = Catalog.load(spark, data_dir)
     a = read_table(spark, data_dir, "accounts").select("account_id", "region")
-    return en.apply_row_access(a, en.row_access_rule(catalog, ACCOUNTS), role, entitlements or DEFAULT_ENTITLEMENTS)
+    return en.apply_row_access(a, en.row_access_rules(catalog, ACCOUNTS), role, entitlements or DEFAULT_ENTITLEMENTS)
 
 
 def governed_read(spark: SparkSession, data_dir: str, columns: list[str] = ("account_id", "email", "arr", "region"),
@@ -89,7 +89,7 @@ def governed_read(spark: SparkSession, data_dir: str, columns: list[str] = ("acc
     decision, evidence = decide_one(spark, catalog, ACCOUNTS, "read", use, role, list(columns))
     log_decision(spark, log_path, evidence, ACCOUNTS, decision)
     a = read_table(spark, data_dir, "accounts")
-    rows = en.apply_row_access(a, en.row_access_rule(catalog, ACCOUNTS), role, entitlements or DEFAULT_ENTITLEMENTS)
+    rows = en.apply_row_access(a, en.row_access_rules(catalog, ACCOUNTS), role, entitlements or DEFAULT_ENTITLEMENTS)
     rows = rows.select(*columns)
     if decision == "CONDITIONAL":
         rows = en.apply_masks(rows, en.table_masks(catalog, ACCOUNTS), role)
@@ -120,7 +120,7 @@ def governed_arr_by_region(spark: SparkSession, data_dir: str, use: str = "analy
     decision, evidence = decide_one(spark, catalog, ACCOUNTS, "read", use, role, ["REGION", "ACCOUNT_STATUS", "ARR"])
     log_decision(spark, log_path, evidence, ACCOUNTS, decision)
     a = read_table(spark, data_dir, "accounts").select("account_id", "region", "account_status", "arr")
-    rows = en.apply_row_access(a, en.row_access_rule(catalog, ACCOUNTS), role, entitlements or DEFAULT_ENTITLEMENTS)
+    rows = en.apply_row_access(a, en.row_access_rules(catalog, ACCOUNTS), role, entitlements or DEFAULT_ENTITLEMENTS)
     if decision not in ("ALLOW", "CONDITIONAL"):
         rows = rows.limit(0)
     out = arr_by(rows, ["region"]).select("region", "n_accounts", "arr_total")

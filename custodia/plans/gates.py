@@ -220,7 +220,7 @@ def classify(prompt: Column) -> tuple[Column, Column, Column]:
 
 
 def _questions(spark: SparkSession, data_dir: str, kinds: list[str]) -> DataFrame:
-    reqs = rq.normalize(rq.distinct_requests(read_table(spark, data_dir, "access_requests")))
+    reqs = rq.normalize(rq.distinct_requests(read_table(spark, data_dir, "access_requests"), (*rq.NORMALIZED_FROM, "prompt")))
     return reqs.filter(F.col("kind").isin(kinds) & blank_null("prompt").isNotNull())
 
 

@@ -1,18 +1,16 @@
 """Keyword retrieval over policy documents for agent questions.
 
-The policy corpus is small and of fixed size, so it is folded into one row
-(an array of lower-cased documents), size-checked and broadcast; each
-question then scores every document inside its own row with higher-order
-functions, and the top-k are taken by sorting that short array in place. No
-shuffle and no pairwise join of questions with documents.
+Every distinct term is counted once in every document; the counts then join the
+questions that use the term and add up per question and document. Each question
+has a score for each document, zero where they share no term.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custodia.functions.columns import blank_null
+from custodia.functions.columns import blank_null, empty_if_null
 from custodia.operators import requests as rq
 from custodia.operators.sqlrefs import fold_verdicts, validate_sql
 from custodia.sources.catalog import Catalog
@@ -21,97 +19,60 @@ from custodia.sources.tables import read_table
 # Terms are split on runs of white space as Python's str.split sees it.
 _SPLIT_RE = r"(?U)[\s\x{1C}-\x{1F}]+"
 
-CORPUS_MAX_DOCS = 100_000
-
 
 def terms_of(prompt: Column) -> Column:
     """Lower-cased white-space-separated terms longer than 3 characters (punctuation kept)."""
     return F.filter(F.split(F.lower(prompt), _SPLIT_RE), lambda t: F.char_length(t) > 3)
 
 
-def corpus(policies: DataFrame) -> DataFrame | None:
-    """One row holding every document (name, lower-cased text), or None when the corpus is too large to broadcast."""
-    if policies.limit(CORPUS_MAX_DOCS + 1).count() > CORPUS_MAX_DOCS:
-        return None
-    folded = policies.agg(
-        F.array_sort(F.collect_list(F.struct("doc_name", F.lower(F.coalesce("doc_text", F.lit(""))).alias("text")))).alias("docs")
-    ).withColumn("_k", F.lit(1))
-    return F.broadcast(folded)
-
-
 def _count(text: Column, term: Column) -> Column:
     """Non-overlapping occurrences of ``term`` in ``text``, left to right."""
     return ((F.char_length(text) - F.char_length(F.replace(text, term, F.lit("")))) / F.char_length(term)).cast("bigint")
 
 
-def score_docs(questions: DataFrame, docs: DataFrame) -> DataFrame:
-    """Adds ``scored``: array<struct<doc_name, score>> for every document."""
-    joined = questions.withColumn("_k", F.lit(1)).join(docs, "_k").drop("_k")
-    terms = F.col("terms")
-    scored = F.transform(
-        "docs",
-        lambda d: F.struct(
-            d["doc_name"].alias("doc_name"),
-            F.aggregate(terms, F.lit(0).cast("bigint"), lambda acc, t: acc + _count(d["text"], t)).alias("score"),
-        ),
-    )
-    return joined.withColumn("scored", scored).drop("docs")
-
-
-def _by_score_then_name(a: Column, b: Column) -> Column:
-    return (
-        F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1)
-        .when(a["doc_name"] < b["doc_name"], -1).when(a["doc_name"] > b["doc_name"], 1).otherwise(0)
-    )
+def score_docs(questions: DataFrame, policies: DataFrame) -> DataFrame:
+    """(request_id, doc_name, score) for every question (request_id, terms) and document (doc_name, doc_text)."""
+    docs = policies.select("doc_name", F.lower(F.coalesce("doc_text", F.lit(""))).alias("text"))
+    terms = questions.select("request_id", F.explode("terms").alias("term"))
+    found = terms.select("term").distinct().crossJoin(docs).select("term", "doc_name", _count(F.col("text"), F.col("term")).alias("n")).where("n > 0")
+    scores = terms.join(found, "term").groupBy("request_id", "doc_name").agg(F.sum("n").alias("score"))
+    pairs = questions.select("request_id").crossJoin(docs.select("doc_name"))
+    return pairs.join(scores, ["request_id", "doc_name"], "left").fillna(0, ["score"])
 
 
 def questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    reqs = rq.normalize(rq.distinct_requests(read_table(spark, data_dir, "access_requests")))
+    reqs = rq.normalize(rq.distinct_requests(read_table(spark, data_dir, "access_requests"), (*rq.NORMALIZED_FROM, "prompt", "sql")))
     q = reqs.filter((F.col("kind") == "agent_question") & blank_null("prompt").isNotNull())
     return q.withColumn("terms", terms_of(F.col("prompt")))
 
 
-def scored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    policies = read_table(spark, data_dir, "policy_docs")
-    docs = corpus(policies)
-    q = questions(spark, data_dir)
-    if docs is not None:
-        return score_docs(q, docs)
-    # Large corpus: score (question, document) pairs as rows and re-fold per question.
-    pairs = q.crossJoin(policies.select("doc_name", F.lower(F.coalesce("doc_text", F.lit(""))).alias("text")))
-    scored = pairs.withColumn(
-        "score", F.aggregate(F.col("terms"), F.lit(0).cast("bigint"), lambda acc, t: acc + _count(F.col("text"), t))
-    )
-    folded = scored.groupBy("request_id").agg(F.collect_list(F.struct("doc_name", "score")).alias("scored"))
-    return q.join(folded, "request_id")
-
-
 def keyword_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored_questions(spark, data_dir)
-    return s.select("request_id", F.explode("scored").alias("x")).select("request_id", "x.doc_name", "x.score")
+    return score_docs(questions(spark, data_dir), read_table(spark, data_dir, "policy_docs"))
 
 
-def with_top_k(scored: DataFrame, k: int) -> DataFrame:
-    return scored.withColumn("top", F.slice(F.array_sort("scored", _by_score_then_name), 1, k))
+def top_k(scores: DataFrame, k: int) -> DataFrame:
+    """The k best documents per question, ties by name."""
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("score"), "doc_name"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= k).select("request_id", "rank", "doc_name", "score")
 
 
 def retrieve_top_k(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    top = with_top_k(scored_questions(spark, data_dir), k)
-    return top.select("request_id", F.posexplode("top").alias("pos", "x")).select(
-        "request_id", (F.col("pos") + 1).cast("int").alias("rank"), "x.doc_name", "x.score"
-    )
+    return top_k(keyword_score(spark, data_dir), k)
 
 
 def governed_retrieval(spark: SparkSession, data_dir: str, k: int = 2, fail_closed: bool = False) -> DataFrame:
     """Top-k policy sources per question, withheld when the question's SQL is denied."""
     catalog = Catalog.load(spark, data_dir)
-    top = with_top_k(scored_questions(spark, data_dir), k).withColumn("sql_text", blank_null("sql"))
-    with_sql = top.filter(F.col("sql_text").isNotNull())
+    asked = questions(spark, data_dir).withColumn("sql_text", blank_null("sql"))
+    with_sql = asked.filter(F.col("sql_text").isNotNull())
     verdicts = fold_verdicts(validate_sql(with_sql, catalog, ["request_id"], sql_col="sql_text"), ["request_id"]).select(
         "request_id", F.col("decision").alias("v_decision")
     )
-    joined = top.join(verdicts, "request_id", "left")
+    best = top_k(score_docs(asked, read_table(spark, data_dir, "policy_docs")), k).groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "doc_name"))).alias("top")
+    )
+    joined = asked.join(best, "request_id", "left").join(verdicts, "request_id", "left")
     d = F.coalesce(F.col("v_decision"), F.lit("UNKNOWN"))
     gets = d.isin("ALLOW", "CONDITIONAL") if fail_closed else (d != "DENY")
-    sources = F.when(gets, F.transform("top", lambda x: x["doc_name"])).otherwise(F.array().cast("array<string>"))
+    sources = empty_if_null(F.when(gets, F.transform("top", lambda x: x["doc_name"])))
     return joined.select("request_id", d.alias("decision"), sources.alias("sources"), F.size(sources).alias("n_sources"))

@@ -1,13 +1,10 @@
 """Stream jobs over a data folder, run to completion and read back.
 
-Each function streams the request (or review) table with its declared
-schema, processes everything available (``availableNow``), and returns the
-resulting table: what the stream wrote, plus the requests whose dedup
-sessions were still open when the input ended (computed on read, never
-written, so a resumed stream writes them exactly once). Outputs and
-checkpoints go to a fresh folder under the session's shared checkpoint
-directory, unless ``work_dir`` names one; with the same ``work_dir`` a rerun
-resumes from the checkpoint and adds nothing.
+Each function streams the request (or review) table with its declared schema,
+processes everything available (``availableNow``), and returns the table that
+the stream wrote. Outputs and checkpoints go to a fresh folder under the
+session's shared checkpoint directory, unless ``work_dir`` names one; with the
+same ``work_dir`` a rerun resumes from the checkpoint and adds nothing.
 """
 
 from __future__ import annotations
@@ -16,16 +13,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from custodia.operators import requests as rq
-from custodia.plans.decisions import decide_routed
-from custodia.plans.gates import tool_label
-from custodia.plans.workflow import apply_reviews, workflow_items
-from custodia.session import checkpoint_dir
+
+from custodia.plans.workflow import workflow_items
+from custodia.session import checkpoint_dir, cut_lineage
 from custodia.sources.catalog import Catalog
-from custodia.sources.tables import SCHEMAS, read_table, stream_path, stream_table, table_path
+from custodia.sources.tables import SCHEMAS, stream_path, stream_table, table_path
 from custodia.streaming import requests as sr
 from custodia.streaming import reviews as sv
 
@@ -39,42 +31,20 @@ def _work_dir(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
     return work_dir or os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _decide_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    routed = rq.with_route(rq.normalize(rows))
-    decided = decide_routed(routed, catalog, carry=["kind", "received_at", "requested_at"])
-    return decided.select(
-        "request_id", "route", "decision", "reason_codes", "evidence_id", "received_at", "requested_at", "kind"
-    )
-
-
 def request_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     base = _work_dir(spark, work_dir, "dedup")
     out = os.path.join(base, "clean")
-    wm = sr.run_dedup(stream_table(spark, data_dir, "access_requests", max_files_per_trigger), out, os.path.join(base, "_checkpoint"))
-    emitted = _read_or_empty(spark, out, SCHEMAS["access_requests"])
-    tail = sr.open_tail(read_table(spark, data_dir, "access_requests"), emitted, wm)
-    return emitted.unionByName(tail).select("request_id", "requested_at", "received_at", "kind", "table_name")
+    sr.run_dedup(stream_table(spark, data_dir, "access_requests", max_files_per_trigger), out, os.path.join(base, "_checkpoint"))
+    return spark.read.schema(SCHEMAS["access_requests"]).parquet(out).select("request_id", "requested_at", "received_at", "kind", "table_name")
 
 
 def _decisions(spark: SparkSession, data_dir: str, base: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Stream decisions into ``base/decisions``; returns written plus open-tail decisions."""
+    """Stream decisions into ``base/decisions`` and read them."""
     out = os.path.join(base, "decisions")
-    catalog = Catalog.load(spark, data_dir)
-    wm = sr.run_decisions(stream_table(spark, data_dir, "access_requests", max_files_per_trigger), catalog, out,
-                          os.path.join(base, "_checkpoint"))
-    emitted = _read_or_empty(spark, out, DECISION_SCHEMA).select(*[f.split()[0] for f in DECISION_SCHEMA.split(", ")])
-    tail = sr.open_tail(read_table(spark, data_dir, "access_requests"), emitted, wm)
-    return emitted.unionByName(_decide_rows(tail, catalog))
+    stream = stream_table(spark, data_dir, "access_requests", max_files_per_trigger)
+    sr.run_decisions(stream, Catalog.load(spark, data_dir), out, os.path.join(base, "_checkpoint"))
+    return spark.read.schema(DECISION_SCHEMA).parquet(out)
 
 
 def request_decisions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -87,19 +57,9 @@ def request_decisions_stream(spark: SparkSession, data_dir: str, work_dir: str |
 def tool_guard_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     base = _work_dir(spark, work_dir, "toolguard")
-    catalog = Catalog.load(spark, data_dir)
-    wm = sr.run_tool_guard(stream_table(spark, data_dir, "access_requests", max_files_per_trigger), catalog, base,
-                           os.path.join(base, "_checkpoint"))
-    labels = _read_or_empty(
-        spark, os.path.join(base, "labels"),
-        "request_id string, decision string, label string, evidence_id string, received_at timestamp",
-    )
-    tail = sr.open_tail(read_table(spark, data_dir, "access_requests"), labels, wm)
-    tail_calls = _decide_rows(tail, catalog).filter(F.col("kind") == "tool_call").withColumn(
-        "decision", F.coalesce("decision", F.lit("UNKNOWN"))
-    )
-    tail_labels = tail_calls.select("request_id", "decision", tool_label(F.col("decision")).alias("label"))
-    return labels.select("request_id", "decision", "label").unionByName(tail_labels)
+    stream = stream_table(spark, data_dir, "access_requests", max_files_per_trigger)
+    sr.run_tool_guard(stream, Catalog.load(spark, data_dir), base, os.path.join(base, "_checkpoint"))
+    return spark.read.schema("request_id string, decision string, label string").parquet(os.path.join(base, "labels"))
 
 
 def decision_counts_windowed_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -115,11 +75,9 @@ def decision_counts_windowed_stream(spark: SparkSession, data_dir: str, work_dir
 
 def workflow_review_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Workflow items after applying every arriving review (merge-on-read of review events)."""
+    """Workflow items after applying every arriving review."""
     base = _work_dir(spark, work_dir, "reviews")
     reviews = stream_path(spark, table_path(data_dir, "request_reviews"), SCHEMAS["request_reviews"], max_files_per_trigger)
-    sv.run_review_events(reviews, base, os.path.join(base, "_checkpoint"))
-    events = _read_or_empty(spark, os.path.join(base, "events"), sv.EVENT_SCHEMA)
-    single = sv.effective_reviews(events).withColumnRenamed("decision", "decision_review")
-    items = apply_reviews(workflow_items(spark, data_dir), single)
-    return items.select("request_id", "decision", "status", "review_id", "missing_attestations")
+    items = cut_lineage(workflow_items(spark, data_dir))
+    sv.run_reviews(reviews, items, base, os.path.join(base, "_checkpoint"))
+    return sv.item_table(items, base)

@@ -5,8 +5,8 @@ size, while requests and logs grow with the data. Decisions therefore join
 every request with one broadcast row per table that holds that table's rules
 and columns as arrays; higher-order functions then evaluate the rule ladder
 inside the request's own task, with no shuffle and no sensitivity to a hot
-table. The profile's size is checked before it is broadcast (see
-``bounded_broadcast``); beyond the bound the join falls back to a shuffle.
+table. Spark broadcasts the profile by its measured size; should it outgrow the
+session's threshold, the join shuffles and splits skewed tables.
 """
 
 from __future__ import annotations
@@ -41,19 +41,6 @@ RULE_DATA_SCHEMA = (
 # Catalogs loaded in a session, by folder (see Catalog.load).
 _LOADED: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
 
-# The profile is broadcast only below this many rows (one row per table).
-PROFILE_BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the answer is no.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def normalize_tables(gov_tables: DataFrame) -> DataFrame:
     months, days = parse_period("retention_period")
@@ -221,7 +208,7 @@ class Catalog:
 
     @property
     def profile(self) -> DataFrame:
-        """Per-table profile, built once per catalog, cached, and broadcast when within the size bound.
+        """Per-table profile, built once per catalog and cached until ``release``.
 
         The profile has one row per catalog table, so caching it costs
         catalog-sized memory and spares every later query the catalog
@@ -229,15 +216,14 @@ class Catalog:
         """
         def build():
             prof = build_profile(self.tables, self.columns, self.rules).persist()
-            # Every profile row comes from at least one catalog row, so the
-            # raw row counts (cheap scans) bound the profile's size.
-            upper = self.raw_tables.count() + self.raw_columns.count() + self.raw_rules.count()
-            return F.broadcast(prof) if upper <= PROFILE_BROADCAST_MAX_ROWS else prof
+            prof.count()  # from now on Spark knows its size
+            return prof
         return self._memo("profile", build)
 
-    def small(self, name: str, max_rows: int = PROFILE_BROADCAST_MAX_ROWS * 20) -> DataFrame:
-        """A catalog view prepared for a broadcast join (size-checked)."""
-        return self._memo(("small", name), lambda: bounded_broadcast(getattr(self, name), max_rows))
+    def release(self) -> None:
+        """Free the cached profile; it is built again when next needed."""
+        if "profile" in self._cache:
+            self._cache.pop("profile").unpersist()
 
     @property
     def snapshot_id(self) -> str:

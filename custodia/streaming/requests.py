@@ -1,154 +1,105 @@
 """Structured Streaming jobs over the arriving request stream.
 
-* ``dedup`` keeps each request's earliest-received copy exactly once with a
-  JVM streaming aggregation: a session window per request_id on received_at
-  with a three-day gap (every copy within three days of the previous one
-  lands in the same session), whose ``min_by`` keeps the earliest copy
-  whatever micro-batch each copy arrives in. Append mode writes a session
-  once, when the watermark closes it; closed sessions leave the state store,
-  so state is bounded by three days of request ids. The price is latency: a
-  request is written after three quiet days.
-* Spark has no end-of-input watermark, so sessions still open when the input
-  is exhausted are not written by the stream; ``open_tail`` computes them on
-  read from the input's recent tail. The stored sink is never touched by
-  that step, so a later resume writes them exactly once.
-* Decisions reuse the batch decision code inside ``foreachBatch``, so a
-  streamed request is decided exactly as in the batch job. Each micro-batch
-  writes its own ``batch_id=N`` partition with dynamic overwrite: a replayed
-  batch rewrites the same partition, so the sink holds every decision once.
+* Every micro-batch is answered at once: of its requests the earliest copies
+  that no earlier batch has written are published, decided or labelled in the
+  batch that brings them. Redeliveries are dropped however late they come.
+* The output is the memory: a batch compares its request ids with those already
+  written, so nothing else has to be kept. Each micro-batch writes its own
+  ``batch_id=N`` partition with dynamic overwrite, so a replayed batch rewrites
+  the same partition and the sink holds every request once.
+* Decisions reuse the batch decision code, so a streamed request is decided
+  exactly as in the batch job.
 * Windowed counts use an event-time watermark on requested_at and tumbling
   hourly windows in append mode, so each window is written once, when final.
 
-Every job takes its checkpoint and output folders as arguments; progress,
-session state and window state live in the checkpoint, so a stopped job
+Every job takes its checkpoint and output folders as arguments; a stopped job
 resumes without loss or duplicates.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.functions.columns import strip
 from custodia.operators import requests as rq
 from custodia.plans.decisions import decide_routed
 from custodia.plans.gates import tool_label
 from custodia.sources.catalog import Catalog
-from custodia.sources.tables import SCHEMAS
-
-REQUEST_COLUMNS = SCHEMAS["access_requests"].fieldNames()
-# A request_id is remembered for three days of event time: every copy that
-# arrives within three days of the previous one joins the same session, and
-# the session's earliest copy is written once it has been quiet that long.
-SESSION_GAP = "3 days"
-ARRIVAL_SLACK = "10 minutes"
+
+# Rows that trail their event time by more are late. On-time rows trail it by no
+# more, so a window is final once this delay has passed.
 LATE_AFTER = "2 hours"
-# Rows reach the window stage only after their dedup session closes (gap +
-# slack after arrival), and on-time rows trail their event time by up to
-# LATE_AFTER; a window is final once both delays have passed.
-WINDOW_DELAY = "3 days 2 hours 10 minutes"
-
-
-def dedup(stream: DataFrame, gap: str = SESSION_GAP, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Earliest-received copy of each request, emitted once per request_id."""
-    sessions = (
-        stream.withWatermark("received_at", slack)
-        .groupBy(F.session_window("received_at", gap).alias("session"), "request_id")
-        .agg(F.min_by(F.struct(*REQUEST_COLUMNS), F.struct("received_at", *REQUEST_COLUMNS)).alias("r"))
-    )
-    return sessions.select("r.*")
 
 
-def open_tail(requests: DataFrame, emitted: DataFrame, watermark: dt.datetime | None,
-              gap: str = SESSION_GAP) -> DataFrame:
-    """Earliest copies of the requests whose sessions the stream has not closed yet.
+def _run(query, available_now: bool) -> None:
+    query = query.trigger(availableNow=True) if available_now else query
+    running = query.start()
+    running.awaitTermination()
+    if running.exception() is not None:
+        raise running.exception()
 
-    Only input rows near the end (received after watermark - gap - 2 gaps of
-    margin) can belong to an open session, so the read is pruned to that tail.
-    """
-    if watermark is None:
-        bound = F.lit(None).cast("timestamp")
-    else:
-        bound = F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {gap}") * 3
-    recent = requests.filter(bound.isNull() | (F.col("received_at") >= bound))
-    seen = emitted.filter(bound.isNull() | (F.col("received_at") >= bound - F.expr(f"INTERVAL {gap}"))).select("request_id")
-    fresh = recent.join(seen, "request_id", "left_anti")
-    return rq.earliest_by_key(fresh, "request_id", "received_at").select(*REQUEST_COLUMNS)
-
-
-def _watermark(query) -> dt.datetime | None:
-    progress = query.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    if not wm:
-        return None
-    return dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
-
-
-def _await(query, timeout_s: int | None = None) -> dt.datetime | None:
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
-    return _watermark(query)
-
-
-def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> dt.datetime | None:
-    """Append the clean request stream to a Parquet table (exactly once per request)."""
-    q = (
-        dedup(stream).writeStream.format("parquet").option("path", out_dir)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    )
-    q = q.trigger(availableNow=True) if available_now else q
-    return _await(q.start())
 
+def write_batch(rows: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write a micro-batch's own partition; a replay replaces it."""
+    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir)
 
-def _batch_writer(catalog: Catalog, out_dir: str, shape):
-    """foreachBatch body: decide the micro-batch with the batch code and overwrite its own partition."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        routed = rq.with_route(rq.normalize(batch))
-        rows = shape(decide_routed(routed, catalog, carry=["kind", "received_at", "requested_at"]))
-        (
-            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir)
-        )
+def written(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """What a stream has written so far; empty before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(out_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-    return write
+def first_copies(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """The earliest copy of each request of the batch that no other batch has written to ``out_dir``."""
+    others = written(batch.sparkSession, out_dir, "request_id string, batch_id int").where(F.col("batch_id") != batch_id)
+    return rq.distinct_requests(batch).join(others.select("request_id"), "request_id", "left_anti")
 
 
-def run_decisions(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str,
-                  available_now: bool = True) -> dt.datetime | None:
-    """Decide the deduplicated stream and append decisions exactly once."""
-    def shape(d: DataFrame) -> DataFrame:
-        return d.select("request_id", "route", "decision", "reason_codes", "evidence_id", "received_at", "requested_at", "kind")
+def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Publish the clean request stream: every request once, in the batch of its first copy."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_copies(batch, batch_id, out_dir), batch_id, out_dir)
 
-    q = dedup(stream).writeStream.foreachBatch(_batch_writer(catalog, out_dir, shape)).option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q
-    return _await(q.start())
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
-def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str,
-                   available_now: bool = True) -> dt.datetime | None:
-    """Label each distinct tool call; blocked calls also go to their own sink."""
+def run_decisions(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Decide each request once, in the batch of its first copy."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        calls = rq.with_route(rq.normalize(batch)).filter(F.col("kind") == "tool_call")
-        decided = decide_routed(calls, catalog, carry=["received_at"]).withColumn(
-            "decision", F.coalesce("decision", F.lit("UNKNOWN"))
-        )
-        labelled = decided.select(
-            "request_id", "decision", tool_label(F.col("decision")).alias("label"), "evidence_id", "received_at"
+        routed = rq.with_route(rq.normalize(first_copies(batch, batch_id, out_dir)))
+        decided = decide_routed(routed, catalog, carry=["kind", "received_at", "requested_at"])
+        write_batch(
+            decided.select("request_id", "route", "decision", "reason_codes", "evidence_id", "received_at", "requested_at", "kind"), batch_id, out_dir
         )
-        labelled = labelled.withColumn("batch_id", F.lit(batch_id)).persist()
-        for name, rows in (("labels", labelled), ("blocked", labelled.filter(F.col("label") == "block"))):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                os.path.join(out_dir, name)
-            )
+
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
+def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Label each distinct tool call in the batch that brings it; blocked calls also go to their own sink."""
+    labels = os.path.join(out_dir, "labels")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        calls = batch.filter(F.lower(strip("kind")) == "tool_call")
+        routed = rq.with_route(rq.normalize(first_copies(calls, batch_id, labels)))
+        decided = decide_routed(routed, catalog, carry=["received_at"]).withColumn("decision", F.coalesce("decision", F.lit("UNKNOWN")))
+        labelled = decided.select("request_id", "decision", tool_label(F.col("decision")).alias("label"), "evidence_id", "received_at").persist()
+        write_batch(labelled.filter(F.col("label") == "block"), batch_id, os.path.join(out_dir, "blocked"))
+        write_batch(labelled, batch_id, labels)
         labelled.unpersist()
 
-    q = dedup(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q
-    return _await(q.start())
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def run_window_counts(decisions_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
@@ -160,14 +111,13 @@ def run_window_counts(decisions_stream: DataFrame, out_dir: str, checkpoint: str
     """
     on_time = decisions_stream.filter(F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATE_AFTER}"))
     counts = (
-        on_time.withWatermark("requested_at", WINDOW_DELAY)
+        on_time.withWatermark("requested_at", LATE_AFTER)
         .groupBy(F.window("requested_at", "1 hour").alias("w"), "decision")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), "decision", "n")
     )
     q = counts.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append")
-    q = q.trigger(availableNow=True) if available_now else q
-    return _await(q.start())
+    _run(q, available_now)
 
 
 def run_late_rows(decisions_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
@@ -176,29 +126,21 @@ def run_late_rows(decisions_stream: DataFrame, out_dir: str, checkpoint: str, av
         ((F.unix_micros("received_at") - F.unix_micros("requested_at")) / 3_600_000_000.0).alias("lateness_hours"),
     )
     q = late.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append")
-    q = q.trigger(availableNow=True) if available_now else q
-    return _await(q.start())
+    _run(q, available_now)
 
 
 def final_windows(spark: SparkSession, decisions: DataFrame, emitted_dir: str) -> DataFrame:
     """All window counts once input has ended: the windows the stream emitted plus those still open.
 
-    When the input is exhausted no further row can reach an open window, so
-    its count is final; it is computed from the decided rows and added once.
+    When the input is exhausted no further row can reach an open window, so its
+    count is final. Windows close in order: only rows after the last emitted
+    window are counted here.
     """
-    try:
-        emitted = spark.read.parquet(emitted_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        emitted = spark.createDataFrame([], "window_start timestamp, decision string, n bigint")
-    on_time = decisions.filter(F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATE_AFTER}"))
-    all_counts = on_time.groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "decision").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    open_windows = all_counts.join(
-        emitted.select("window_start", "decision"),
-        (all_counts["window_start"] == emitted["window_start"]) & all_counts["decision"].eqNullSafe(emitted["decision"]),
-        "left_anti",
+    emitted = written(spark, emitted_dir, "window_start timestamp, decision string, n bigint")
+    last = emitted.agg(F.max("window_start")).first()[0]
+    open_rows = decisions.filter(F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATE_AFTER}"))
+    if last is not None:
+        open_rows = open_rows.filter(F.col("requested_at") >= F.lit(last) + F.expr("INTERVAL 1 hour"))
+    return emitted.unionByName(
+        open_rows.groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "decision").agg(F.count(F.lit(1)).alias("n"))
     )
-    return emitted.select("window_start", "decision", "n").unionByName(open_windows)

@@ -187,6 +187,7 @@ def _ladder(req, tables, rules, cols):
             eff = tables[t]
         if eff in ("conditional", "allow", "deny"):
             return {"conditional": "CONDITIONAL", "allow": "ALLOW", "deny": "DENY"}[eff], 6
+        return "UNKNOWN", 9
     permitted = any(r["rule_type"] == "permitted_use" for r in matched)
     if permitted:
         wanted = req["columns"]

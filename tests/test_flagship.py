@@ -13,11 +13,10 @@ def test_governed_arr_by_region(spark, sf01):
     decisions = {r["decision"] for r in out}
     assert len(decisions) == 1 and len({r["evidence_id"] for r in out}) == 1
     if decisions <= {"ALLOW", "CONDITIONAL"}:
-        from custodia.operators.enforce import row_access_rule
+        from custodia.operators.enforce import row_access_rules
         from custodia.sources.catalog import Catalog
 
-        rule = row_access_rule(Catalog.load(spark, sf01), enforcement.ACCOUNTS)
-        monitor_only = rule is None or rule.monitor
+        monitor_only = all(rule.monitor for rule in row_access_rules(Catalog.load(spark, sf01), enforcement.ACCOUNTS))
         expected = {}
         for a in pq.read_table(os.path.join(sf01, "accounts.parquet")).to_pylist():
             granted = monitor_only or (a["region"] is not None and a["region"].strip().upper() in ("NA", "EU"))
@@ -35,4 +34,4 @@ def test_refused_use_returns_no_rows(spark, sf01):
     out = enforcement.governed_arr_by_region(spark, sf01, use="marketing")
     rows = out.collect()
     assert out.columns == ["region", "n_accounts", "arr_total", "decision", "evidence_id"]
-    assert rows == [] or {r["decision"] for r in rows} <= {"ALLOW", "CONDITIONAL"}
+    assert rows == []

@@ -1,6 +1,6 @@
 """Keyword scores against a brute-force count, with regex metacharacters and repeats (made-up texts)."""
 
-from custodia.plans.retrieval import corpus, score_docs, terms_of, with_top_k
+from custodia.plans.retrieval import score_docs, terms_of, top_k
 from pyspark.sql import functions as F
 
 
@@ -16,14 +16,15 @@ def test_scores_and_top_k(spark):
     )
     prompts = [("q1", "Which email data? data"), ("q2", "a.b* (x) tiny"), ("q3", "zzzz")]
     q = spark.createDataFrame(prompts, "request_id string, prompt string").withColumn("terms", terms_of(F.col("prompt")))
-    scored = score_docs(q, corpus(docs))
-    rows = scored.selectExpr("request_id", "explode(scored) s").selectExpr("request_id", "s.doc_name", "s.score").collect()
+    scored = score_docs(q, docs)
+    rows = scored.collect()
     texts = {r[0]: r[1] for r in docs.collect()}
     prompt_of = dict(prompts)
     for rid, doc, score in rows:
         assert score == _score(prompt_of[rid], texts[doc]), (rid, doc)
     assert len(rows) == 9
-    top = with_top_k(scored, 2).select("request_id", "top").collect()
-    tops = {r[0]: [x["doc_name"] for x in r[1]] for r in top}
+    tops = {}
+    for r in top_k(scored, 2).orderBy("rank").collect():
+        tops.setdefault(r["request_id"], []).append(r["doc_name"])
     assert tops["q3"] == ["a.yaml", "b.yaml"]  # zero scores are eligible, ties by name
     assert tops["q1"][0] == "b.yaml"

@@ -83,9 +83,9 @@ def test_dedup_keeps_earliest_copy_in_one_batch(spark, tmp_path):
     out = streams.request_dedup_stream(spark, data, work_dir=work)
     got = {r["request_id"]: r["kind"] for r in out.collect()}
     assert got == {"r1": "first", "r2": "only", "r3": "much later"}
-    # r1 and r2 closed their sessions inside the stream; r3 is still open and comes from the tail
+    # all of them are written in the batch that brings them
     written = {r["request_id"]: r["kind"] for r in spark.read.parquet(os.path.join(work, "clean")).collect()}
-    assert written == {"r1": "first", "r2": "only"}
+    assert written == got
 
 
 def test_review_stream_equals_workflow(spark, sf001, tmp_path):
@@ -139,3 +139,20 @@ def test_dedup_stream_on_dirty_rows(spark, data_root, tmp_path):
     cols = ["request_id", "requested_at", "received_at", "kind", "table_name"]
     assert got.count() == got.select("request_id").distinct().count()
     assert _rows(got, cols) == _rows(expected.select(*cols), cols)
+
+
+def test_late_redelivery_is_dropped_and_first_copy_prompt(spark, tmp_path):
+    """A copy that comes weeks later, in another batch, adds nothing (made-up requests)."""
+    import datetime as dt
+
+    from tests.helpers import rows_for
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    folder, work = str(tmp_path / "data" / "access_requests.parquet"), str(tmp_path / "w")
+    seen = []
+    for days, kind in ((0, "first"), (40, "copy")):
+        rows = [{"request_id": f"r{n}", "requested_at": t0, "received_at": t0 + dt.timedelta(days=days), "kind": kind} for n in (1, 2 + days)]
+        rows_for(spark, "access_requests", rows).coalesce(1).write.mode("append").parquet(folder)
+        out = streams.request_dedup_stream(spark, str(tmp_path / "data"), work_dir=work)
+        seen.append({r["request_id"]: r["kind"] for r in out.collect()})
+    assert seen == [{"r1": "first", "r2": "first"}, {"r1": "first", "r2": "first", "r42": "copy"}]
