@@ -81,28 +81,34 @@ def _firsts(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray) -> tuple[n
 def earlier_strings(texts: list[bytes], ids: np.ndarray, least: int = LEAST_BYTES) -> list[tuple[int, int, int]]:
     """(text, start, end) of the parts made of strings of ``least`` bytes that also start in a text with a smaller id.
 
-    The suffix array is ordered by the first ``least`` bytes, which ranks of
-    doubled length give. A suffix's longest previous factor is that long if its
-    previous or next smaller id lies within the run of equal ranks.
+    The suffixes are sorted by eight more bytes at a time, up to ``least``;
+    those that no longer share their beginning with another drop out. A
+    suffix's longest previous factor is that long if its previous or next
+    smaller id lies within the run of equal ones.
     """
-    data = np.frombuffer(b"".join(texts) + bytes(least), np.uint8)
-    rank, width = data.astype(np.int64), 1
-    while width < least:
-        step = min(width, least - width)
-        pairs = rank[:-step] * (rank.max() + 1) + rank[step:]
-        rank = np.unique(pairs, return_inverse=True)[1].astype(np.int64)
-        width += step
+    words = np.frombuffer(b"".join(texts) + bytes(least), np.uint8).astype(np.uint64)
+    for step in (1, 2, 4):
+        words = words[:-step] << np.uint64(8 * step) | words[step:]
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     text = np.repeat(np.arange(len(texts)), sizes)
     at = np.arange(len(text))
-    whole = at + least <= ends[text]
-    at, text = at[whole], text[whole]
-    suffixes = np.lexsort((ids[text], rank[at]))
-    run = np.append(True, np.diff(rank[at][suffixes]) != 0)[: len(at)]
-    by_id = ids[text][suffixes]
-    found = np.sort(suffixes[by_id > by_id[run][np.cumsum(run) - 1]]) if len(at) else suffixes
-    at, text = at[found], text[found]
+    at = at[at + least <= ends[text]]
+    rank = np.zeros(len(at), np.int64)
+    for offset in (*range(0, least - 8, 8), least - 8):
+        word = words[at + offset]
+        order = np.lexsort((word, rank))
+        at, word, rank = at[order], word[order], rank[order]
+        new = np.append(True, (word[1:] != word[:-1]) | (rank[1:] != rank[:-1]))[: len(at)]
+        rank = np.cumsum(new)
+        shared = ~(new & np.append(new[1:], True)[: len(at)])
+        at, rank = at[shared], rank[shared]
+    by_id = ids[text[at]]
+    order = np.lexsort((by_id, rank))
+    at, rank, by_id = at[order], rank[order], by_id[order]
+    run = np.append(True, rank[1:] != rank[:-1])[: len(at)]
+    at = np.sort(at[by_id > by_id[run][np.cumsum(run) - 1]]) if len(at) else at
+    text = text[at]
     new = np.append(True, (np.diff(at) != 1) | (np.diff(text) != 0))[: len(at)]
     last = np.append(new[1:], True)[: len(at)]
     begin = (ends - sizes)[text[new]]
@@ -126,9 +132,10 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
             order, known, _ = _firsts(table[0], table[1], table[2].view(np.int64))
             table = table[:, order]
             part = np.where(known, -1, (table[0] % np.uint64(parts)).astype(np.int64))
-            for p in np.unique(part):
-                rows = table[:, part == p]
-                rows = rows[:, np.lexsort((rows[4], rows[2]))]
+            order = np.lexsort((table[4], table[2], part))
+            table, part = table[:, order], part[order]
+            edges = np.flatnonzero(np.append(True, np.diff(part) != 0))
+            for p, rows in zip(part[edges].tolist(), np.split(table, edges[1:], axis=1), strict=True):
                 yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([int(rows[2][0] % np.uint64(parts)) if p < 0 else p], pa.int32()), pa.array([pack_numbers(rows)], pa.binary())], names)
             held.clear()
 
@@ -136,7 +143,7 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
             for id_, row, text in zip(*batch.columns, strict=True):
                 found = blocks(text.as_py().encode(), least)
                 if len(found[0]):
-                    held.append(np.stack([found[0] >> np.uint64(16), found[1], *(np.full(len(found[0]), x.as_py(), np.int64).view(np.uint64) for x in (id_, row)), found[2].astype(np.uint64), found[3].astype(np.uint64)]))
+                    held.append(np.stack([found[0] >> np.uint64(16), found[1] >> np.uint64(16), *(np.full(len(found[0]), x.as_py(), np.int64).view(np.uint64) for x in (id_, row)), found[2].astype(np.uint64), found[3].astype(np.uint64)]))
             if sum(h.shape[1] for h in held) > TASK_BLOCKS:
                 yield from hand_on()
         if held:
@@ -237,8 +244,8 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_col: str = "doc
     other. Rows without an id stay whole and make nothing else go. A null text
     is empty. Columns named like the added ones are replaced.
     """
-    rows = docs.drop("kept", "removed").withColumns({"_id": F.col(id_col).cast("long"), "_row": F.xxhash64(text_col), "_text": F.coalesce(text_col, F.lit(""))})
-    texts = rows.select(F.col("_id").alias("id"), F.col("_row").alias("row"), F.col("_text").alias("text")).where("id is not null")
+    rows = docs.drop("kept", "removed").withColumns({"_id": F.col(id_col).cast("long"), "_row": F.xxhash64(text_col)})
+    texts = rows.select(F.col("_id").alias("id"), F.col("_row").alias("row"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     spans = repeated_spans(texts, least).groupBy(F.col("id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list("start").alias("_start"), F.collect_list("end").alias("_end"))
     joined = rows.join(spans, ["_id", "_row"], "left").select(*[c for c in rows.columns if c not in ("_id", "_row")], "_start", "_end")
     kept = [c for c in joined.columns if not c.startswith("_")]
@@ -247,8 +254,8 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_col: str = "doc
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stays, removed = [], []
-            for text, start, end in zip(batch.column("_text"), batch.column("_start"), batch.column("_end"), strict=True):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
+            for text, start, end in zip(batch.column(text_col), batch.column("_start"), batch.column("_end"), strict=True):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 if not start.is_valid:
                     stays.append(data.tobytes())
                     removed.append([])
