@@ -162,15 +162,15 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length", re
     regions = max(1, -(-numbered.count() // region_pieces))
     state = numbered.select(
         F.pmod(F.xxhash64("_no"), F.lit(regions)).alias("region"), F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"),
-        F.col("_no").alias("no"), F.col(length_col).cast("long").alias("size"), F.array(F.lit(-1)).alias("bins"),
+        F.lit(0).alias("origin"), F.col("_no").alias("no"), F.col(length_col).cast("long").alias("size"), F.array(F.lit(-1)).alias("bins"),
     )
-    schema = "region long, island int, no long, size long, bins array<int>"
+    schema = "region long, island int, origin int, no long, size long, bins array<int>"
 
     def epoch(number: int):
         def step(group: pd.DataFrame) -> pd.DataFrame:
             """``bins`` has each piece's bin in the island's own best individual and in the immigrant."""
             region, island = int(group.region.iloc[0]), int(group.island.iloc[0])
-            merged = group.sort_values("no").groupby("no", sort=True).agg(size=("size", "first"), bins=("bins", lambda x: [k for b in x for k in b]))
+            merged = group.sort_values(["no", "origin"]).groupby("no", sort=True).agg(size=("size", "first"), bins=("bins", lambda x: [k for b in x for k in b]))
             sizes = merged["size"].tolist()
             elites = []
             for at in zip(*merged.bins, strict=True):
@@ -183,7 +183,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length", re
             place = np.empty(len(sizes), np.int32)
             for k, b in enumerate(best):
                 place[b] = k
-            out = pd.DataFrame({"region": region, "island": island, "no": merged.index, "size": sizes, "bins": [[int(k)] for k in place]})
+            out = pd.DataFrame({"region": region, "island": island, "origin": island, "no": merged.index, "size": sizes, "bins": [[int(k)] for k in place]})
             return pd.concat([out, out.assign(island=(island + 1) % ISLANDS)]) if number < EPOCHS - 1 else out
 
         return step
