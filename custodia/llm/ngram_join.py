@@ -11,7 +11,7 @@ blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,8 +29,14 @@ SLOTS, SLICES = 1 << 22, 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: A number for each byte; capital letters have those of the small ones.
+_LETTERS = np.random.default_rng(9).integers(0, 1 << 64, 256, np.uint64)
+_LETTERS[65:91] = _LETTERS[97:123]
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_POWERS = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+#: Texts are hashed together up to this size.
+HASHED_BYTES = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -39,23 +45,48 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
-    """Sorted hashes of the distinct runs of ``words`` words; a shorter text is one run, a text without words none."""
-    data = _LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-    letters = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(letters, prepend=False, append=False))
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first powers of ``base``, remembered for later texts."""
+    if len(_POWERS[base]) < n:
+        _POWERS[base] = np.multiply.accumulate(np.append(np.uint64(1), np.full(2 * n, base, np.uint64)))
+    return _POWERS[base][:n]
+
+
+def shingles(texts: Iterable[str | None], words: int = WORDS) -> Iterator[np.ndarray]:
+    """For each text the sorted hashes of its distinct runs of ``words`` words.
+
+    A shorter text is one run, a text without words has none.
+    """
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode())
+        size += len(held[-1])
+        if size > HASHED_BYTES:
+            yield from _shingles(held, words)
+            held, size = [], 0
+    yield from _shingles(held, words)
+
+
+def _shingles(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
+    data = np.frombuffer(b" ".join(texts), np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
     start, end = edges[::2], edges[1::2]
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    # A word's hash sums one number for each of its letters and their places.
-    place = np.arange(len(data)) - np.repeat(np.append(0, start), np.diff(np.concatenate([[0], start, [len(data)]])))
-    sums = np.append(np.uint64(0), np.cumsum(np.where(letters, _mixed(data.astype(np.uint64) + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(256)), np.uint64(0))))
-    word = _mixed(sums[end] - sums[start] + (end - start).astype(np.uint64))
-    size = min(words, len(word))
-    run = np.full(len(word) - size + 1, size, np.uint64)
-    for k in range(size):
-        run = _mixed(run * np.uint64(3) + word[k : len(word) - size + 1 + k])
-    return np.unique(run)
+    # A word's hash is a polynomial of its bytes: the difference of two sums, moved to the beginning.
+    sums = np.append(np.uint64(0), np.cumsum(_LETTERS[data] * _powers(_BASE, len(data))))
+    word = _mixed((sums[end] - sums[start]) * _powers(_INVERSE, len(data))[start] + (end - start).astype(np.uint64))
+    runs = np.zeros(max(0, len(word) - words + 1), np.uint64)
+    for k in range(words):
+        runs = _mixed(runs * np.uint64(3) + word[k : len(word) - words + 1 + k]) if len(runs) else runs
+    until = np.searchsorted(start, np.cumsum([len(t) + 1 for t in texts]))
+    for first, last in zip([0, *until.tolist()], until.tolist(), strict=False):
+        if last - first >= words:
+            found = np.sort(runs[first : last - words + 1])
+            yield found[np.append(True, found[1:] != found[:-1])]
+        else:
+            short = np.full(min(1, last - first), last - first, np.uint64)
+            for k in range(first, last):
+                short = _mixed(short * np.uint64(3) + word[k])
+            yield short
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -84,20 +115,13 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def token_frequencies(docs: DataFrame, words: int = WORDS) -> np.ndarray:
-    """How many shingles of all ``docs`` (text) fall in each slot."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(slots, (shingles(text.as_py(), words) % np.uint64(SLOTS)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([pack_numbers(s) for s in np.split(slots, SLICES)], pa.binary())], ["slice", "counts"])
+def token_frequencies(counts: DataFrame) -> np.ndarray:
+    """How many shingles fall in each slot, from the ``counts`` (slice, counts) of every task."""
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"slice": [group.slice.iloc[0]], "counts": [pack_numbers(sum(map(unpack_numbers, group.counts)))]})
 
-    rows = docs.select("text").mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInPandas(add, "slice int, counts binary").toPandas().sort_values("slice")
+    rows = counts.groupBy("slice").applyInPandas(add, "slice int, counts binary").toPandas().sort_values("slice")
     return np.concatenate([unpack_numbers(x) for x in rows.counts]) if len(rows) else np.zeros(SLOTS, np.uint64)
 
 
@@ -119,15 +143,14 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
 
 
-def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect all documents of ``docs`` (id, text) that may be similar."""
-    frequency = docs.sparkSession.sparkContext.broadcast(token_frequencies(docs, words))
+    frequency = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, ids, least = [], [], []
-            for id_, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                found = shingles(text.as_py(), words)
+            for id_, found in zip(batch.column("id").to_pylist(), shingles((t.as_py() for t in batch.column("text")), words), strict=True):
                 apart = len(found) - -(-percent * len(found) // 100)  # tokens that a similar set may lack
                 k = 1 + apart // 2
                 tokens.append(found[np.lexsort((found, frequency.value[(found % np.uint64(SLOTS)).astype(np.int64)]))[: apart + k]])
@@ -172,22 +195,30 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size and hash of every set; at the end, in rows of their own, how often the task met the tokens of each slot."""
+        names, slots = ["id", "n", "key", "slice", "counts"], np.zeros(SLOTS, np.int64)
         for batch in batches:
-            found = [shingles(t.as_py(), words) for t in batch.column("text")]
+            found = list(shingles((t.as_py() for t in batch.column("text")), words))
+            if found:
+                slots += np.bincount((np.concatenate(found) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
             key = [int(np.bitwise_xor.reduce(_mixed(f + np.uint64(1)))) ^ len(f) if len(f) else 0 for f in found]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(f) for f in found], pa.int64()), pa.array(np.array(key, np.uint64).view(np.int64))], ["id", "n", "key"])
+            none = pa.nulls(len(found))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(f) for f in found], pa.int64()), pa.array(np.array(key, np.uint64).view(np.int64)), none.cast(pa.int32()), none.cast(pa.binary())], names)
+        none = pa.nulls(SLICES, pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(SLICES), pa.int32()), pa.array([pack_numbers(s) for s in np.split(slots, SLICES)], pa.binary())], names)
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    measured = stored(docs.mapInArrow(measure, "id long, n long, key long"), "shingle-sets")
+    measured = stored(docs.mapInArrow(measure, "id long, n long, key long, slice int, counts binary"), "shingle-sets")
+    frequencies, measured = token_frequencies(measured.where("slice is not null").select("slice", "counts")), measured.where("slice is null").select("id", "n", "key")
     # Of documents with equal sets the first one is compared for all.
     equal = measured.where("n > 0 and id is not null").groupBy("key", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = measured.where("n > 0").join(equal.where("copies > 1"), ["key", "n"]).where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     copies = stored(copies.distinct(), "copies")
-    clusters = components(_candidates(docs.where("id is not null").join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti"), words, percent)).withColumnRenamed("component", "cluster")
+    clusters = components(_candidates(docs.where("id is not null").join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti"), frequencies, words, percent)).withColumnRenamed("component", "cluster")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([shingles(t.as_py(), words).tobytes() for t in batch.column("text")], pa.binary())
+            sets = pa.array([s.tobytes() for s in shingles((t.as_py() for t in batch.column("text")), words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("cluster"), batch.column("block"), batch.column("id"), sets], ["cluster", "block", "id", "tokens"])
 
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
