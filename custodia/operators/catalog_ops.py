@@ -217,17 +217,14 @@ def bad_rules(catalog: Catalog) -> DataFrame:
     )
 
 
-def replace_scope(current: DataFrame, scope: DataFrame, replacement: DataFrame,
-                  table_col: str = "full_table_name", key_col: str | None = "rule_id") -> DataFrame:
+def replace_scope(current: DataFrame, scope: DataFrame, replacement: DataFrame, table_col: str = "full_table_name") -> DataFrame:
     """Drop every row of the scoped tables, then add the replacement rows.
 
-    Rows already carrying a replacement key are dropped too, so applying the
-    same call twice gives the same set as applying it once.
+    Other rows stay as they are. Applying the same call twice gives the same
+    set as applying it once.
     """
     kept = current.join(scope, norm_ident(table_col) == scope["name"], "left_anti")
-    if key_col is not None:
-        kept = kept.join(replacement.select(key_col), key_col, "left_anti")
-    return kept.unionByName(replacement)
+    return kept.unionByName(replacement).distinct()
 
 
 def lineage_graph(catalog: Catalog) -> DataFrame:

@@ -130,26 +130,23 @@ def catalog_scope_replace(spark: SparkSession, data_dir: str,
 
 
 def publish_scope_replacement(spark: SparkSession, data_dir: str, out_dir: str, scope: list[str],
-                              new_rules: DataFrame | None = None, decision_log: str | None = None) -> str:
-    """Apply one scope replacement to every catalog table (and the decision log) as a new snapshot.
+                              replacements: dict[str, DataFrame] | None = None, decision_log: str | None = None) -> str:
+    """Apply one scope replacement to every catalog table and the decision log, as a new snapshot.
 
-    gov_tables and gov_columns lose the scoped tables' rows unless the
-    replacement keeps them; gov_rules gets ``new_rules``. The snapshot is
-    written to a new folder; the input folder is never edited.
+    ``replacements`` holds the new rows of the scoped tables by catalog table
+    (gov_tables, gov_columns, gov_rules); one that is not named is purged. Logged
+    decisions on a scoped table are left out. The snapshot is written to a new
+    folder; the input folder is never edited.
     """
     names = ops.names_frame(spark, list(scope))
-    empty_rules = read_table(spark, data_dir, "gov_rules").limit(0)
-    rules = ops.replace_scope(read_table(spark, data_dir, "gov_rules"), names, new_rules if new_rules is not None else empty_rules)
-    rules.write.mode("errorifexists").parquet(os.path.join(out_dir, "gov_rules.parquet"))
-    for name in ("gov_tables", "gov_columns"):
-        df = read_table(spark, data_dir, name)
-        kept = df.join(F.broadcast(names), norm_ident("full_table_name") == names["name"], "left_anti")
-        kept.write.mode("errorifexists").parquet(os.path.join(out_dir, f"{name}.parquet"))
+    for name in ("gov_tables", "gov_columns", "gov_rules"):
+        current = read_table(spark, data_dir, name)
+        new = (replacements or {}).get(name, current.limit(0))
+        ops.replace_scope(current, names, new).write.mode("errorifexists").parquet(os.path.join(out_dir, f"{name}.parquet"))
     if decision_log is not None:
         log = spark.read.parquet(decision_log)
-        if "table_name" in log.columns:
-            log = log.join(F.broadcast(names), norm_ident("table_name") == names["name"], "left_anti")
-        log.write.mode("errorifexists").parquet(os.path.join(out_dir, "decision_log"))
+        on_scope = (norm_ident("table_name") == names["name"]) | F.array_contains("tables_accessed", names["name"])
+        log.join(names, F.coalesce(on_scope, F.lit(False)), "left_anti").write.mode("errorifexists").parquet(os.path.join(out_dir, "decision_log"))
     return out_dir
 
 

@@ -119,6 +119,23 @@ def request_decisions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_decisions(spark, data_dir).select("request_id", "route", "decision", "reason_codes", "evidence_id")
 
 
+def loggable_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's decision with the tables it is about, as the decision log keeps it."""
+    decided = decide_routed(routed_requests(spark, data_dir), Catalog.load(spark, data_dir), carry=["table_name"])
+    return decided.select("evidence_id", "request_id", "route", "decision", "reason_codes", "table_name", "tables_accessed")
+
+
+def request_errors(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Requests that can't be decided, each with its reason; with ``strict`` the first one is an error."""
+    failed = routed_requests(spark, data_dir).filter(F.col("route") == "error")
+    kind = blank_null("kind")
+    reason = F.when(kind.isin(rq.SQL_KINDS), "missing_sql").when(kind.isin(rq.TABLE_KINDS), "missing_table").otherwise("unsupported_kind")
+    errors = failed.select("request_id", kind.alias("kind"), reason.alias("reason"), "actor")
+    if strict and (first := errors.first()):
+        raise ValueError(f"request {first.request_id} can't be decided: {first.reason}")
+    return errors
+
+
 def append_to_decision_log(decisions: DataFrame, log_path: str) -> int:
     """Append decisions whose evidence id is not yet in the log; returns rows appended.
 

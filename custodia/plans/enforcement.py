@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.functions.columns import norm_ident, stable_id
 from custodia.operators import enforce as en
 from custodia.operators.decide import decide
+from custodia.plans.decisions import append_to_decision_log
 from custodia.sources.catalog import Catalog
 from custodia.sources.tables import BUSINESS_TABLES, read_table
 
@@ -32,26 +33,29 @@ REQUEST_SCHEMA = (
 )
 
 
-def decide_one(spark: SparkSession, catalog: Catalog, table: str, operation: str, use: str, role: str,
-               columns: list[str] | None) -> tuple[str, str]:
-    """Decide a single request before any data is read; returns (decision, evidence_id)."""
+def decide_read(spark: SparkSession, catalog: Catalog, table: str, operation: str, use: str, role: str, columns: list[str] | None) -> Row:
+    """Decide a single request before any data is read: decision, reason_codes, step and evidence_id."""
     cols = [c.strip().upper() for c in columns] if columns else None
     rid = "|".join([table.strip().upper(), operation.strip().lower(), use.strip().lower(), role.strip().upper(), ",".join(cols or ["*"])])
     req = spark.createDataFrame(
         [(rid, table.strip().upper(), operation.strip().lower(), use.strip().lower(), role.strip().upper(), cols, None, None, None)],
         REQUEST_SCHEMA,
     )
-    row = decide(req, catalog).select(
-        "decision", stable_id("ev-", F.lit(catalog.snapshot_id), F.col("request_id")).alias("evidence_id")
+    return decide(req, catalog).select(
+        "decision", "reason_codes", "step", stable_id("ev-", F.lit(catalog.snapshot_id), F.col("request_id")).alias("evidence_id")
     ).first()
-    return row["decision"], row["evidence_id"]
+
+
+def decide_one(spark: SparkSession, catalog: Catalog, table: str, operation: str, use: str, role: str,
+               columns: list[str] | None) -> tuple[str, str]:
+    row = decide_read(spark, catalog, table, operation, use, role, columns)
+    return row.decision, row.evidence_id
 
 
 def log_decision(spark: SparkSession, log_path: str | None, evidence_id: str, table: str, decision: str) -> None:
+    """Log a decision once, however often the job reruns."""
     if log_path:
-        spark.createDataFrame([(evidence_id, table, decision)], "evidence_id string, table_name string, decision string").write.mode(
-            "append"
-        ).parquet(log_path)
+        append_to_decision_log(spark.createDataFrame([(evidence_id, table, decision)], "evidence_id string, table_name string, decision string"), log_path)
 
 
 def mask_partial_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +102,15 @@ def governed_read(spark: SparkSession, data_dir: str, columns: list[str] = ("acc
     return rows.withColumns({"decision": F.lit(decision), "evidence_id": F.lit(evidence)})
 
 
+def governed_read_denied(spark: SparkSession, data_dir: str, use: str = "marketing", role: str = "DATA_ANALYST", log_path: str | None = None) -> DataFrame:
+    """What a read for a prohibited use did: its decision, why, and how many rows it handed out."""
+    columns = ["account_id", "email", "arr", "region"]
+    decided = decide_read(spark, Catalog.load(spark, data_dir), ACCOUNTS, "read", use, role, columns)
+    rows = governed_read(spark, data_dir, columns, use, role, log_path=log_path).agg(F.count("*").alias("n_rows"))
+    known = {"table_name": F.lit(ACCOUNTS), "decision": F.lit(decided.decision), "reason_codes": F.array(*map(F.lit, decided.reason_codes)), "step": F.lit(decided.step), "evidence_id": F.lit(decided.evidence_id)}
+    return rows.withColumns(known).select("table_name", "decision", "reason_codes", "step", "n_rows", "evidence_id")
+
+
 def arr_by(accounts: DataFrame, keys: list[str]) -> DataFrame:
     """Active (exact 'active') accounts: count and exact decimal ARR sum per key set."""
     return accounts.filter(F.col("account_status") == "active").groupBy(*keys).agg(
@@ -127,6 +140,11 @@ def governed_arr_by_region(spark: SparkSession, data_dir: str, use: str = "analy
     return out.withColumns({"decision": F.lit(decision), "evidence_id": F.lit(evidence)})
 
 
+def governed_arr_by_region_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue request asked for marketing, which the rules decide and, as they stand, refuse."""
+    return governed_arr_by_region(spark, data_dir, use="marketing")
+
+
 def export_requests(staging: DataFrame, role: str = "DATA_ENGINEER") -> DataFrame:
     """Each distinct staged row as an export request against the staging table."""
     rows = staging.dropDuplicates(["export_id"])

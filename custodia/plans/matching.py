@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from custodia.operators import requests as rq
 from custodia.operators.decide import decide
 from custodia.operators.ladder import first_match, ladder_defaults, ladder_rules
-from custodia.plans.decisions import evidence_id, routed_requests
+from custodia.plans.decisions import decide_routed, evidence_id, routed_requests
+from custodia.session import cut_lineage
 from custodia.sources.catalog import Catalog
 from custodia.sources.tables import read_table
 
@@ -102,32 +103,24 @@ def explanations(decided: DataFrame) -> DataFrame:
 
 
 def explain_why(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
-    """Look up table-route decisions by request id or evidence id.
+    """Look up decisions by request id or evidence id.
 
-    Without ``ids`` the lookup list is every table-route request id plus one
-    id that matches nothing.
+    Decisions on SQL have no step or scores. Without ``ids`` the lookup list is
+    every decided request and one id that matches nothing.
     """
     catalog = Catalog.load(spark, data_dir)
-    routed = routed_requests(spark, data_dir)
-    table = routed.filter(F.col("route") == "table")
-    decided = explanations(decide(table, catalog, keep_details=True)).withColumn(
-        "evidence_id", evidence_id(catalog.snapshot_id, F.col("request_id"))
-    )
+    routed = cut_lineage(routed_requests(spark, data_dir).filter(F.col("route") != "error"))
+    scores = ["step", "allow_score", "deny_score", "conditional_score", "n_rules_matched"]
+    on_tables = explanations(decide(routed.filter(F.col("route") == "table"), catalog, keep_details=True)).select("request_id", "decision", *scores)
+    on_sql = decide_routed(routed.filter(F.col("route") == "sql"), catalog).select("request_id", "decision")
+    decided = on_tables.unionByName(on_sql, allowMissingColumns=True).withColumn("evidence_id", evidence_id(catalog.snapshot_id, F.col("request_id")))
     if ids is None:
-        ids = table.select(F.col("request_id").alias("id")).unionByName(
-            spark.createDataFrame([("req-000000000000",)], "id string")
-        )
+        ids = routed.select(F.col("request_id").alias("id")).unionByName(spark.createDataFrame([("no-such-request",)], "id string"))
     # Each decision is reachable under two keys; one equi-join serves both.
-    keyed = decided.select(
-        F.explode(F.array("request_id", "evidence_id")).alias("lookup"),
-        "decision", "step", "allow_score", "deny_score", "conditional_score", "n_rules_matched",
-    ).dropDuplicates(["lookup"])
+    keyed = decided.select(F.explode(F.array("request_id", "evidence_id")).alias("lookup"), "decision", *scores)
     joined = ids.distinct().join(keyed, F.col("id") == F.col("lookup"), "left")
-    return joined.select(
-        "id",
-        F.when(F.col("lookup").isNotNull(), "ok").otherwise("error").alias("status"),
-        "decision", F.col("step").cast("int"), "allow_score", "deny_score", "conditional_score", "n_rules_matched",
-    )
+    status = F.when(F.col("lookup").isNotNull(), "ok").otherwise("error")
+    return joined.select("id", status.alias("status"), "decision", *scores).withColumn("step", F.col("step").cast("int"))
 
 
 def unused_rules(spark: SparkSession, data_dir: str) -> DataFrame:
