@@ -125,6 +125,11 @@ def token_frequencies(counts: DataFrame) -> np.ndarray:
     return np.concatenate([unpack_numbers(x) for x in rows.counts]) if len(rows) else np.zeros(SLOTS, np.uint64)
 
 
+def set_key(tokens: np.ndarray) -> int:
+    """A hash that equal sets share."""
+    return int(np.array(int(np.bitwise_xor.reduce(_mixed(tokens + np.uint64(1)))) ^ len(tokens), np.uint64).view(np.int64)) if len(tokens) else 0
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of ``sets`` are similar, as a matrix."""
     sizes = np.array([len(s) for s in sets])
@@ -144,24 +149,30 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _candidates(docs: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect all documents of ``docs`` (id, text) that may be similar."""
+    """Edges (a, b) between the keys of sets that connect all sets of ``docs`` (text) that may be similar."""
     frequency = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each set's prefix, once from this task."""
+        seen: set[int] = set()
         for batch in batches:
             tokens, ids, least = [], [], []
-            for id_, found in zip(batch.column("id").to_pylist(), shingles((t.as_py() for t in batch.column("text")), words), strict=True):
+            for found in shingles((t.as_py() for t in batch.column("text")), words):
+                key = set_key(found)
+                if not len(found) or key in seen:
+                    continue
+                seen.add(key)
                 apart = len(found) - -(-percent * len(found) // 100)  # tokens that a similar set may lack
                 k = 1 + apart // 2
                 tokens.append(found[np.lexsort((found, frequency.value[(found % np.uint64(SLOTS)).astype(np.int64)]))[: apart + k]])
-                ids.append(np.full(len(tokens[-1]), id_))
+                ids.append(np.full(len(tokens[-1]), key))
                 least.append(np.full(len(tokens[-1]), k))
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(least), pa.int32())], ["token", "id", "k"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by token. Up to RARE documents of it are paired; any further one is tied to the first."""
-        token, held = None, []
+        """Rows come sorted by token and set. Up to RARE documents of it are paired; any further one is tied to the first."""
+        token, held, last = None, [], None
         for batch in batches:
             column = batch.column("token").to_numpy()
             # Tokens of a single document pass by, unless they may go on in the next batch.
@@ -169,7 +180,10 @@ def _candidates(docs: DataFrame, frequencies: np.ndarray, words: int, percent: i
             out = []
             for t, i, k in zip(column[again].tolist(), batch.column("id").to_numpy()[again].tolist(), batch.column("k").to_numpy()[again].tolist(), strict=True):
                 if t != token:
-                    token, held = t, []
+                    token, held, last = t, [], None
+                if i == last:  # the same set, from another task
+                    continue
+                last = i
                 if len(held) < RARE:
                     out += [(min(i, j), max(i, j), min(k, l)) for j, l in held]
                 elif len(held) == RARE:
@@ -180,7 +194,7 @@ def _candidates(docs: DataFrame, frequencies: np.ndarray, words: int, percent: i
                     held.append((i, k))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out, strict=True)) or [[]] * 3, (pa.int64(), pa.int64(), pa.int32()), strict=True)], ["a", "b", "k"])
 
-    rows = docs.select("id", "text").mapInArrow(prefixes, "token long, id long, k int").repartition("token").sortWithinPartitions("token")
+    rows = docs.select("text").mapInArrow(prefixes, "token long, id long, k int").repartition("token").sortWithinPartitions("token", "id")
     return rows.mapInArrow(pairs, "a long, b long, k int").groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("k").alias("k")).where("shared >= k").select("a", "b")
 
 
@@ -201,20 +215,19 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             found = list(shingles((t.as_py() for t in batch.column("text")), words))
             if found:
                 slots += np.bincount((np.concatenate(found) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-            key = [int(np.bitwise_xor.reduce(_mixed(f + np.uint64(1)))) ^ len(f) if len(f) else 0 for f in found]
             none = pa.nulls(len(found))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(f) for f in found], pa.int64()), pa.array(np.array(key, np.uint64).view(np.int64)), none.cast(pa.int32()), none.cast(pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(f) for f in found], pa.int64()), pa.array(map(set_key, found), pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names)
         none = pa.nulls(SLICES, pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(SLICES), pa.int32()), pa.array([pack_numbers(s) for s in np.split(slots, SLICES)], pa.binary())], names)
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     measured = stored(docs.mapInArrow(measure, "id long, n long, key long, slice int, counts binary"), "shingle-sets")
     frequencies, measured = token_frequencies(measured.where("slice is not null").select("slice", "counts")), measured.where("slice is null").select("id", "n", "key")
-    # Of documents with equal sets the first one is compared for all.
-    equal = measured.where("n > 0 and id is not null").groupBy("key", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    copies = measured.where("n > 0").join(equal.where("copies > 1"), ["key", "n"]).where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    copies = stored(copies.distinct(), "copies")
-    clusters = components(_candidates(docs.where("id is not null").join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti"), frequencies, words, percent)).withColumnRenamed("component", "cluster")
+    # Sets are compared once; the first document that has one stands for it.
+    equal = measured.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    copies = measured.join(equal.where("copies > 1"), "key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    connected = components(_candidates(docs.where("id is not null"), frequencies, words, percent)).withColumnRenamed("component", "cluster")
+    clusters = stored(connected.join(equal, connected["id"] == equal["key"]).select(F.col("first").alias("id"), "cluster"), "clusters")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,15 +236,17 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
     dealt = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)))
-    members = stored(docs.join(dealt.select("id", "cluster", "block"), "id").mapInArrow(gather, "cluster long, block long, id long, tokens binary"), "members")
+    members = stored(docs.join(dealt.select("id", "cluster", "block").hint("merge"), "id").mapInArrow(gather, "cluster long, block long, id long, tokens binary"), "members")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """The links within a block, or between a block and its visitors."""
+        """The components of a block, or of a block and its visitors: each document linked with the first of its own."""
         group = group.sort_values("id")
-        ids = group.id.to_numpy()
         similar = linked([np.frombuffer(t, np.uint64) for t in group.tokens], percent)
-        a, b = np.nonzero(np.triu(similar, 1))
-        return pd.DataFrame({"a": ids[a], "b": ids[b]}).drop_duplicates()
+        first, before = np.arange(len(group)), None
+        while before is None or (first != before).any():
+            before, first = first, np.minimum(first, np.where(similar, first, len(group)).min(axis=1))
+        ids = group.id.to_numpy()
+        return pd.DataFrame({"a": ids, "b": ids[first]})[first != np.arange(len(group))].drop_duplicates()
 
     within = members.groupBy("cluster", "block").applyInPandas(compare, "a long, b long")
     links = stored(within.unionByName(copies), "links")
