@@ -20,14 +20,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.common import read, stored, vocabulary_path
+from custodia.llm.common import read, vocabulary_path
 
 #: The split pattern of the rank files, with white space as Unicode defines it.
 PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Characters of text that share a list of pre-tokens, and that are noted in one row.
-BLOCK_CHARS, ROW_CHARS = 32 << 20, 1 << 20
+BLOCK_CHARS, ROW_CHARS = 16 << 20, 1 << 20
 #: Ids that are decoded at a time.
 DECODED_IDS = 1 << 18
 
@@ -69,7 +69,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """Token ids of every whole text: columns ``id_col`` and ids array<int>.
 
     A null or empty text has no ids. Rows are independent: repeated or null ids
-    give a result each. Other columns are not used.
+    give a result each. Other columns are not used. ``docs`` is read twice, first
+    for its pre-tokens and then for their places, and must give the same rows in
+    the same order: write a table that is still to be computed first.
     """
     spark = docs.sparkSession
     shared, parts = spark.sparkContext.broadcast(ranks), int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -84,7 +86,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             ["part", "block", "step", "rows", "numbers", "body"],
         )
 
-    def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return note(batches, False)
+
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return note(batches, True)
+
+    def note(batches: Iterator[pa.RecordBatch], places: bool) -> Iterator[pa.RecordBatch]:
+        """The distinct pre-tokens of each block of texts, or where they stand in the texts."""
         numbering, texts, chars = _Numbering(), [], 0
 
         def block(like: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -92,12 +101,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             lengths = np.array([len(w) for w in words], np.int64)
             body, part = np.frombuffer(b"".join(words), np.uint8), np.array([zlib.crc32(w) % parts for w in words])
             key = hashlib.blake2b(lengths.tobytes() + body.tobytes(), digest_size=16).digest()
+            if places:
+                for rows, sizes, stream in texts:
+                    yield row(0, key, 1, rows, sizes, stream, like)
+                return
             order = np.argsort(part, kind="stable")
             for numbers in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(words) else ():
                 picked, _ = _gathered(body, np.cumsum(lengths), numbers)
                 yield row(int(part[numbers[0]]), key, 0, None, _packed(np.concatenate([np.diff(numbers, prepend=0), lengths[numbers]])), _packed(picked.tobytes()), like)
-            for rows, sizes, stream in texts:
-                yield row(0, key, 1, rows, sizes, stream, like)
 
         for batch in batches:
             ids, column, at = batch.column(0), batch.column(1), 0
@@ -109,7 +120,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     sizes.append(len(stream))
                     streams.append(stream)
                     size, at = size + len(text), at + 1
-                texts.append((ids[first:at], _packed(np.array(sizes)), _packed(np.concatenate(streams))))
+                texts.append((ids[first:at], _packed(np.array(sizes)), _packed(np.concatenate(streams))) if places else None)
                 chars += size
                 if chars >= BLOCK_CHARS:
                     yield from block(ids.type)
@@ -128,10 +139,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 for end in np.cumsum(lengths).tolist():
                     word, at = body[at:end], end
                     if word not in known:
-                        known[word] = np.array(piece.encode_ordinary(word.decode()), "<u4")
+                        known[word] = np.array(piece.encode_ordinary(word.decode()), "<u4").tobytes()
                     ids.append(known[word])
-                numbers = np.concatenate([numbers, [len(i) for i in ids]])
-                yield row(0, one.column("block")[0].as_py(), 0, None, _packed(numbers), _packed(np.concatenate(ids)), one.column("rows").type.value_type)
+                numbers = np.concatenate([numbers, [len(i) // 4 for i in ids]])
+                yield row(0, one.column("block")[0].as_py(), 0, None, _packed(numbers), _packed(np.frombuffer(b"".join(ids), "<u4")), one.column("rows").type.value_type)
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by block, its ids before its texts."""
@@ -148,7 +159,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     order = np.concatenate([np.cumsum(n) for n, _, _ in lists]) if lists else np.zeros(0, np.int64)
                     sizes = np.concatenate([s for _, s, _ in lists]) if lists else order
                     ids = np.concatenate([i for _, _, i in lists]).astype(np.int32) if lists else order.astype(np.int32)
-                    ids, ends = _gathered(ids, np.cumsum(sizes), np.argsort(order))
+                    ids, ends = _gathered(ids, np.cumsum(sizes), np.unique(order, return_index=True)[1])  # equal blocks come twice
                 stream = _numbers(body)
                 if len(stream) and stream.max() >= len(ends):
                     raise RuntimeError("the pre-tokens of a block have changed since its documents were noted")
@@ -156,10 +167,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 until = np.append(0, until)[np.append(0, np.cumsum(_numbers(numbers)))]
                 yield pa.RecordBatch.from_arrays([batch.column("rows")[k].values, pa.ListArray.from_arrays(pa.array(until, pa.int32()), pa.array(tokens))], [id_col, "ids"])
 
-    # Written once: the texts wait there for their ids, and both come from the same run of a task.
-    rows = stored(docs.select(id_col, text_col).mapInArrow(note, noted), "pre-tokens")
-    words = rows.where("step = 0").repartition(parts, "part").mapInArrow(encode_words, noted)
-    return words.unionByName(rows.where("step = 1")).repartition("block").sortWithinPartitions("block", "step").mapInArrow(put_together, f"`{id_col}` {id_type}, ids array<int>")
+    docs = docs.select(id_col, text_col)
+    words = docs.mapInArrow(words_of, noted).repartition(parts, "part").mapInArrow(encode_words, noted)
+    return words.unionByName(docs.mapInArrow(places_of, noted)).repartition("block").sortWithinPartitions("block", "step").mapInArrow(put_together, f"`{id_col}` {id_type}, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", name: str = "decoded") -> DataFrame:

@@ -56,7 +56,7 @@ def test_byte_bpe_round_trip(spark, docs, odd):
     ranks = byte_bpe.read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     library = tiktoken.Encoding("whole", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    for rows in (docs, odd):
+    for rows in (docs, odd, frame(spark, [(1, "same words again")] * 6).coalesce(1).union(frame(spark, [(2, "same words again")]).coalesce(1))):
         want = sorted((str(r.doc_id), library.encode_ordinary(r.text or ""), (r.text or "").encode()) for r in rows.collect())
         got = byte_bpe.decode(byte_bpe.encode(rows, ranks), ranks).collect()
         assert sorted((str(r.doc_id), list(r.ids), bytes(r.decoded)) for r in got) == want
