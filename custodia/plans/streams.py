@@ -10,12 +10,11 @@ same ``work_dir`` a rerun resumes from the checkpoint and adds nothing.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.plans.workflow import workflow_items
-from custodia.session import checkpoint_dir, cut_lineage
+from custodia.session import cut_lineage, shared_dir
 from custodia.sources.catalog import Catalog
 from custodia.sources.tables import SCHEMAS, stream_path, stream_table, table_path
 from custodia.streaming import requests as sr
@@ -28,7 +27,7 @@ DECISION_SCHEMA = (
 
 
 def _work_dir(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
-    return work_dir or os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return work_dir or shared_dir(spark, purpose)
 
 
 def request_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,

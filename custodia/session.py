@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +21,14 @@ DEFAULT_CONF = {
 }
 
 
-def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "custodia") -> SparkSession:
-    """Build (or reuse) a session with the engine's defaults."""
+def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "custodia", checkpoints: str | None = None) -> SparkSession:
+    """Build (or reuse) a session with the engine's defaults; ``checkpoints`` sets the shared folder for job state."""
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
     spark = builder.getOrCreate()
     configure(spark)
     return spark
@@ -38,30 +39,20 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    The location comes from ``spark.checkpoint.dir``; jobs never fall back to
-    a machine-local temporary folder. Each call returns a new, unique path.
+    Jobs never fall back to a machine-local folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-
+    return base
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage and is always used as is.
-    Only when a session leaves it unset (local runs and tests) is a fresh
-    folder created and recorded in the session, so later calls reuse it.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="custodia-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return base
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique path under the shared folder."""
+    return os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

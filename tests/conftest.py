@@ -17,10 +17,8 @@ def spark():
     from custodia.session import get_session
 
     os.environ.setdefault("PYTHONPATH", ROOT)
-    s = get_session("local[4]", shuffle_partitions=4, app="custodia-tests")
+    s = get_session("local[4]", shuffle_partitions=4, app="custodia-tests", checkpoints=tempfile.mkdtemp(prefix="custodia-tests-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="custodia-tests-"))
     yield s
 
 
