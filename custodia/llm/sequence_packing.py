@@ -196,7 +196,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length", re
         group = group.assign(bin=group.bins.str[0])
         best = min(group.groupby("island"), key=lambda x: (x[1].bin.nunique(), x[0]))[1].sort_values(["bin", "no"])
         offset = best.groupby("bin")["size"].cumsum() - best["size"]
-        return pd.DataFrame({"_no": best.no, "sequence_id": best.region * region_pieces + best.bin, "offset": offset})
+        return pd.DataFrame({"_no": best.no, "sequence_id": best.region * 2**32 + best.bin, "offset": offset})
 
     placed = state.groupBy("region").applyInPandas(settle, "_no long, sequence_id long, offset long")
     return numbered.join(placed, "_no").drop("_no")

@@ -81,6 +81,12 @@ def test_packing_holds_every_piece_once(spark, docs, odd):
     assert sequence_packing.pack(sequence_packing.token_pieces(empty(spark), path)).count() == 0
 
 
+def test_sequences_of_full_pieces_have_their_own_ids(spark):
+    pieces = spark.range(200).select("id", F.lit(10).alias("length"))
+    got = sequence_packing.pack(pieces, 10, region_pieces=8).toPandas()
+    assert got.sequence_id.nunique() == len(got) == 200 and set(got.offset) == {0}
+
+
 def test_evolution_beats_a_bad_start():
     sizes = [60, 50, 40, 30, 20, 100, 70, 30] * 6
     start = [[i] for i in range(len(sizes))]
