@@ -27,15 +27,17 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 STRUCTURE = frozenset("html body main article section div header footer nav aside form table ul ol dl figure dialog menu fieldset".split())
 BLOCKS = STRUCTURE | frozenset("head title p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption thead tbody tfoot blockquote pre hr address figcaption details summary legend".split())
-#: Elements that are never part of an article, by tag and by a word of class, id or role.
+#: Elements that are never part of an article by their tag; outside of articles also by a word of class or role.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead "
     "cookie cookies consent notice notices popup modal overlay newsletter subscribe signup login search share sharing social related recommended comment comments respond replies widget".split()
 )
+#: An id names such an element only if all its words do or tell a place: "site-footer", but not a heading's "related-work".
+PLACE_NAMES = ASIDE_NAMES | frozenset("site main page top bottom left right header wrapper container box area section".split())
 #: Share of a host's pages that a template class covers, and of its text that a slot must carry.
 COVERAGE, CARRIES = 0.5, 0.95
 
@@ -44,6 +46,14 @@ def _token(above: int, name: str) -> int:
     return int.from_bytes(blake2b(f"{above}/{name}".encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _named_aside(attributes: str) -> bool:
+    for name, *values in NAMES.findall(attributes):
+        words = set(re.split(r"[^a-z]+", "".join(values).lower())) - {""}
+        if not ASIDE_NAMES.isdisjoint(words) and (name.lower() != "id" or words <= PLACE_NAMES):
+            return True
+    return False
+
+
 def parse(html: str) -> tuple[list[tuple[int, str]], dict[int, list]]:
     """A page's text blocks with the number of their element, and its elements.
 
@@ -80,10 +90,10 @@ def parse(html: str) -> tuple[list[tuple[int, str]], dict[int, list]]:
                     del open_now[k:]
                     break
         else:
-            names = " ".join(x for found in NAMES.findall(mark[4]) for x in found if x).lower() if mark[4] else ""
+            names = " ".join(x for _, *found in NAMES.findall(mark[4]) for x in found if x).lower() if mark[4] else ""
             _, above, aside = open_now[-1]
             in_article = elements[above][2]
-            aside = aside or tag in ASIDE_TAGS or tag == "header" and not in_article or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
+            aside = aside or tag in ASIDE_TAGS or not in_article and (tag == "header" or tag not in ("html", "body", "article", "main") and _named_aside(mark[4]))
             elements[len(elements)] = [_token(elements[above][0], f"{tag}.{names}"), above, in_article or tag in ("article", "main")]
             open_now.append((tag, len(elements) - 1, aside))
     if not open_now[-1][2]:

@@ -56,6 +56,12 @@ def test_main_text_without_boilerplate(spark):
     assert page_templates.extract(pages(spark, [])).count() == 0
 
 
+def test_sections_named_like_boilerplate_stay():
+    sections = '<section id="related-work"><p>Earlier</section><div class="social history"><p>Later</div>'
+    assert page_templates.main_text(f"<article><p>Now{sections}</article>") == "Now\nEarlier\nLater"
+    assert page_templates.main_text('<div><p>Now<section id="search-algorithms"><p>Trees</section></div><div id="site-footer">Foot</div>') == "Now\nTrees"
+
+
 @pytest.mark.parametrize("vectors", [4096, 7])
 def test_search_equals_all_products(spark, monkeypatch, vectors):
     monkeypatch.setattr(vector_search, "VECTORS", vectors)
