@@ -1,17 +1,16 @@
 """Main text of web pages by deducing each host's template.
 
-Every structural element of a page is a token, named by its tags and classes
-from the root down. Tokens that occur equally often on each of a host's pages
-have the same occurrence vector and form an equivalence class; classes that hold
-for most pages nest into the host's template. The template's slot that carries
-the running text is the article, also on pages where it is short, and what
-remains in it after menus, adverts and the like is the page's text.
+The tokens of a page are its structural elements, named by their tags and
+classes from the root down, and the texts that stand in them. Elements that most
+pages of a host have are its template. The slots in which the pages differ are
+the pages' text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
 from html import unescape
 
@@ -28,8 +27,10 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-STRUCTURE = frozenset("html body main article section div header footer nav aside form table ul ol dl figure dialog menu fieldset".split())
-BLOCKS = STRUCTURE | frozenset("head title p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption thead tbody tfoot blockquote pre hr address figcaption details summary legend".split())
+#: Names such as "post-123" differ from page to page by their number only.
+NUMBERS = re.compile(r"\d+")
+STRUCTURE = frozenset("main article section div header footer nav aside form table ul ol dl figure dialog menu fieldset".split())
+BLOCKS = STRUCTURE | frozenset("html body head title p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption thead tbody tfoot blockquote pre hr address figcaption details summary legend".split())
 #: Elements that are never part of an article by their tag; outside of articles also by a word of class or role.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ASIDE_NAMES = frozenset(
@@ -38,8 +39,8 @@ ASIDE_NAMES = frozenset(
 )
 #: An id names such an element only if all its words do or tell a place: "site-footer", but not a heading's "related-work".
 PLACE_NAMES = ASIDE_NAMES | frozenset("site main page top bottom left right header wrapper container box area section".split())
-#: Share of a host's pages that a template class covers, and of its text that a slot must carry.
-COVERAGE, CARRIES = 0.5, 0.95
+#: Share of a host's pages that a template class covers, and the pages from which a template can be told.
+COVERAGE, LEAST_PAGES = 0.5, 3
 
 
 def _token(above: int, name: str) -> int:
@@ -93,8 +94,8 @@ def parse(html: str) -> tuple[list[tuple[int, str]], dict[int, list]]:
             names = " ".join(x for _, *found in NAMES.findall(mark[4]) for x in found if x).lower() if mark[4] else ""
             _, above, aside = open_now[-1]
             in_article = elements[above][2]
-            aside = aside or tag in ASIDE_TAGS or not in_article and (tag == "header" or tag not in ("html", "body", "article", "main") and _named_aside(mark[4]))
-            elements[len(elements)] = [_token(elements[above][0], f"{tag}.{names}"), above, in_article or tag in ("article", "main")]
+            aside = aside or tag in ASIDE_TAGS or not in_article and (tag == "header" or tag not in ("article", "main") and _named_aside(mark[4]))
+            elements[len(elements)] = [_token(elements[above][0], f"{tag}.{NUMBERS.sub('', names)}"), above, in_article or tag in ("article", "main")]
             open_now.append((tag, len(elements) - 1, aside))
     if not open_now[-1][2]:
         text.append(html[at:])
@@ -102,59 +103,48 @@ def parse(html: str) -> tuple[list[tuple[int, str]], dict[int, list]]:
     return blocks, elements
 
 
-def main_text(html: str | None, slot: int | None = None) -> str:
-    """The text of ``slot``, or of the page's articles, or else of the whole page."""
-    blocks, elements = parse(html or "")
-    inside: dict[int, bool] = {}
+def _own_texts(blocks: list[tuple[int, str]], elements: dict[int, list]) -> dict[int, int]:
+    """For each element with text of its own the token of that text."""
+    lines: dict[int, list[str]] = {}
+    for k, line in blocks:
+        lines.setdefault(k, []).append(line)
+    return {k: _token(elements[k][0], "\n".join(["", *found])) for k, found in lines.items()}
 
-    def chosen(test) -> list[str]:
-        inside.clear()
-        for k, (token, above, article) in elements.items():  # elements come after those above them
-            inside[k] = test(token, article) or (k > 0 and inside[above])
-        return [line for k, line in blocks if inside[k]]
 
-    lines = chosen(lambda token, _: token == slot) if slot is not None else []
-    return "\n".join(lines or chosen(lambda _, article: article) or [line for _, line in blocks])
+def main_text(html: str | None, slots: Collection[int] = ()) -> str:
+    """A page's text: of a page with articles these, together with the template's ``slots`` outside of them."""
+    blocks, elements = parse(html or "")
+    texts = _own_texts(blocks, elements)
+    article = {k for k in texts if elements[k][2]}
+    return "\n".join(line for k, line in blocks if not article or k in article or elements[k][0] in slots)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (page_id, host, html) the token of the slot that carries its text: (host, slot)."""
+    """For each host of ``pages`` (host, html) the slots outside of articles that differ from page to page: (host, slots)."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple, list] = {}
-            for page, host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found: dict[tuple, int] = {}
+            for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 blocks, elements = parse(html or "")
-                counts: dict[int, list] = {}
-                chars = dict.fromkeys(elements, 0)
-                for k, line in blocks:
-                    chars[k] += len(line)
-                for k in range(len(elements) - 1, 0, -1):
-                    chars[elements[k][1]] += chars[k]
-                for k, (token, above, article) in elements.items():
-                    depth = counts[elements[above][0]][3] + 1 if k else 0
-                    one = counts.setdefault(token, [0, 0, article and not elements[above][2], depth])
-                    one[0], one[1] = one[0] + 1, one[1] + chars[k]
-                for token, (n, size, article, depth) in counts.items():
-                    sum_ = found.setdefault((host, token), [0, 0, 0, article, depth])
-                    sum_[0], sum_[1], sum_[2] = sum_[0] + 1, sum_[1] ^ _token(n, str(page)), sum_[2] + size
-            rows = [[*k, *v] for k, v in found.items()]
+                counts = Counter((token, None, False) for token, _, _ in elements.values())
+                counts.update((token, None if elements[k][2] else elements[k][0], True) for k, token in _own_texts(blocks, elements).items())
+                for token in counts:
+                    found[(host, *token)] = found.get((host, *token), 0) + 1
+            rows = [[*k, n] for k, n in found.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32()))],
-                ["host", "token", "pages", "vector", "chars", "article", "depth"],
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
+                ["host", "token", "slot", "is_text", "pages"],
             )
 
-    rows = pages.select("page_id", "host", "html").mapInArrow(tokens, "host string, token long, pages long, vector long, chars long, article boolean, depth int")
-    by_token = stored(rows.groupBy("host", "token").agg(
-        F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"), F.max("article").alias("article"), F.min("depth").alias("depth")
-    ), "page-tokens")
-    # An equivalence class: tokens with one occurrence vector. Its innermost token that still carries the class's text is its slot.
-    widest = by_token.groupBy("host", "vector").agg(F.max("chars").alias("class_chars"), F.max("pages").alias("class_pages"))
-    whole = by_token.where("token = 0").select("host", F.col("pages").alias("host_pages"), F.col("chars").alias("host_chars"))
-    slots = by_token.join(widest, ["host", "vector"]).join(whole, "host").where(
-        (F.col("class_pages") >= COVERAGE * F.col("host_pages")) & (F.col("chars") >= F.when(F.col("article"), 0.5).otherwise(CARRIES) * F.col("host_chars")) & (F.col("token") != 0)
-    )
-    return slots.groupBy("host").agg(F.max(F.struct("article", F.when(F.col("article"), -F.col("depth")).otherwise(F.col("depth")).alias("d"), "chars", "token")).alias("s")).select("host", F.col("s.token").alias("slot"))
+    rows = pages.select("host", "html").mapInArrow(tokens, "host string, token long, slot long, is_text boolean, pages long")
+    by_token = stored(rows.groupBy("host", "token", "slot", "is_text").agg(F.sum("pages").alias("pages")), "page-tokens")
+    whole = by_token.where("token = 0").select("host", F.col("pages").alias("host_pages"))
+    common = by_token.where(F.col("pages") >= LEAST_PAGES).join(whole, "host").where(F.col("pages") >= COVERAGE * F.col("host_pages"))
+    # A slot differs from page to page if it has at least half as many texts as pages with text.
+    differing = by_token.where("slot is not null").groupBy("host", "slot").agg(F.count("*").alias("texts"), F.sum("pages").alias("filled")).where("2 * texts >= filled")
+    slots = common.where("not is_text").select("host", F.col("token").alias("slot")).join(differing, ["host", "slot"]).groupBy("host").agg(F.collect_list("slot").alias("slots"))
+    return stored(slots, "templates")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -169,13 +159,18 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), s.as_py()) for h, s in zip(batch.column("html"), batch.column("slot"), strict=True)]
+            known: dict[str, frozenset] = {}
+            texts = []
+            for row, (host, html) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html"), strict=True)):
+                if host not in known:
+                    known[host] = frozenset(batch.column("slots")[row].as_py() or ())
+                texts.append(main_text(html.as_py(), known[host]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"]
             )
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(templates(pages), "host", "left").select("page_id", "url", "html", "slot").mapInArrow(fill, f"page_id {kind}, url string, text string, n_chars long")
+    return pages.join(templates(pages), "host", "left").select("page_id", "url", "host", "html", "slots").mapInArrow(fill, f"page_id {kind}, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

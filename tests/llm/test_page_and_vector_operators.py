@@ -62,6 +62,19 @@ def test_sections_named_like_boilerplate_stay():
     assert page_templates.main_text('<div><p>Now<section id="search-algorithms"><p>Trees</section></div><div id="site-footer">Foot</div>') == "Now\nTrees"
 
 
+def texts(spark, htmls):
+    rows = [(i, f"http://a.org/{i}", html) for i, html in enumerate(htmls)]
+    return [r.text for r in page_templates.extract(pages(spark, rows)).orderBy("page_id").collect()]
+
+
+def test_every_slot_that_differs_stays(spark):
+    long = ["long " * 5000, *"bcde"]
+    got = texts(spark, [f"<body><div class=head><h1>Title {x[0]}</h1></div><div class=body>{x}</div><div class=end>End {x[0]}</div>" for x in long])
+    assert got == [f"Title {x[0]}\n{x.strip()}\nEnd {x[0]}" for x in long]
+    got = texts(spark, [f"<div class=head>Title {x}</div><article class=one>One {x}</article><article class=two>Two {x}</article>" for x in "abcd"])
+    assert got == [f"Title {x}\nOne {x}\nTwo {x}" for x in "abcd"]
+
+
 @pytest.mark.parametrize("vectors", [4096, 7])
 def test_search_equals_all_products(spark, monkeypatch, vectors):
     monkeypatch.setattr(vector_search, "VECTORS", vectors)
