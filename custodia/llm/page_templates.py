@@ -1,9 +1,13 @@
 """Main text of web pages by deducing each host's template.
 
 The tokens of a page are its structural elements, named by their tags and
-classes from the root down, and the texts that stand in them. Elements that most
-pages of a host have are its template. The slots in which the pages differ are
-the pages' text.
+classes from the root down, and the texts that stand in them. Tokens that occur
+equally often on each of a host's pages have the same occurrence vector and form
+an equivalence class. A class that most pages have and that holds an element is
+part of the template; as tokens are named from the root down, it lies within the
+classes of the elements above it. Texts of such classes are the same wherever
+their place in the template occurs, and go. The slots in which the pages differ
+are the pages' text.
 """
 
 from __future__ import annotations
@@ -111,40 +115,51 @@ def _own_texts(blocks: list[tuple[int, str]], elements: dict[int, list]) -> dict
     return {k: _token(elements[k][0], "\n".join(["", *found])) for k, found in lines.items()}
 
 
-def main_text(html: str | None, slots: Collection[int] = ()) -> str:
-    """A page's text: of a page with articles these, together with the template's ``slots`` outside of them."""
+def main_text(html: str | None, fixed: Collection[int] = (), slots: Collection[int] = ()) -> str:
+    """A page's text without the texts ``fixed`` by the template.
+
+    On a page with articles these are its text, together with the template's
+    ``slots`` outside of them. Where the template has all of the text, as on a
+    host of equal pages, that text stays.
+    """
     blocks, elements = parse(html or "")
     texts = _own_texts(blocks, elements)
     article = {k for k in texts if elements[k][2]}
-    return "\n".join(line for k, line in blocks if not article or k in article or elements[k][0] in slots)
+    kept = {k for k, token in texts.items() if token not in fixed}
+    if article:
+        kept = (article & kept or article) | {k for k in kept - article if elements[k][0] in slots}
+    return "\n".join(line for k, line in blocks if k in (kept or texts))
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, html) the slots outside of articles that differ from page to page: (host, slots)."""
+    """For each host of ``pages`` (host, html) the texts that its template fixes and the slots outside of articles that differ from page to page: (host, fixed, slots)."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple, int] = {}
-            for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found: dict[tuple, list] = {}
+            for page, host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 blocks, elements = parse(html or "")
                 counts = Counter((token, None, False) for token, _, _ in elements.values())
                 counts.update((token, None if elements[k][2] else elements[k][0], True) for k, token in _own_texts(blocks, elements).items())
-                for token in counts:
-                    found[(host, *token)] = found.get((host, *token), 0) + 1
-            rows = [[*k, n] for k, n in found.items()]
+                for token, n in counts.items():
+                    sum_ = found.setdefault((host, *token), [0, 0])
+                    sum_[0], sum_[1] = sum_[0] + 1, sum_[1] ^ _token(n, str(page))
+            rows = [[*k, *v] for k, v in found.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
-                ["host", "token", "slot", "is_text", "pages"],
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))],
+                ["host", "token", "slot", "is_text", "pages", "vector"],
             )
 
-    rows = pages.select("host", "html").mapInArrow(tokens, "host string, token long, slot long, is_text boolean, pages long")
-    by_token = stored(rows.groupBy("host", "token", "slot", "is_text").agg(F.sum("pages").alias("pages")), "page-tokens")
+    rows = pages.select(F.monotonically_increasing_id().alias("page"), "host", "html").mapInArrow(tokens, "host string, token long, slot long, is_text boolean, pages long, vector long")
+    by_token = stored(rows.groupBy("host", "token", "slot", "is_text").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")), "page-tokens")
     whole = by_token.where("token = 0").select("host", F.col("pages").alias("host_pages"))
     common = by_token.where(F.col("pages") >= LEAST_PAGES).join(whole, "host").where(F.col("pages") >= COVERAGE * F.col("host_pages"))
+    classes = common.groupBy("host", "vector").agg(F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"), F.bool_and("is_text").alias("loose"))
+    fixed = classes.where("not loose").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
     # A slot differs from page to page if it has at least half as many texts as pages with text.
     differing = by_token.where("slot is not null").groupBy("host", "slot").agg(F.count("*").alias("texts"), F.sum("pages").alias("filled")).where("2 * texts >= filled")
     slots = common.where("not is_text").select("host", F.col("token").alias("slot")).join(differing, ["host", "slot"]).groupBy("host").agg(F.collect_list("slot").alias("slots"))
-    return stored(slots, "templates")
+    return stored(fixed.join(slots, "host", "left"), "templates")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -159,18 +174,18 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[str, frozenset] = {}
+            known: dict[str, tuple] = {}
             texts = []
             for row, (host, html) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html"), strict=True)):
                 if host not in known:
-                    known[host] = frozenset(batch.column("slots")[row].as_py() or ())
-                texts.append(main_text(html.as_py(), known[host]))
+                    known[host] = tuple(frozenset(batch.column(c)[row].as_py() or ()) for c in ("fixed", "slots"))
+                texts.append(main_text(html.as_py(), *known[host]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"]
             )
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(templates(pages), "host", "left").select("page_id", "url", "host", "html", "slots").mapInArrow(fill, f"page_id {kind}, url string, text string, n_chars long")
+    return pages.join(templates(pages), "host", "left").select("page_id", "url", "host", "html", "fixed", "slots").mapInArrow(fill, f"page_id {kind}, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,14 @@ def test_every_slot_that_differs_stays(spark):
     assert got == [f"Title {x}\nOne {x}\nTwo {x}" for x in "abcd"]
 
 
+def test_text_that_the_template_repeats_goes(spark):
+    box = "<div class=x1>Same on all pages</div>"
+    got = texts(spark, [f"<body class=page-{x}>{box}<article id=post-{k}>Text {x}{box}<section>{'Summary' if k else 'Other'}</section></article>{box}" for k, x in enumerate("abcd")])
+    # "Summary" is frequent, but its place also holds another text.
+    assert got == [f"Text {x}\n{'Summary' if k else 'Other'}" for k, x in enumerate("abcd")]
+    assert texts(spark, ["<article>Copy</article>"] * 4) == ["Copy"] * 4
+
+
 @pytest.mark.parametrize("vectors", [4096, 7])
 def test_search_equals_all_products(spark, monkeypatch, vectors):
     monkeypatch.setattr(vector_search, "VECTORS", vectors)
