@@ -7,7 +7,8 @@ crossover injects whole well-filled bins of one parent into the other, removes
 the bins that now hold duplicates and puts the displaced pieces back by best
 fit. Pieces are dealt to regions of bounded size; every region evolves on
 several islands, and after each epoch the best individual of an island migrates
-to the next one.
+to the next one. In the end the least filled sequences of neighbouring regions
+are packed together, again and again until one region is left.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 6
 POPULATION = 4
+#: Regions whose least filled sequences are packed together at once, and how many each gives.
+NEIGHBOURS = 16
+LEAST_FILLED = 4
 #: Words whose ids a Python worker remembers at once.
 REMEMBERED_WORDS = 1_500_000
 
@@ -191,14 +195,38 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length", re
     for number in range(EPOCHS):
         state = state.groupBy("region", "island").applyInPandas(epoch(number), schema)
 
+    def laid_out(group: pd.DataFrame) -> pd.DataFrame:
+        """Add offsets, and mark the least filled sequences as open."""
+        group = group.sort_values(["sequence_id", "_no"])
+        filled = group.groupby("sequence_id")["size"]
+        return group.assign(offset=filled.cumsum() - group["size"], open=group.sequence_id.isin(filled.sum().nsmallest(LEAST_FILLED).index))
+
     def settle(group: pd.DataFrame) -> pd.DataFrame:
-        """Of the islands' individuals, the best one's sequences and offsets."""
+        """Of the islands' individuals, the best one's sequences."""
         group = group.assign(bin=group.bins.str[0])
-        best = min(group.groupby("island"), key=lambda x: (x[1].bin.nunique(), x[0]))[1].sort_values(["bin", "no"])
-        offset = best.groupby("bin")["size"].cumsum() - best["size"]
-        return pd.DataFrame({"_no": best.no, "sequence_id": best.region * 2**32 + best.bin, "offset": offset})
-
-    placed = state.groupBy("region").applyInPandas(settle, "_no long, sequence_id long, offset long")
+        best = min(group.groupby("island"), key=lambda x: (x[1].bin.nunique(), x[0]))[1]
+        return laid_out(pd.DataFrame({"region": best.region, "_no": best.no, "size": best["size"], "sequence_id": best.region * 2**32 + best.bin}))
+
+    def join_open(group: pd.DataFrame) -> pd.DataFrame:
+        """Pack the open sequences of several regions anew, into as many at most."""
+        group = group.sort_values("_no")
+        ids, at = np.unique(group.sequence_id, return_inverse=True)
+        sizes = group["size"].tolist()
+        now = [np.flatnonzero(at == k).tolist() for k in range(len(ids))]
+        best = evolve(sizes, capacity, [now, _best_fit([], list(range(len(sizes))), sizes, capacity)], seed=int(group.region.iloc[0]))
+        for k, b in enumerate(best):
+            at[b] = k
+        return laid_out(group.assign(sequence_id=ids[at]))
+
+    schema = "region long, _no long, size long, sequence_id long, offset long, open boolean"
+    last = stored(state.groupBy("region").applyInPandas(settle, schema), "sequences")
+    placed = last.where("not open")
+    while regions > 1:
+        regions = -(-regions // NEIGHBOURS)
+        near = last.where("open").withColumn("region", F.floor(F.col("region") / NEIGHBOURS))
+        last = stored(near.groupBy("region").applyInPandas(join_open, schema), "sequences")
+        placed = placed.unionByName(last.where("not open"))
+    placed = placed.unionByName(last.where("open")).select("_no", "sequence_id", "offset")
     return numbered.join(placed, "_no").drop("_no")
 
 

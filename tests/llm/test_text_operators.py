@@ -87,6 +87,14 @@ def test_sequences_of_full_pieces_have_their_own_ids(spark):
     assert got.sequence_id.nunique() == len(got) == 200 and set(got.offset) == {0}
 
 
+def test_regions_share_their_last_sequences(spark):
+    pieces = spark.range(1000).select("id", F.lit(3).alias("length"))
+    got = sequence_packing.pack(pieces, 100, region_pieces=20).toPandas()
+    assert len(got) == got.id.nunique() == 1000 and got.sequence_id.nunique() == 31
+    for _, sequence in got.groupby("sequence_id"):
+        assert sorted(sequence.offset) == list(range(0, 3 * len(sequence), 3)) and len(sequence) <= 33
+
+
 def test_evolution_beats_a_bad_start():
     sizes = [60, 50, 40, 30, 20, 100, 70, 30] * 6
     start = [[i] for i in range(len(sizes))]
