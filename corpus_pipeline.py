@@ -18,8 +18,11 @@ PASSAGE_BYTES = 100
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the labels, rejects."""
-    model = quality_classifier.train(docs, read(spark, sf_dir, "labels"))
+    """Drop the documents that a classifier, learned from the labels, rejects; where no document has a label, all stay."""
+    labels = read(spark, sf_dir, "labels").where("quality is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
+    if labels.isEmpty():
+        return docs
+    model = quality_classifier.train(docs, labels)
     scored = quality_classifier.score(docs, model, name="_quality")
     return scored.where(F.col("_quality") >= quality_classifier.REJECT_BELOW).drop("_quality")
 

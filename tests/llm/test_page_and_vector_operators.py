@@ -127,3 +127,12 @@ def test_pipeline_decisions(spark, sf01):
     assert cut[3].text == rows[2][1] and cut[4].text.startswith("start") and "k l m" not in cut[4].text and cut[4].text.endswith("w89") and cut[4].n_chars == len(cut[4].text)
     packed = corpus_pipeline.pack(spark, one, sf01)
     assert packed.select("doc_id").distinct().count() == 3
+
+
+@pytest.mark.parametrize("rows", [[], [(99, 1), (1, None)]])
+def test_pipeline_without_usable_labels_keeps_all(spark, tmp_path, rows):
+    import corpus_pipeline
+
+    spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "some text"), (2, "other text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, str(tmp_path)).collect()) == [1, 2]
