@@ -7,9 +7,9 @@ strings with one anchor form a block. Three steps decide them:
 
 * blocks are compared by hash, within a task first, and whole copies are settled;
 * blocks that share an anchor but differ, such as those at the ends of a copied
-  passage, are cut from the texts and brought together by anchor. In the suffix
-  array of their bytes the previous and next smaller positions give each
-  string's longest previous factor, and so its earlier occurrence;
+  passage, are cut from the texts and brought together by anchor. Their
+  suffixes are sorted by their first bytes; of equal strings, all but those of
+  the smallest id occur earlier;
 * the strings found earlier are cut from the texts.
 """
 
@@ -82,9 +82,8 @@ def earlier_strings(texts: list[bytes], ids: np.ndarray, least: int = LEAST_BYTE
     """(text, start, end) of the parts made of strings of ``least`` bytes that also start in a text with a smaller id.
 
     The suffixes are sorted by eight more bytes at a time, up to ``least``;
-    those that no longer share their beginning with another drop out. A
-    suffix's longest previous factor is that long if its previous or next
-    smaller id lies within the run of equal ones.
+    those that no longer share their beginning with another drop out. In a
+    run of equal beginnings every id is compared with the smallest one.
     """
     words = np.frombuffer(b"".join(texts) + bytes(least), np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
