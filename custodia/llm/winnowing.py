@@ -15,8 +15,10 @@ from custodia.llm.common import read, stored
 
 GRAM = 4
 WINDOW = 4
-#: Unbroken runs of characters count as words of at most this length.
-WORD = r"\S{1,24}"
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+#: Each of these, and of a run of more than 24 others, is a word of its own, so that equal passages have equal words at any offset.
+WORD = rf"(?<![^\s{UNSPACED}])[^\s{UNSPACED}]{{1,24}}+(?![^\s{UNSPACED}])|\S"
 #: Low bits of a selected key hold the position, counted down so that the least key is the rightmost.
 POSITION_BITS = 27
 LAST_POSITION = (1 << POSITION_BITS) - 1

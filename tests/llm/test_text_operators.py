@@ -235,3 +235,13 @@ def test_digest_of_known_text(spark):
     ranks = byte_bpe.read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
     row = byte_bpe.decode(byte_bpe.encode(one, ranks), ranks).select(F.sha2("decoded", 256).alias("d")).first()
     assert row.d == hashlib.sha256(b"hello world").hexdigest()
+
+
+def test_fingerprints_follow_passages_without_spaces(spark):
+    rng = random.Random(8)
+    for first, last in ((0x4E00, 0x9000), (97, 122)):
+        passage = "".join(chr(rng.randint(first, last)) for _ in range(200))
+        rows = spark.createDataFrame([(1, passage), (2, chr(first) + passage)], "doc_id long, text string")
+        keys = winnowing.with_fingerprint(rows, "text", "keys").select("doc_id", winnowing.hashes(F.col("keys")).alias("h"))
+        a, b = (set(r.h) for r in keys.orderBy("doc_id").collect())
+        assert len(a & b) >= 0.9 * len(a)
