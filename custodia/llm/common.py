@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -40,3 +41,19 @@ def pack_numbers(values: np.ndarray) -> bytes:
 def unpack_numbers(data: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.uint8)
     return planes.reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+_REMEMBERED: dict[str, dict] = {}
+
+
+def remembered(name: str, make: Callable[[], dict]) -> dict:
+    """What tasks of one kind share as long as their Python worker runs nothing else."""
+    if name not in _REMEMBERED:
+        forget()
+        _REMEMBERED[name] = make()
+    return _REMEMBERED[name]
+
+
+def forget() -> None:
+    """Free what tasks of another kind left in this Python worker; tasks that need much memory call it first."""
+    _REMEMBERED.clear()

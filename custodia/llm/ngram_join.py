@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.common import pack_numbers, read, stored, unpack_numbers
+from custodia.llm.common import forget, pack_numbers, read, stored, unpack_numbers
 
 WORDS, PERCENT = 4, 85
 #: Documents of a token that are paired one by one, and of a cluster that are compared in one block.
@@ -210,6 +210,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Size and hash of every set; at the end, in rows of their own, how often the task met the tokens of each slot."""
+        forget()
         names, slots = ["id", "n", "key", "slice", "counts"], np.zeros(SLOTS, np.int64)
         for batch in batches:
             found = list(shingles((t.as_py() for t in batch.column("text")), words))

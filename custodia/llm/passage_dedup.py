@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.common import pack_numbers, read, stored, unpack_numbers
+from custodia.llm.common import forget, pack_numbers, read, stored, unpack_numbers
 
 LEAST_BYTES = 50
 ANCHOR = 16
+#: Text whose blocks are compared in one task, on average.
+PART_BYTES = 32 << 20
 #: Blocks that a task compares before it hands them on.
 TASK_BLOCKS = 2_000_000
 #: Differing blocks of one anchor that are compared together; of more frequent anchors every string goes its own way.
@@ -119,24 +121,26 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
 
     ``row`` tells apart different texts with one id.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     names = ["part", "ids", "body"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hand on the first copy of each block, by anchor; later ones of this task are settled (part -1)."""
+        forget()
         held: list[np.ndarray] = []
 
         def hand_on() -> Iterator[pa.RecordBatch]:
             table = np.concatenate(held, axis=1)
+            held.clear()
             order, known, _ = _firsts(table[0], table[1], table[2].view(np.int64))
-            table = table[:, order]
-            part = np.where(known, -1, (table[0] % np.uint64(parts)).astype(np.int64))
+            part = np.full(len(order), -1, np.int32)
+            part[order[~known]] = table[0, order[~known]] % np.uint64(parts)
             order = np.lexsort((table[4], table[2], part))
-            table, part = table[:, order], part[order]
-            edges = np.flatnonzero(np.append(True, np.diff(part) != 0))
-            for p, rows in zip(part[edges].tolist(), np.split(table, edges[1:], axis=1), strict=True):
+            edges = np.flatnonzero(np.diff(part[order], prepend=-2))
+            for picked in np.split(order, edges[1:]):
+                p, rows = int(part[picked[0]]), table[:, picked]
                 yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([int(rows[2][0] % np.uint64(parts)) if p < 0 else p], pa.int32()), pa.array([pack_numbers(rows)], pa.binary())], names)
-            held.clear()
 
         for batch in batches:
             for id_, row, text in zip(*batch.columns, strict=True):

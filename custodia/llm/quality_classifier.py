@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.common import read
+from custodia.llm.common import forget, read
 
 PASSAGE_BYTES = 512
 #: Labelled documents that a model is fitted on at most; the sample is drawn by a hash of the id.
@@ -132,6 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     sample = sample.orderBy(F.xxhash64("id"), "id", "label").limit(limit)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             features = [encode_passages(t.as_py()).astype(np.float16).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(features, pa.binary())], ["id", "label", "features"])
@@ -154,6 +155,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", name: str = "sc
     schema = kept.withColumn(name, F.lit(0.0)).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             scores = np.empty(batch.num_rows)
             for at in range(0, batch.num_rows, 64):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from custodia.llm.common import read, stored, vocabulary_path
+from custodia.llm.common import read, remembered, stored, vocabulary_path
 
 REGION_PIECES = 4000
 ISLANDS = 2
@@ -38,8 +38,6 @@ LEAST_FILLED = 4
 #: Words whose ids a Python worker remembers at once.
 REMEMBERED_WORDS = 1_500_000
 
-_WORD_IDS: dict[int, WordIds] = {}
-
 
 class WordIds(dict):
     """Little-endian 32-bit ids by word; each distinct word is encoded when first met."""
@@ -60,11 +58,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.encode().lower().replace(b"\n", b" ").split(b" ")))
 
 
-def _word_ids(definition: str) -> WordIds:
-    """One for each Python worker."""
-    return _WORD_IDS.get(hash(definition)) or _WORD_IDS.setdefault(hash(definition), WordIds(definition))
-
-
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -80,7 +73,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(definition.value)
+        words = remembered(f"ids of words {hash(definition.value)}", lambda: WordIds(definition.value))
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
