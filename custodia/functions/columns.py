@@ -26,10 +26,6 @@ def blank_null(c: Column | str) -> Column:
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 
-def is_blank(c: Column | str) -> Column:
-    return blank_null(c).isNull()
-
-
 def norm_ident(c: Column | str) -> Column:
     """Stripped, upper-cased identifier; blank gives null."""
     return F.upper(blank_null(c))
@@ -83,12 +79,6 @@ def decision_class(label: Column | str) -> Column:
     )
 
 
-def unique_trimmed(arr: Column | str) -> Column:
-    """Strip each item, drop blanks, dedup keeping first position."""
-    stripped = F.transform(F.coalesce(_c(arr), F.array().cast("array<string>")), lambda x: strip(x))
-    return F.array_distinct(F.filter(stripped, lambda x: x.isNotNull() & (x != "")))
-
-
 def norm_list(arr: Column | str) -> Column:
     """Items stripped and upper-cased, blanks dropped, first-seen order kept."""
     up = F.transform(_c(arr), lambda x: F.upper(strip(x)))
@@ -104,11 +94,6 @@ def empty_if_null(arr: Column | str) -> Column:
     return F.coalesce(_c(arr), F.array().cast("array<string>"))
 
 
-def csv_join(arr: Column | str) -> Column:
-    """Comma join, null when there is nothing to join."""
-    return F.nullif(F.array_join(_c(arr), ","), F.lit(""))
-
-
 def parse_period(c: Column | str) -> tuple[Column, Column]:
     """Parse 'N year(s)' / 'N month(s)' / 'N day(s)' into (months, days).
 
@@ -121,7 +106,7 @@ def parse_period(c: Column | str) -> tuple[Column, Column]:
     unit = F.regexp_extract(s, pattern, 2)
     num = F.regexp_extract(s, pattern, 1).try_cast("int")
     months = (
-        F.when(ok & unit.startswith("year"), num * 12)
+        F.when(ok & unit.startswith("year"), F.try_multiply(num, F.lit(12)))
         .when(ok & unit.startswith("month"), num)
         .when(ok, F.lit(0))
     ).cast("int")
@@ -135,12 +120,6 @@ def mask_type_of(masking_type: Column | str, masking_config: Column | str) -> Co
     return F.coalesce(blank_null(masking_type), blank_null(cfg_type))
 
 
-def hex_sha256_salted(c: Column | str, salt: str) -> Column:
-    """Lower-case hex SHA-256 of salt + value; null stays null."""
-    col = _c(c)
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.sha2(F.concat(F.lit(salt), col), 256))
-
-
 def stable_id(prefix: str, *parts: Column) -> Column:
     """Deterministic id from its parts (null-safe, separator-safe)."""
     pieces = [F.coalesce(p.cast("string"), F.lit("␀")) for p in parts]

@@ -272,6 +272,21 @@ def downstream_closure(catalog: Catalog) -> DataFrame:
     )
 
 
+def lineage_use_gaps(catalog: Catalog) -> DataFrame:
+    """Uses that a table permits and doesn't forbid itself, although a table upstream of it does."""
+    rules = catalog.rules.where("parsed")
+    uses = lambda kind: rules.where(F.col("rule_type") == kind).select("table_key", F.explode("uses").alias("intended_use"))
+    untrained = rules.where("rule_type = 'ai_governance' and not allow_training").select("table_key", F.lit("ml_training").alias("intended_use"))
+    governed = catalog.tables.select("table_key")
+    forbidden = uses("prohibited_use").unionByName(untrained).distinct().join(governed, "table_key", "left_semi")
+    open_uses = uses("permitted_use").distinct().join(governed, "table_key", "left_semi").join(forbidden, ["table_key", "intended_use"], "left_anti")
+    upstream = downstream_closure(catalog).where("downstream_governed").select(F.col("full_table_name").alias("source"), F.col("downstream").alias("table_key"), "depth")
+    reached = forbidden.withColumnRenamed("table_key", "source").join(upstream, "source").join(open_uses, ["table_key", "intended_use"])
+    return reached.groupBy(F.col("table_key").alias("full_table_name"), "intended_use").agg(
+        F.count("*").alias("n_sources"), F.min(F.struct("depth", "source")).alias("nearest")
+    ).select("full_table_name", "intended_use", "n_sources", F.col("nearest.source").alias("nearest_source"), F.col("nearest.depth").cast("int").alias("distance"))
+
+
 def sensitivity_propagation(catalog: Catalog) -> DataFrame:
     """Each table's rank raised to the highest rank of any governed table upstream of it.
 
@@ -291,9 +306,3 @@ def sensitivity_propagation(catalog: Catalog) -> DataFrame:
         rising, ranks = not raised.where("rises").isEmpty(), raised.drop("rises")
     return ranks.withColumn("raised", F.col("propagated_rank") > F.col("own_rank"))
 
-
-__all__ = [
-    "discover_context", "decision_context", "policy_summary", "column_meaning", "governance_rules",
-    "lineage_edges", "catalog_coverage", "catalog_count_drift", "catalog_snapshot", "bad_rules",
-    "replace_scope", "lineage_graph", "downstream_closure", "sensitivity_propagation", "names_frame",
-]

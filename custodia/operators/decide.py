@@ -202,18 +202,13 @@ def resolve(matched: DataFrame) -> DataFrame:
         .otherwise(arr("NO_MATCHING_RULE"))
     )
     out = with_step.withColumns({"decision": decision, "reason_codes": reasons})
-    # Controls a conditional decision demands: the deciding transfer rule's
-    # approval and anonymisation flags, or one masking control per column.
-    rule_controls = F.filter(
-        F.array(
-            F.when(best["requires_approval"], F.lit(APPROVAL_CONTROL)),
-            F.when(best["requires_anonymization"], F.lit(ANONYMIZATION_CONTROL)),
-        ),
-        lambda x: x.isNotNull(),
-    )
+    # Controls a conditional decision demands: those of the deciding transfer rule and
+    # of the table's export reviews, or one masking control per column.
+    asked = lambda flag: F.coalesce(best[f"requires_{flag}"], F.lit(False)) | F.col(f"{PROFILE_PREFIX}review_{flag}")
+    transfer_controls = F.array_compact(F.array(F.when(asked("anonymization"), ANONYMIZATION_CONTROL), F.when(asked("approval"), APPROVAL_CONTROL)))
     controls = (
-        F.when((F.col("decision") == "CONDITIONAL") & (s == 6), F.when(F.size(others) > 0, rule_controls).otherwise(F.array()))
-        .when(s == 7, F.transform("masked_columns", lambda c: F.concat(F.lit("masking:"), c["column_name"])))
+        F.when((F.col("decision") == "CONDITIONAL") & (s == 6), transfer_controls)
+        .when(s == 7, F.array_sort(F.transform("masked_columns", lambda c: F.concat(F.lit("masking:"), c["column_name"]))))
         .otherwise(F.array())
         .cast("array<string>")
     )
@@ -239,6 +234,6 @@ def decide(reqs: DataFrame, catalog: Catalog, table_col: str = "table_name", kee
             "usage_matched", "ai_matched", "transfer_matched", "masked_columns", "transfer_effect",
             F.col(PROFILE_PREFIX + "permitted_weight").alias("permitted_weight"),
             F.col(PROFILE_PREFIX + "masking_weight").alias("masking_weight"),
-            F.col(PROFILE_PREFIX + "ai_rules").alias("ai_rules"),
+            *[F.col(PROFILE_PREFIX + rules).alias(rules) for rules in ("ai_rules", "usage_rules", "transfer_rules")],
         ]
     return out.select(*in_cols, *added)

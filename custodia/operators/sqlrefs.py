@@ -159,7 +159,7 @@ def validate_sql(df: DataFrame, catalog: Catalog, key: list[str], sql_col: str =
     return decided.drop(
         "table_name", "columns", "destination_system", "destination_jurisdiction", "consumer_jurisdiction",
         "governed", "is_export", "is_inference", "ai_matched", "transfer_matched",
-        "transfer_effect", "permitted_weight", "masking_weight", "ai_rules",
+        "transfer_effect", "permitted_weight", "masking_weight", "ai_rules", "usage_rules", "transfer_rules",
     )
 
 

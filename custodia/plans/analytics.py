@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from custodia.functions.columns import norm_ident
 from custodia.operators import requests as rq
 from custodia.operators.decide import decide
-from custodia.plans.decisions import decide_routed, routed_requests
-from custodia.session import cut_lineage
+from custodia.operators.catalog_ops import names_frame
+from custodia.plans.decisions import decide_routed, loggable_decisions, routed_requests
+from custodia.session import cut_lineage, shared_dir
 from custodia.sources.catalog import Catalog
+from custodia.sources.decision_log import DecisionLog
 from custodia.sources.tables import read_table
 
 
@@ -120,3 +122,19 @@ def decision_log_merge(spark: SparkSession, data_dir: str, stored_before: str =
     stored = d.filter(F.col("requested_at") < F.lit(stored_before).cast("timestamp")).select(*LOG_COLUMNS)
     batch = d.filter(F.col("requested_at") >= F.lit(batch_from).cast("timestamp")).select(*LOG_COLUMNS)
     return merge_decisions(stored, batch)
+
+
+def decision_log_history(spark: SparkSession, data_dir: str, purged: list[str] = ("CRM_PROD.CORE.ACCOUNTS", "SUPPORT_PROD.CORE.SUPPORT_TICKETS"), log_path: str | None = None) -> DataFrame:
+    """Every logged decision with the version that brought it and the one that withdrew it.
+
+    Decisions are merged month by month, then all about the ``purged`` tables are withdrawn.
+    """
+    log = DecisionLog(spark, log_path or shared_dir(spark, "decision-log"))
+    decisions = cut_lineage(loggable_decisions(spark, data_dir))
+    month = F.date_trunc("month", "requested_at")
+    for (first,) in decisions.select(month.alias("month")).distinct().orderBy("month").collect():
+        log.merge(decisions.where(month == F.lit(first)))
+    log.purge(names_frame(spark, list(purged)))
+    return log.history().select(
+        "request_id", "evidence_id", "decision", "destination_system", "destination_jurisdiction", "consumer_jurisdiction", "added_version", "removed_version"
+    )

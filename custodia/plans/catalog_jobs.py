@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from custodia.functions.columns import norm_ident, strip
 from custodia.operators import catalog_ops as ops
 from custodia.sources.catalog import Catalog
+from custodia.sources.decision_log import about_tables
 from custodia.sources.tables import BUSINESS_TABLES, SCHEMAS, check_columns, read_table, table_path
 
 
@@ -145,8 +146,7 @@ def publish_scope_replacement(spark: SparkSession, data_dir: str, out_dir: str,
         ops.replace_scope(current, names, new).write.mode("errorifexists").parquet(os.path.join(out_dir, f"{name}.parquet"))
     if decision_log is not None:
         log = spark.read.parquet(decision_log)
-        on_scope = (norm_ident("table_name") == names["name"]) | F.array_contains("tables_accessed", names["name"])
-        log.join(names, F.coalesce(on_scope, F.lit(False)), "left_anti").write.mode("errorifexists").parquet(os.path.join(out_dir, "decision_log"))
+        log.join(names, about_tables(names), "left_anti").write.mode("errorifexists").parquet(os.path.join(out_dir, "decision_log"))
     return out_dir
 
 
@@ -154,6 +154,10 @@ def lineage_downstream_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.downstream_closure(Catalog.load(spark, data_dir))
 
 
+def lineage_use_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.lineage_use_gaps(Catalog.load(spark, data_dir))
+
+
 def sensitivity_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sensitivity_propagation(Catalog.load(spark, data_dir))
 

@@ -17,6 +17,7 @@ from custodia.operators import requests as rq
 from custodia.operators.decide import decide, severity
 from custodia.operators.sqlrefs import request_columns, explode_targets, fold_verdicts, lexical_refs, sql_action, validate_sql
 from custodia.sources.catalog import Catalog
+from custodia.sources.decision_log import as_entries
 from custodia.sources.tables import read_table
 
 
@@ -41,14 +42,15 @@ def routed_requests(spark: SparkSession, data_dir: str, keep: tuple[str, ...] =
     return rq.with_route(rq.normalize(rq.distinct_requests(raw)))
 
 
-def decide_routed(routed: DataFrame, catalog: Catalog, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def decide_routed(routed: DataFrame, catalog: Catalog, carry: list[str] | tuple[str, ...] = (), sql_destinations: bool = False) -> DataFrame:
     """Decide routed requests in one pass: table route by the ladder, sql route by validation.
 
     Every request becomes one row per target (its named table for the table
     route, the lexical FROM/JOIN targets for the sql route, none for errors);
     all targets go through one broadcast ladder, and one fold per request_id
     takes the strictest verdict. The input comes from the per-request dedup,
-    so the fold reuses its partitioning and adds no exchange.
+    so the fold reuses its partitioning and adds no exchange. Destinations count
+    for SQL only with ``sql_destinations``.
 
     Returns request_id, route, decision, reason_codes, step (table route),
     tables_accessed (sql route), controls and evidence_id, plus the request
@@ -73,9 +75,7 @@ def decide_routed(routed: DataFrame, catalog: Catalog, carry: list[str] | tuple[
         {
             "table_name": F.col("target"),
             "columns": F.when(is_table, F.col("columns")).otherwise(request_columns(F.col("has_star"), F.col("table_refs"))),
-            "destination_system": F.when(is_table, F.col("destination_system")).otherwise(none),
-            "destination_jurisdiction": F.when(is_table, F.col("destination_jurisdiction")).otherwise(none),
-            "consumer_jurisdiction": F.when(is_table, F.col("consumer_jurisdiction")).otherwise(none),
+            **{c: F.when(F.lit(sql_destinations) | is_table, F.col(c)) for c in ("destination_system", "destination_jurisdiction", "consumer_jurisdiction")},
         }
     )
     decided = decide(reqs, catalog)
@@ -84,7 +84,8 @@ def decide_routed(routed: DataFrame, catalog: Catalog, carry: list[str] | tuple[
         F.first("route").alias("route"),
         *[F.first(f"_carry_{c}").alias(c) for c in carry],
         F.max(F.struct(sev.alias("s"), (-F.coalesce(F.col("pos"), F.lit(0))).alias("p"), F.col("decision").alias("d"),
-                       F.col("reason_codes").alias("r"), F.col("step").alias("st"), F.col("controls").alias("k"))).alias("worst"),
+                       F.col("reason_codes").alias("r"), F.col("step").alias("st"))).alias("worst"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("controls")))).alias("k"),
         F.array_sort(F.collect_list(F.struct("pos", "target", "target_governed"))).alias("entries"),
     )
     entries = F.col("entries")
@@ -103,7 +104,7 @@ def decide_routed(routed: DataFrame, catalog: Catalog, carry: list[str] | tuple[
         "request_id", "route", decision.alias("decision"), reasons.alias("reason_codes"),
         F.when(r == "table", F.col("worst.st")).cast("int").alias("step"),
         F.when(r == "sql", F.transform(F.filter(entries, lambda e: e["target_governed"]), lambda e: e["target"])).alias("tables_accessed"),
-        F.when((r == "error") | sql_unknown, F.array().cast("array<string>")).otherwise(F.col("worst.k")).alias("controls"),
+        F.when(decision == "CONDITIONAL", F.col("k")).otherwise(F.array().cast("array<string>")).alias("controls"),
         evidence_id(snap, F.col("request_id")).alias("evidence_id"),
         *carry,
     )
@@ -120,9 +121,9 @@ def request_decisions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loggable_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's decision with the tables it is about, as the decision log keeps it."""
-    decided = decide_routed(routed_requests(spark, data_dir), Catalog.load(spark, data_dir), carry=["table_name"])
-    return decided.select("evidence_id", "request_id", "route", "decision", "reason_codes", "table_name", "tables_accessed")
+    """Every request's decision with the tables and the destination it is about, as the decision log keeps it."""
+    about = ["table_name", "destination_system", "destination_jurisdiction", "consumer_jurisdiction", "requested_at"]
+    return as_entries(decide_routed(routed_requests(spark, data_dir).where("route != 'error'"), Catalog.load(spark, data_dir), carry=about))
 
 
 def request_errors(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -150,7 +151,7 @@ def append_to_decision_log(decisions: DataFrame, log_path: str) -> int:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         fresh = decisions
-    fresh = fresh.dropDuplicates(["evidence_id"]).persist()
+    fresh = as_entries(fresh).persist()
     n = fresh.count()
     if n:
         fresh.write.mode("append").parquet(log_path)

@@ -53,7 +53,8 @@ def decide_one(spark: SparkSession, catalog: Catalog, table: str, operation: str
 
 
 def log_decision(spark: SparkSession, log_path: str | None, evidence_id: str, table: str, decision: str) -> None:
-    """Log a decision once, however often the job reruns."""
+    """Log a decision once, however often the job reruns; without ``log_path`` in the log that the session's ``spark.custodia.decisionLog`` names."""
+    log_path = log_path or spark.conf.get("spark.custodia.decisionLog", None)
     if log_path:
         append_to_decision_log(spark.createDataFrame([(evidence_id, table, decision)], "evidence_id string, table_name string, decision string"), log_path)
 
@@ -140,9 +141,9 @@ def governed_arr_by_region(spark: SparkSession, data_dir: str, use: str = "analy
     return out.withColumns({"decision": F.lit(decision), "evidence_id": F.lit(evidence)})
 
 
-def governed_arr_by_region_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
+def governed_arr_by_region_marketing(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The revenue request asked for marketing, which the rules decide and, as they stand, refuse."""
-    return governed_arr_by_region(spark, data_dir, use="marketing")
+    return governed_arr_by_region(spark, data_dir, use="marketing", log_path=log_path)
 
 
 def export_requests(staging: DataFrame, role: str = "DATA_ENGINEER") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.functions.columns import blank_null, strip
+from custodia.functions.columns import blank_null, norm_ident, strip
 from custodia.operators import changes as ch
 from custodia.operators import requests as rq
 from custodia.operators.sqlrefs import SAFE_SQL, fold_verdicts, validate_sql
@@ -34,17 +34,24 @@ def decide_changes(changes: DataFrame, catalog: Catalog) -> DataFrame:
     SQL kinds are validated on their SQL, table kinds authorised on their
     table; other kinds, or a missing SQL or table, get no decision.
     """
-    base = rq.normalize(changes.withColumns({"gate_kind": strip("kind"), "sql": blank_null("sql")}))
+    flat_system = norm_ident("destination_system")
+    base = rq.normalize(changes.withColumns({"gate_kind": strip("kind"), "sql": blank_null("sql"), "flat_system": flat_system}))
     route = (
         F.when(F.col("gate_kind").isin(GATE_SQL_KINDS) & F.col("sql").isNotNull(), "sql")
         .when(F.col("gate_kind").isin(GATE_TABLE_KINDS) & F.col("table_name").isNotNull(), "table")
         .otherwise("error")
     )
+    # Flat destination fields come before nested ones, which SQL changes don't have.
+    flat_jurisdiction, on_sql = norm_ident("flat_jurisdiction"), F.col("gate_kind").isin(GATE_SQL_KINDS)
+    base = base.withColumns({
+        "destination_system": F.when(on_sql, F.col("flat_system")).otherwise(F.col("destination_system")),
+        "destination_jurisdiction": F.when(on_sql, flat_jurisdiction).otherwise(F.coalesce(flat_jurisdiction, "destination_jurisdiction")),
+    })
     keyed = base.withColumns(
         {"route": route, "request_id": F.concat_ws("#", F.col("doc_path"), F.col("position").cast("string"))}
     )
     carry = ["doc_path", "position", "change_set_id", "change_id", "gate_kind", "source_path", "description"]
-    return decide_routed(keyed, catalog, carry=carry)
+    return decide_routed(keyed, catalog, carry=carry, sql_destinations=True)
 
 
 def gate_results(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
@@ -72,6 +79,12 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_gate_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The controls that each conditional change must carry before release."""
+    held = gate_results(spark, data_dir).where("gate = 'needs_controls'")
+    return held.select("doc_path", "position", "change_id", F.col("required_controls").alias("controls"))
+
+
 def summarize_gates(docs: DataFrame, results: DataFrame, fail_on_controls: bool = False) -> DataFrame:
     """Per accepted document: gate counts and whether the release may proceed (empty sets included)."""
     g = F.col("gate")

@@ -55,10 +55,10 @@ def match_column_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def offline_ladder_labels(spark: SparkSession, data_dir: str, rules=None, defaults=None) -> DataFrame:
-    """First-match labels from the offline ladders (rule rows are data)."""
-    routed = routed_requests(spark, data_dir).filter(F.col("route") != "error")
-    with_ladder = routed.withColumn(
+def ladder_labels(routed: DataFrame, rules=None, defaults=None) -> DataFrame:
+    """First-match labels of routed requests; those without a route have none. Rule rows are data."""
+    spark = routed.sparkSession
+    with_ladder = routed.filter(F.col("route") != "error").withColumn(
         "ladder", F.when(F.col("route") == "sql", "validation").otherwise("authorization")
     )
     fields = {
@@ -72,6 +72,11 @@ def offline_ladder_labels(spark: SparkSession, data_dir: str, rules=None, defaul
     return labelled.select("request_id", "ladder", "label", F.col("rule_index").cast("int"))
 
 
+def offline_ladder_labels(spark: SparkSession, data_dir: str, rules=None, defaults=None) -> DataFrame:
+    """Labels of all requests from the offline ladders."""
+    return ladder_labels(routed_requests(spark, data_dir), rules, defaults)
+
+
 def explanations(decided: DataFrame) -> DataFrame:
     """Scores behind each decided table request (from ``decide(..., keep_details=True)``)."""
     def top(arr):
@@ -140,3 +145,35 @@ def unused_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         ai_tables, (F.col("rule_type") == "ai_governance") & (F.col("table_key") == F.col("ai_table")), "left_anti"
     )
     return unused.select("rule_id", F.col("table_key").alias("full_table_name"), "rule_type", (~F.col("parsed")).alias("bad_json"))
+
+
+def decision_trace(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
+    """Every ladder step that a table request took, the rules it examined and matched, and the obligations that follow.
+
+    With ``ids``, request or evidence ids, only those requests.
+    """
+    catalog = Catalog.load(spark, data_dir)
+    routed = routed_requests(spark, data_dir).where("route = 'table'")
+    if ids is not None:
+        routed = routed.where(F.col("request_id").isin(ids) | evidence_id(catalog.snapshot_id, F.col("request_id")).isin(ids))
+    rule_ids = lambda rules: F.array_sort(F.array_distinct(F.transform(rules, lambda r: r["rule_id"])))
+    of_type = lambda rules, kind: F.filter(rules, lambda r: r["rule_type"] == kind)
+    denying = lambda r: F.coalesce(r["effect"] == "deny", F.lit(False))
+    step, at_ai, at_export = F.col("at"), F.col("is_training") | F.col("is_inference"), F.col("is_export")
+    none = F.array().cast("array<string>")
+
+    def by_step(ai, denied, others, uses):
+        found = (
+            F.when((step == 2) & at_ai, rule_ids(F.col(ai))).when((step == 3) & at_export, rule_ids(denied)).when((step == 6) & at_export, rule_ids(others))
+            .when(step == 4, rule_ids(of_type(uses, "prohibited_use"))).when(step.isin(7, 8), rule_ids(of_type(uses, "permitted_use")))
+        )
+        return F.coalesce(found, none)
+
+    steps = decide(routed, catalog, keep_details=True).withColumn("at", F.explode(F.sequence(F.lit(1), "step")))
+    examined = by_step("ai_rules", F.col("transfer_rules"), F.col("transfer_rules"), "usage_rules")
+    matched = by_step("ai_matched", F.filter("transfer_matched", denying), F.filter("transfer_matched", lambda r: ~denying(r)), "usage_matched")
+    last = step == F.col("step")
+    return steps.select(
+        "request_id", step.alias("step"), F.when(last, "decided").otherwise("passed").alias("outcome"), examined.alias("rules_examined"), matched.alias("rules_matched"),
+        F.when(last & (F.col("decision") == "CONDITIONAL"), F.col("controls")).otherwise(none).alias("obligations"),
+    )

@@ -115,6 +115,8 @@ def build_profile(tables: DataFrame, columns: DataFrame, rules: DataFrame) -> Da
         F.collect_list(F.when(ok & (rt == "transfer"), transfer)).alias("transfer_rules"),
         F.max(F.when(rt == "permitted_use", F.col("weight"))).alias("permitted_weight"),
         F.max(F.when(rt == "column_masking", F.col("weight"))).alias("masking_weight"),
+        F.bool_or(ok & (rt == "export_review") & F.col("requires_approval")).alias("review_approval"),
+        F.bool_or(ok & (rt == "export_review") & F.col("requires_anonymization")).alias("review_anonymization"),
     )
     # One entry per normalised column name; when two catalog rows collapse
     # onto one name the masked one wins so a mask is never lost.
@@ -152,6 +154,8 @@ def build_profile(tables: DataFrame, columns: DataFrame, rules: DataFrame) -> Da
             "requires_anonymization:boolean>>")).alias("transfer_rules"),
         "permitted_weight",
         "masking_weight",
+        F.coalesce("review_approval", F.lit(False)).alias("review_approval"),
+        F.coalesce("review_anonymization", F.lit(False)).alias("review_anonymization"),
         F.coalesce(F.col("columns"), F.array().cast("array<struct<col_key:string,mask:string,exempt:array<string>,is_pii:boolean,sensitivity:string>>")).alias("columns"),
         F.coalesce(F.col("column_names"), F.array().cast("array<string>")).alias("column_names"),
     )

@@ -3,10 +3,10 @@
 * Every micro-batch is answered at once: of its requests the earliest copies
   that no earlier batch has written are published, decided or labelled in the
   batch that brings them. Redeliveries are dropped however late they come.
-* The output is the memory: a batch compares its request ids with those already
-  written, so nothing else has to be kept. Each micro-batch writes its own
-  ``batch_id=N`` partition with dynamic overwrite, so a replayed batch rewrites
-  the same partition and the sink holds every request once.
+* The state store remembers one entry for each request id, looked up by key, so
+  a batch costs the same however long the history is. It holds the columns that a
+  job publishes. Each micro-batch writes its own ``batch_id=N`` partition with
+  dynamic overwrite, so a replayed batch rewrites the same partition.
 * Decisions reuse the batch decision code, so a streamed request is decided
   exactly as in the batch job.
 * Windowed counts use an event-time watermark on requested_at and tumbling
@@ -19,6 +19,7 @@ resumes without loss or duplicates.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,18 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import strip
 from custodia.operators import requests as rq
-from custodia.plans.decisions import decide_routed
+from custodia.plans.decisions import FREE_TEXT_FIELDS, decide_routed
 from custodia.plans.gates import tool_label
+from custodia.plans.matching import ladder_labels
 from custodia.sources.catalog import Catalog
 
 # Rows that trail their event time by more are late. On-time rows trail it by no
 # more, so a window is final once this delay has passed.
 LATE_AFTER = "2 hours"
 
+#: Columns that a request's route and decision come from.
+ROUTED_FROM = (*rq.NORMALIZED_FROM, "sql")
+
 
 def _run(query, available_now: bool) -> None:
     query = query.trigger(availableNow=True) if available_now else query
@@ -58,48 +63,75 @@ def written(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def first_copies(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
-    """The earliest copy of each request of the batch that no other batch has written to ``out_dir``."""
-    others = written(batch.sparkSession, out_dir, "request_id string, batch_id int").where(F.col("batch_id") != batch_id)
-    return rq.distinct_requests(batch).join(others.select("request_id"), "request_id", "left_anti")
+def first_requests(stream: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Each request of ``stream`` once, in the batch that brings its first copy: of that batch the earliest-received one.
 
+    For an update-mode query. A batch has a single timestamp, also when it is
+    replayed; an id that was only ever seen at one is new.
+    """
+    names = list(dict.fromkeys(("received_at", *columns)))
+    copies = stream.select("request_id", F.struct(*names).alias("copy"), F.current_timestamp().alias("seen_at"))
+    known = copies.groupBy("request_id").agg(F.min("copy").alias("copy"), F.min("seen_at").alias("since"), F.max("seen_at").alias("until"))
+    return known.where("since = until").select("request_id", "copy.*")
 
-def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
-    """Publish the clean request stream: every request once, in the batch of its first copy."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(first_copies(batch, batch_id, out_dir), batch_id, out_dir)
+def run_on_first(stream: DataFrame, columns: tuple[str, ...], write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> None:
+    """Hand every batch's new requests to ``write``."""
+    query = first_requests(stream, columns).writeStream.outputMode("update").foreachBatch(write)
+    _run(query.option("checkpointLocation", checkpoint), available_now)
 
-    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Publish the clean request stream, without free text: every request once, in the batch of its first copy."""
+    columns = tuple(c for c in stream.columns if c not in ("request_id", *FREE_TEXT_FIELDS))
+    run_on_first(stream, columns, lambda batch, batch_id: write_batch(batch, batch_id, out_dir), checkpoint, available_now)
 
 
 def run_decisions(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
     """Decide each request once, in the batch of its first copy."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = rq.with_route(rq.normalize(first_copies(batch, batch_id, out_dir)))
-        decided = decide_routed(routed, catalog, carry=["kind", "received_at", "requested_at"])
+        decided = decide_routed(rq.with_route(rq.normalize(batch)), catalog, carry=["kind", "received_at", "requested_at"])
         write_batch(
             decided.select("request_id", "route", "decision", "reason_codes", "evidence_id", "received_at", "requested_at", "kind"), batch_id, out_dir
         )
 
-    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    run_on_first(stream, ("requested_at", *ROUTED_FROM), write, checkpoint, available_now)
+
+
+def run_labels(stream: DataFrame, out_dir: str, checkpoint: str, rules=None, defaults=None, available_now: bool = True) -> None:
+    """Label each request once with its first-match ladder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(ladder_labels(rq.with_route(rq.normalize(batch)), rules, defaults), batch_id, out_dir)
+
+    run_on_first(stream, ROUTED_FROM, write, checkpoint, available_now)
+
+
+def run_arrivals(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Note for each request when its first copy came, and in the batch of which week it was written."""
+    week = F.date_trunc("week", "received_at").cast("date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("arrival_week", week).persist()
+        newest = new.agg(F.max("arrival_week")).first()[0]
+        write_batch(new.withColumn("written_week", F.lit(newest).cast("date")), batch_id, out_dir)
+        new.unpersist()
+
+    run_on_first(stream, (), write, checkpoint, available_now)
 
 
 def run_tool_guard(stream: DataFrame, catalog: Catalog, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
     """Label each distinct tool call in the batch that brings it; blocked calls also go to their own sink."""
-    labels = os.path.join(out_dir, "labels")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        calls = batch.filter(F.lower(strip("kind")) == "tool_call")
-        routed = rq.with_route(rq.normalize(first_copies(calls, batch_id, labels)))
-        decided = decide_routed(routed, catalog, carry=["received_at"]).withColumn("decision", F.coalesce("decision", F.lit("UNKNOWN")))
+        decided = decide_routed(rq.with_route(rq.normalize(batch)), catalog, carry=["received_at"]).withColumn("decision", F.coalesce("decision", F.lit("UNKNOWN")))
         labelled = decided.select("request_id", "decision", tool_label(F.col("decision")).alias("label"), "evidence_id", "received_at").persist()
         write_batch(labelled.filter(F.col("label") == "block"), batch_id, os.path.join(out_dir, "blocked"))
-        write_batch(labelled, batch_id, labels)
+        write_batch(labelled, batch_id, os.path.join(out_dir, "labels"))
         labelled.unpersist()
 
-    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    run_on_first(stream.filter(F.lower(strip("kind")) == "tool_call"), ROUTED_FROM, write, checkpoint, available_now)
 
 
 def run_window_counts(decisions_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:

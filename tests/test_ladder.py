@@ -41,7 +41,7 @@ def test_transfer_tie_breaks_on_rule_id_and_controls(spark):
     reqs = requests(spark, [("x", "DB.S.CUST", "export", "analytics", "R", None, "CRM", "US", "EU")])
     r = decide(reqs, cat).first()
     assert r["decision"] == "CONDITIONAL"
-    assert r["controls"] == ["approval_recorded", "anonymization_before_transfer"]
+    assert r["controls"] == ["anonymization_before_transfer", "approval_recorded"]
 
 
 def test_one_decision_per_request_and_no_shuffle(spark):
