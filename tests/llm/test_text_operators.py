@@ -195,6 +195,24 @@ def test_shards_fit_their_limit(spark, docs, odd):
     assert sharding.assign_shards(empty(spark)).count() == 0
 
 
+def test_shards_equal_splitting_one_by_one(spark):
+    """One large row among many small ones, and rows that are equal."""
+    rows = spark.createDataFrame([(i, "x" * (5000 if i == 7 else i % 9)) for i in range(3000)] + [(8000, "same" * 100)] * 9, "doc_id long, text string")
+    hashed = [(r.h, r.b) for r in rows.select(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("h"), F.octet_length("text").alias("b")).collect()]
+    limit, want, waiting = 1500, {}, [("", hashed)]
+    while waiting:
+        bits, part = waiting.pop()
+        if sum(b for _, b in part) <= limit or len({h for h, _ in part}) == 1:
+            want[bits] = (sum(b for _, b in part), len(part))
+            continue
+        halves = [[r for r in part if r[0] >> (62 - len(bits)) & 1 == bit] for bit in (0, 1)]
+        waiting += [(bits + str(bit), half) for bit, half in enumerate(halves) if half]
+    got = sharding.assign_shards(rows, limit).groupBy("shard", "shard_bytes", "shard_rows").count().collect()
+    assert {r.shard: (r.shard_bytes, r.shard_rows) for r in got} == want and all(r.shard_rows == r["count"] for r in got)
+    entries, bits = sharding.directory(rows.select(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("hash"), F.octet_length("text").alias("bytes")), limit)
+    assert entries.count() < (1 << bits[0]) + 32 * len(bits)
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     scored = quality_classifier.document_quality(spark, sf01).toPandas()
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet")).toPandas()
