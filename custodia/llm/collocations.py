@@ -191,7 +191,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST, la
     scored = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     rank = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
     # The best of each share first, so that no task sorts all phrases of a language.
-    shares = F.pmod(F.xxhash64("phrase"), F.lit(max(1, phrases.count() // (4 * best))))
+    shares = F.pmod(F.xxhash64("phrase"), F.lit(max(1, round((phrases.count() / best) ** 0.5))))
     scored = scored.withColumn("share", shares).withColumn("rank", rank("share")).where(F.col("rank") <= best)
     return scored.withColumn("rank", rank()).where(F.col("rank") <= best).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
