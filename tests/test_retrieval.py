@@ -1,6 +1,6 @@
 """Keyword scores against a brute-force count, with regex metacharacters and repeats (made-up texts)."""
 
-from custodia.plans.retrieval import score_docs, terms_of, top_k
+from custodia.plans.retrieval import best_docs, score_docs, terms_of
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,7 @@ def test_scores_and_top_k(spark):
         [("b.yaml", "Email email EMAIL a.b* (x) data data"), ("a.yaml", "nothing here"), ("c.yaml", "a.b*a.b* email")],
         "doc_name string, doc_text string",
     )
-    prompts = [("q1", "Which email data? data"), ("q2", "a.b* (x) tiny"), ("q3", "zzzz")]
+    prompts = [("q1", "Which email data? data"), ("q2", "a.b* (x) tiny"), ("q3", "zzzz"), ("q4", "email🙂 🙂🙂🙂🙂")]
     q = spark.createDataFrame(prompts, "request_id string, prompt string").withColumn("terms", terms_of(F.col("prompt")))
     scored = score_docs(q, docs)
     rows = scored.collect()
@@ -22,9 +22,9 @@ def test_scores_and_top_k(spark):
     prompt_of = dict(prompts)
     for rid, doc, score in rows:
         assert score == _score(prompt_of[rid], texts[doc]), (rid, doc)
-    assert len(rows) == 9
+    assert len(rows) == 12
     tops = {}
-    for r in top_k(scored, 2).orderBy("rank").collect():
+    for r in best_docs(q, docs, 2).orderBy("rank").collect():
         tops.setdefault(r["request_id"], []).append(r["doc_name"])
     assert tops["q3"] == ["a.yaml", "b.yaml"]  # zero scores are eligible, ties by name
     assert tops["q1"][0] == "b.yaml"
