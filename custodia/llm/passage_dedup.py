@@ -247,17 +247,20 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_col: str = "doc
     other. Rows without an id stay whole and make nothing else go. A null text
     is empty. Columns named like the added ones are replaced.
     """
-    rows = docs.drop("kept", "removed").withColumns({"_id": F.col(id_col).cast("long"), "_row": F.xxhash64(text_col)})
-    texts = rows.select(F.col("_id").alias("id"), F.col("_row").alias("row"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    spans = repeated_spans(texts, least).groupBy(F.col("id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list("start").alias("_start"), F.collect_list("end").alias("_end"))
-    joined = rows.join(spans, ["_id", "_row"], "left").select(*[c for c in rows.columns if c not in ("_id", "_row")], "_start", "_end")
-    kept = [c for c in joined.columns if not c.startswith("_")]
+    docs = docs.drop("kept", "removed")
+    own = "_" * (1 + max(len(c) for c in docs.columns))  # longer than any column's name
+    id_, row, start_, end_ = (own + name for name in ("id", "row", "start", "end"))
+    rows = docs.withColumns({id_: F.col(id_col).cast("long"), row: F.xxhash64(text_col)})
+    texts = rows.select(F.col(id_).alias("id"), F.col(row).alias("row"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    spans = repeated_spans(texts, least).groupBy(F.col("id").alias(id_), F.col("row").alias(row)).agg(F.collect_list("start").alias(start_), F.collect_list("end").alias(end_))
+    kept = docs.columns
+    joined = rows.join(spans, [id_, row], "left").select(*kept, start_, end_)
     runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stays, removed = [], []
-            for text, start, end in zip(batch.column(text_col), batch.column("_start"), batch.column("_end"), strict=True):
+            for text, start, end in zip(batch.column(text_col), batch.column(start_), batch.column(end_), strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 if not start.is_valid:
                     stays.append(data.tobytes())

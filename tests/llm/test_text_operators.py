@@ -127,8 +127,10 @@ def test_repeated_passages_go_once(spark, docs, odd, monkeypatch, block_limit):
 
 def test_cut_characters_go_whole(spark):
     text = "é" * 60
-    rows = spark.createDataFrame([(1, "x" + text), (2, "y" + text + "ñ")], "doc_id long, text string")
-    kept = {r.doc_id: r.kept for r in passage_dedup.remove_repeats(rows, 51, whole_characters=True).collect()}
+    rows = spark.createDataFrame([(1, "x" + text, 5, "a"), (2, "y" + text + "ñ", 6, "b")], "doc_id long, text string, _id long, _start string")
+    cut = passage_dedup.remove_repeats(rows, 51, whole_characters=True)
+    assert cut.columns == [*rows.columns, "kept", "removed"] and {(r._id, r._start) for r in cut.collect()} == {(5, "a"), (6, "b")}
+    kept = {r.doc_id: r.kept for r in cut.collect()}
     assert kept == {1: "x" + text, 2: "y"}  # é and ñ share their first byte
 
 
