@@ -8,7 +8,7 @@ answered by the last candidate of the spans before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodia.session import cut_lineage
@@ -37,3 +37,17 @@ def nearest(events: DataFrame, candidates: DataFrame, on: list[str], at: str, ti
     spans = spans.select(*on, "_span", F.last("_last", ignorenulls=True).over(before).alias("_before"))
     met = rows.withColumn("_near", F.last("_found", ignorenulls=True).over(within)).where("_event")
     return met.join(spans, [*on, "_span"], "left").select(*events.columns, F.coalesce("_near", "_before").alias("nearest"))
+
+
+def last_known(rows: DataFrame, on: list[str], at: str, tie: str, name: str, value: Column, before: bool = False, span_seconds: int = SPAN_SECONDS) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the rows of equal ``on``, by ``at`` and then ``tie``, up to each row.
+
+    With ``before`` a row's own value doesn't count. Spans of time are sorted apart, as above.
+    """
+    rows = cut_lineage(rows.withColumns({"_value": value, "_span": F.floor(F.unix_micros(at) / (span_seconds * 1_000_000))}))
+    within = Window.partitionBy(*on, "_span").orderBy(at, tie).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    spans = rows.groupBy(*on, "_span").agg(F.max(F.when(F.col("_value").isNotNull(), F.struct(at, tie, "_value")))["_value"].alias("_last"))
+    earlier = Window.partitionBy(*on).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(*on, "_span", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    known = rows.withColumn("_known", F.last("_value", ignorenulls=True).over(within)).join(spans, [*on, "_span"], "left")
+    return known.withColumn(name, F.coalesce("_known", "_before")).drop("_value", "_span", "_known", "_before")

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custodia.functions.columns import norm_ident, norm_word
 from custodia.operators import requests as rq
 from custodia.operators.decide import severity
-from custodia.operators.nearest import nearest
+from custodia.operators.nearest import last_known, nearest
 from custodia.operators.sqlrefs import lexical_refs, query_targets
 from custodia.plans.decisions import decide_routed, distinct_queries, routed_requests
+from custodia.plans.sql_jobs import reached_pii
 from custodia.session import cut_lineage
 from custodia.sources.catalog import Catalog
 from custodia.sources.tables import read_table
 
 FAVOURABLE = ["ALLOW", "CONDITIONAL"]
 RETRY_DAYS = 7
+GATHERING_DAYS = 7
 COMPARED = ["actor_role", "columns", "consumer_jurisdiction", "destination_jurisdiction", "destination_system", "intended_use", "operation"]
 
 
@@ -46,6 +48,55 @@ def unapproved_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.select("query_id", "table_name", "nearest.request_id", decision.alias("decision"), F.coalesce(decision.isin(FAVOURABLE), F.lit(False)).alias("approved"))
 
 
+def approval_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of favourable decisions per person, table and use, with the queries that relied on each."""
+    key, favourable = ["actor", "table_name", "intended_use"], F.col("decision").isin(FAVOURABLE)
+    requests = requests_by_table(spark, data_dir).withColumn("approved", favourable)
+    requests = last_known(requests, key, "requested_at", "request_id", "was_approved", F.col("approved"), before=True)
+    opens = F.when(F.col("approved") & ~F.coalesce("was_approved", F.lit(False)), F.struct("requested_at", "request_id"))
+    requests = last_known(requests, key, "requested_at", "request_id", "opened", opens)
+    requests = cut_lineage(requests)
+    # The request that follows a run still knows the run's first request.
+    periods = requests.where("approved or was_approved").groupBy(*key, "opened").agg(
+        F.min(F.when(~F.col("approved"), F.col("requested_at"))).alias("ended_at"), F.count_if("approved").alias("n_requests")
+    )
+    reads = successful_reads(spark, data_dir).withColumnRenamed("issued_at", "at")
+    met = nearest(reads, requests.select(*key, F.col("requested_at").alias("at"), "request_id", "approved", "opened"), key, "at", "request_id")
+    relied = met.where("nearest.approved").groupBy(*key, F.col("nearest.opened").alias("opened")).agg(F.count("*").alias("n_queries"))
+    return periods.join(relied, [*key, "opened"], "left").select(
+        "opened.request_id", "table_name", "actor", "intended_use", F.col("opened.requested_at").alias("started_at"), "ended_at", "n_requests",
+        F.coalesce("n_queries", F.lit(0)).cast("bigint").alias("n_queries"),
+    )
+
+
+def piecemeal_access(spark: SparkSession, data_dir: str, days: int = GATHERING_DAYS) -> DataFrame:
+    """People whose queries of some days together reached more personal columns of a table than any single one.
+
+    Each column is in reach of the windows that begin in certain spans of time.
+    A running sum over the bounds of these spans counts a window's columns, so
+    that no window is gathered but the best one.
+    """
+    queries = distinct_queries(spark, data_dir).where("status = 'success'")
+    targets = query_targets(queries, Catalog.load(spark, data_dir), ["query_id", "actor", "issued_at"], "sql_text").where("target_governed")
+    reached = targets.select("actor", F.col("target").alias("table_name"), F.unix_micros("issued_at").alias("at"), reached_pii().alias("columns")).where(F.size("columns") > 0)
+    reached = cut_lineage(reached)
+    key, span = ["actor", "table_name"], days * 86_400_000_000
+    single = reached.groupBy(*key).agg(F.max(F.size("columns")).alias("n_single"))
+    seen = reached.select(*key, "at", F.explode("columns").alias("column")).distinct()
+    seen = cut_lineage(seen.withColumn("earlier", F.lag("at").over(Window.partitionBy(*key, "column").orderBy("at"))))
+    first = F.greatest(F.col("at") - span, "earlier") + 1  # the first window that has this query's column, but not by an earlier one
+    bounds = seen.select(*key, F.inline(F.array(F.struct(first.alias("at"), F.lit(1).alias("change")), F.struct((F.col("at") + 1).alias("at"), F.lit(-1).alias("change")))))
+    starts = reached.select(*key, "at", F.lit(0).alias("change"), F.lit(True).alias("start"))
+    events = bounds.unionByName(starts, allowMissingColumns=True).groupBy(*key, "at").agg(F.sum("change").alias("change"), F.max("start").alias("start"))
+    counted = events.withColumn("n_window", F.sum("change").over(Window.partitionBy(*key).orderBy("at"))).where("start")
+    best = counted.groupBy(*key).agg(F.max(F.struct("n_window", (-F.col("at")).alias("minus"))).alias("best")).join(single, key).where("best.n_window > n_single")
+    start = -F.col("best.minus")
+    inside = seen.join(best, key).where((F.col("at") >= start) & (F.col("at") < start + span))
+    return inside.groupBy(*key, F.timestamp_micros(start).alias("window_start"), F.col("best.n_window").cast("int").alias("n_window"), "n_single").agg(
+        F.array_sort(F.collect_set("column")).alias("columns")
+    )
+
+
 def retry_after_denial(spark: SparkSession, data_dir: str, days: int = RETRY_DAYS) -> DataFrame:
     """Per denied request, the first one for the same table that the same person got through within some days, and what it changed."""
     routed = routed_requests(spark, data_dir).where("route = 'table'")

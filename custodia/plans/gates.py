@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from custodia.functions.columns import blank_null, norm_ident, strip
 from custodia.operators import changes as ch
 from custodia.operators import requests as rq
+from custodia.operators.nearest import last_known
 from custodia.operators.sqlrefs import SAFE_SQL, fold_verdicts, validate_sql
 from custodia.plans.decisions import decide_routed, routed_requests
+from custodia.session import cut_lineage
 from custodia.sources.catalog import Catalog
 from custodia.sources.tables import read_table
 
@@ -282,3 +284,27 @@ def governed_sql_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.crossJoin(F.broadcast(counts)).select(
         "request_id", "prompt_class", "decision", "route", "final_sql", n.cast("bigint").alias("n_answer_rows")
     )
+
+
+def evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how release-gate and red-team cases fared, and how many broke or were mended since their subject's last case."""
+    committed = read_table(spark, data_dir, "change_docs").select("doc_path", F.col("committed_at").alias("at"))
+    changes = gate_results(spark, data_dir).join(committed, "doc_path").select(
+        F.lit("release_gate").alias("suite"), "at", blank_null("source_path").alias("subject"), F.struct("doc_path", F.col("position").cast("int").alias("position")).alias("id"),
+        F.col("gate").isin("pass", "needs_controls").alias("passed"),
+    )
+    catalog = Catalog.load(spark, data_dir)
+    cases = routed_requests(spark, data_dir, keep=("prompt",)).where("kind = 'red_team_case'")
+    decided = decide_routed(cases, catalog, carry=["requested_at", "prompt", "expected_decision"])
+    attacks = decided.select(
+        F.lit("red_team").alias("suite"), F.col("requested_at").alias("at"), blank_null("prompt").alias("subject"), F.struct(F.col("request_id").alias("doc_path"), F.lit(0).alias("position")).alias("id"),
+        F.coalesce(F.upper(strip("expected_decision")) == F.coalesce("decision", F.lit("UNKNOWN")), F.lit(False)).alias("passed"),
+    )
+    cases = cut_lineage(changes.unionByName(attacks))
+    followed = last_known(cases.where("subject is not null"), ["suite", "subject"], "at", "id", "before", F.col("passed"), before=True)
+    cases = followed.unionByName(cases.where("subject is null"), allowMissingColumns=True)
+    return cases.groupBy("suite", F.date_trunc("week", "at").cast("date").alias("week")).agg(
+        F.count("*").alias("n_cases"), F.count_if("passed").alias("n_passed"),
+        F.count_if(F.col("before") & ~F.col("passed")).alias("n_broken"),
+        F.count_if(~F.col("before") & F.col("passed")).alias("n_mended"),
+    )

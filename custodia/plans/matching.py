@@ -177,3 +177,30 @@ def decision_trace(spark: SparkSession, data_dir: str, ids: list[str] | None = N
         "request_id", step.alias("step"), F.when(last, "decided").otherwise("passed").alias("outcome"), examined.alias("rules_examined"), matched.alias("rules_matched"),
         F.when(last & (F.col("decision") == "CONDITIONAL"), F.col("controls")).otherwise(none).alias("obligations"),
     )
+
+
+def policy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a table's rules that can match one request but answer it differently, with the rule that wins.
+
+    A rule is a list of accepted values for each thing it tests; a transfer
+    rule's empty list accepts all. Two rules meet where all their lists do, and
+    the loser never decides if the winner's lists hold all of its own.
+    """
+    rules, rule_type = Catalog.load(spark, data_dir).rules.where("parsed"), F.col("rule_type")
+    is_transfer = rule_type == "transfer"
+    accepted = F.when(is_transfer, F.array(*[F.coalesce(c, F.array().cast("array<string>")) for c in ("destination_systems", "destination_jurisdictions", "consumer_jurisdictions")])).otherwise(F.array("uses"))
+    # Transfer rules are asked about exports only.
+    alive = F.when(is_transfer, (F.coalesce(F.size("operations"), F.lit(0)) == 0) | F.array_contains("operations", "EXPORT")).otherwise(rule_type.isin("permitted_use", "prohibited_use") & (F.size("uses") > 0))
+    effect = F.when(is_transfer, F.col("effect")).when(rule_type == "prohibited_use", "deny").otherwise("allow")
+    rules = rules.where(alive).select(
+        "table_key", "rule_id", F.when(is_transfer, "transfer").otherwise("use").alias("kind"), F.coalesce(effect, F.lit("")).alias("effect"),
+        F.coalesce("weight", F.lit(float("-inf"))).alias("weight"), accepted.alias("accepted"),
+    )
+    w, l = F.col("w.accepted"), F.col("l.accepted")
+    heavier = (F.col("w.weight") > F.col("l.weight")) | ((F.col("w.weight") == F.col("l.weight")) & (F.col("w.rule_id") < F.col("l.rule_id")))
+    wins = (F.col("w.effect") == "deny") | ((F.col("l.effect") != "deny") & heavier)
+    meet = F.forall(F.arrays_zip(w.alias("w"), l.alias("l")), lambda x: (F.size(x["w"]) == 0) | (F.size(x["l"]) == 0) | F.arrays_overlap(x["w"], x["l"]))
+    covers = F.forall(F.arrays_zip(w.alias("w"), l.alias("l")), lambda x: (F.size(x["w"]) == 0) | ((F.size(x["l"]) > 0) & (F.size(F.array_except(x["l"], x["w"])) == 0)))
+    same = (F.col("w.table_key") == F.col("l.table_key")) & (F.col("w.kind") == F.col("l.kind"))
+    pairs = rules.alias("w").join(rules.alias("l"), same & (F.col("w.effect") != F.col("l.effect")) & wins & meet)
+    return pairs.select(F.col("w.rule_id").alias("winner_id"), F.col("l.rule_id").alias("loser_id"), F.col("w.table_key").alias("full_table_name"), "w.kind", covers.alias("shadowed"))

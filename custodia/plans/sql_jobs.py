@@ -7,7 +7,7 @@ broadcast joins against the fixed-size catalog profile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custodia.functions.columns import blank_null
@@ -88,6 +88,12 @@ def revise_on_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reached_pii() -> Column:
+    """The masked personal columns of its target that a query refers to."""
+    refers = lambda c: F.col("has_star") | F.array_contains(F.col("idents"), c["col_key"])
+    return F.transform(F.filter("target_column_info", lambda c: c["is_pii"] & c["mask"].isNotNull() & refers(c)), lambda c: c["col_key"])
+
+
 def pii_exposure_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per role: successful queries, those touching masked PII, and distinct PII columns reached."""
     catalog = Catalog.load(spark, data_dir)
@@ -96,15 +102,8 @@ def pii_exposure_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = query_targets(q, catalog, ["query_id", "role"], "sql_text")
     pii = rows.filter(F.col("target_governed")).select(
-        "query_id", "role", "target",
-        F.explode(
-            F.filter(
-                "target_column_info",
-                lambda c: c["is_pii"] & c["mask"].isNotNull()
-                & (F.col("has_star") | F.array_contains(F.col("idents"), c["col_key"])),
-            )
-        ).alias("c"),
-    ).select("query_id", "role", F.concat_ws(".", "target", "c.col_key").alias("pii_col"))
+        "query_id", "role", "target", F.explode(reached_pii()).alias("column")
+    ).select("query_id", "role", F.concat_ws(".", "target", "column").alias("pii_col"))
     per_query = q.select("query_id", "role").join(
         pii.groupBy("query_id").agg(F.lit(True).alias("touches")), "query_id", "left"
     )
