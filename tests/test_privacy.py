@@ -58,7 +58,14 @@ def test_addresses_stand_whole(spark):
 
 
 def test_erasure_leaves_nothing(spark, sf01, tmp_path):
+    """Every ninth ticket also names an erased customer, as added for the test."""
+    source = str(tmp_path / "stored")
+    shutil.copytree(sf01, source, ignore=lambda _, names: [n for n in names if not n.startswith(("gov_", "accounts", "export_staging"))], copy_function=shutil.copyfile)
     customers = read_table(spark, sf01, "accounts").where("account_id % 2 = 0").select("account_id")
+    address = read_table(spark, sf01, "accounts").join(customers, "account_id").agg(F.max(F.trim("email"))).first()[0]
+    text = F.when(F.crc32("ticket_id") % 9 == 0, F.concat_ws(" ", "ticket_text", F.lit(f"cc {address.upper()}."))).otherwise(F.col("ticket_text"))
+    read_table(spark, sf01, "support_tickets").withColumn("ticket_text", text).write.parquet(f"{source}/support_tickets.parquet")
+    sf01 = source
     rows = privacy.customer_erasure(spark, sf01, customers).collect()
     ids = {r.account_id for r in customers.collect()}
     accounts, tickets, exports = (read_table(spark, sf01, t).collect() for t in ("accounts", "support_tickets", "export_staging"))
@@ -68,7 +75,7 @@ def test_erasure_leaves_nothing(spark, sf01, tmp_path):
     assert {r.row_id: r.recall_from for r in rows if r.recall_from} == {e.export_id: released[e.export_id] for e in exports if e.account_id in ids and released.get(e.export_id)}
     out = privacy.write_erasure(spark, sf01, str(tmp_path / "erased"), customers)
     for name in ("gov_tables", "gov_columns", "gov_rules"):
-        shutil.copy(os.path.join(sf01, f"{name}.parquet"), out)
+        shutil.copyfile(os.path.join(sf01, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"))
     assert privacy.customer_erasure(spark, out, customers).count() == 0
     redacted = sum(r.action == "redact" for r in rows)
     assert read_table(spark, out, "support_tickets").where("contains(ticket_text, '[REDACTED]')").count() == redacted > 0
