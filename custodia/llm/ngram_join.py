@@ -1,12 +1,11 @@
 """Near-duplicate documents by the exact Jaccard similarity of their word n-grams.
 
-Every document is the set of its shingles, sorted from rare to frequent. Two
-similar sets share at least k tokens of their prefixes, extended by k. Prefix
-tokens are indexed one by one while they are rare, and pairs of documents that
-share a combination of k of them are candidates. Documents with a common
-frequent prefix token stay together whatever else they share. Connected
-candidates form clusters, within which the sets themselves are compared, in
-blocks of bounded size.
+Every document is the set of its shingles, sorted from rare to frequent. Similar
+sets share tokens of their prefixes. Rare tokens are indexed one by one. Where a
+set has too few of them, its prefix is extended by frequent tokens, of which only
+combinations of two are indexed: a common token alone makes no candidates.
+Connected candidates form clusters, within which the sets themselves are compared,
+in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from custodia.llm.common import forget, pack_numbers, read, stored, unpack_numbers
 
 WORDS, PERCENT = 4, 85
-#: Documents of a token that are paired one by one, and of a cluster that are compared in one block.
+#: Documents of a token or combination that are paired one by one, and of a cluster that are compared in one block.
 RARE, BLOCK = 32, 128
 #: Slots of the table that estimates how frequent tokens are; its size doesn't depend on the corpus.
 SLOTS, SLICES = 1 << 22, 16
@@ -148,12 +147,41 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
 
 
+def index_keys(tokens: np.ndarray, rare: int, percent: int) -> tuple[np.ndarray, int]:
+    """(keys, k) of a set: a similar set has at least the smaller k of both in common with it.
+
+    ``tokens`` go from rare to frequent, the first ``rare`` of them being keys
+    themselves. The others are dealt into classes, and two of the same class are a
+    key. Losing a token costs a class at most one of the tokens beyond its first, so
+    a prefix with one more of these than a similar set may lack keeps a pair.
+    """
+    needed = lambda n: -(-percent * n // 100)  # tokens of a set of n that a similar one has
+    apart = len(tokens) - needed(len(tokens))
+    if rare > apart:
+        k = min(1 + apart // 2, rare - apart)
+        return tokens[: apart + k], k
+    # The number of classes follows from the smaller set's size, so a set is also prepared for smaller ones.
+    level = lambda n: max(0, ((n - needed(n)) // 2).bit_length() - 1)
+    keys, frequent = [tokens[:rare]], tokens[rare:]
+    for bits in range(level(needed(len(tokens))), level(len(tokens)) + 1):
+        group = _mixed(frequent) & np.uint64((1 << bits) - 1)
+        beyond = np.ones(len(group), np.int64)
+        beyond[np.unique(group, return_index=True)[1]] = 0
+        until = np.searchsorted(np.cumsum(beyond), apart + 1 - rare) + 1
+        order = np.argsort(group[:until], kind="stable")
+        token, group, step = frequent[order], group[order], 1
+        while (same := group[step:] == group[:-step]).any():
+            keys.append(_mixed(token[:-step][same] * np.uint64(3) + token[step:][same]))
+            step += 1
+    return np.unique(np.concatenate(keys)), 1
+
+
 def _candidates(docs: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
     """Edges (a, b) between the keys of sets that connect all sets of ``docs`` (text) that may be similar."""
     frequency = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each set's prefix, once from this task."""
+        """Each set's index keys, once from this task."""
         seen: set[int] = set()
         for batch in batches:
             tokens, ids, least = [], [], []
@@ -162,11 +190,11 @@ def _candidates(docs: DataFrame, frequencies: np.ndarray, words: int, percent: i
                 if not len(found) or key in seen:
                     continue
                 seen.add(key)
-                apart = len(found) - -(-percent * len(found) // 100)  # tokens that a similar set may lack
-                k = 1 + apart // 2
-                tokens.append(found[np.lexsort((found, frequency.value[(found % np.uint64(SLOTS)).astype(np.int64)]))[: apart + k]])
-                ids.append(np.full(len(tokens[-1]), key))
-                least.append(np.full(len(tokens[-1]), k))
+                often = frequency.value[(found % np.uint64(SLOTS)).astype(np.int64)]
+                keys, k = index_keys(found[np.lexsort((found, often))], int((often <= RARE).sum()), percent)
+                tokens.append(keys)
+                ids.append(np.full(len(keys), key))
+                least.append(np.full(len(keys), k))
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(least), pa.int32())], ["token", "id", "k"])
 
@@ -203,7 +231,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     Two documents are linked if their shingle sets have at least ``percent`` per
     cent of their union in common; component_id is the smallest id that links
-    lead to. Texts without words, null ones included, have no shingles and no
+    lead to. ``percent`` must be over 50. Texts without words, null ones included, have no shingles and no
     links. Rows without an id are alone and have no component. Of repeated ids
     all rows share the component.
     """
@@ -221,6 +249,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         none = pa.nulls(SLICES, pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(SLICES), pa.int32()), pa.array([pack_numbers(s) for s in np.split(slots, SLICES)], pa.binary())], names)
 
+    if not 50 < percent <= 100:
+        raise ValueError(f"percent must be over 50 and at most 100: {percent}")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     measured = stored(docs.mapInArrow(measure, "id long, n long, key long, slice int, counts binary"), "shingle-sets")
     frequencies, measured = token_frequencies(measured.where("slice is not null").select("slice", "counts")), measured.where("slice is null").select("id", "n", "key")

@@ -158,6 +158,33 @@ def test_near_duplicates_equal_all_pairs(spark, docs, monkeypatch, rare, block):
     assert got == _groups([(r.doc_id, r.text) for r in docs.collect()], 4, 70)
 
 
+def test_similar_sets_share_index_keys():
+    """Sets of tokens that are all frequent, partly, or rare: whatever is similar has enough keys in common."""
+    rng = np.random.default_rng(5)
+    similar = 0
+    for trial in range(3000):
+        percent, rare_below = (51, 70, 85, 100)[trial % 4], rng.choice([0, 100, 10_000])
+        a = rng.permutation(10_000)[: rng.integers(1, 120)].astype(np.uint64)
+        b = np.unique(np.concatenate([a[rng.integers(0, len(a) // 3 + 1) :], rng.integers(0, 10_000, rng.integers(0, len(a) // 3 + 1)).astype(np.uint64)]))
+        a = np.sort(a)
+        shared = len(np.intersect1d(a, b))
+        if 100 * shared >= percent * (len(a) + len(b) - shared) and set(a) != set(b):
+            (keys, k), (others, l) = (ngram_join.index_keys(x, int((x < rare_below).sum()), percent) for x in (a, b))
+            assert len(np.intersect1d(keys, others)) >= min(k, l) > 0
+            similar += 1
+    assert similar > 300
+
+
+def test_common_template_makes_no_candidates(spark):
+    """A thousand texts of one template, a fifth of each being its own, and no two similar."""
+    template = " ".join(f"t{i}" for i in range(120))
+    docs = spark.createDataFrame([(i, template + " " + " ".join(f"d{i}w{j}" for j in range(30))) for i in range(1000)], "doc_id long, text string")
+    slots = np.zeros(ngram_join.SLOTS, np.int64)
+    for found in ngram_join.shingles(r.text for r in docs.collect()):
+        slots += np.bincount((found % np.uint64(ngram_join.SLOTS)).astype(np.int64), minlength=ngram_join.SLOTS)
+    assert ngram_join._candidates(docs, slots, 4, 85).count() == 0
+
+
 def test_near_duplicates_on_odd_rows(spark, odd):
     got = sorted(str(r.doc_id) + ":" + str(r.component_id) for r in ngram_join.similar_documents(odd).collect())
     assert got == ["7:7", "7:7", "7:7", "9:7", "None:None", "None:None"]
