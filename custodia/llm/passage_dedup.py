@@ -6,8 +6,8 @@ with the smallest hash, so equal strings have equal anchors. Neighbouring
 strings with one anchor form a block. Three steps decide them:
 
 * blocks are compared by hash, within a task first, and whole copies are settled;
-* blocks that share an anchor but differ, such as those at the ends of a copied
-  passage, are cut from the texts and brought together by anchor. Their
+* blocks that share an anchor and text beside it but differ, such as those at the
+  ends of a copied passage, are cut from the texts and brought together by anchor. Their
   suffixes are sorted by their first bytes; of equal strings, all but those of
   the smallest id occur earlier;
 * the strings found earlier are cut from the texts.
@@ -27,6 +27,8 @@ from custodia.llm.common import forget, pack_numbers, read, stored, unpack_numbe
 
 LEAST_BYTES = 50
 ANCHOR = 16
+#: Stands for text on either side of an anchor that may equal any other.
+ANY_SIDES = (1 << 24) - 1
 #: Text whose blocks are compared in one task, on average.
 PART_BYTES = 32 << 20
 #: Blocks that a task compares before it hands them on.
@@ -43,7 +45,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def blocks(text: bytes, least: int = LEAST_BYTES) -> tuple[np.ndarray, ...]:
-    """Anchor and content hashes of a text's blocks, where each starts, and how many strings start in it."""
+    """Of a text's blocks: hash of the anchor (40 bits) and of what is beside it (24), hash of the content, start, and how many strings start in it.
+
+    A string reaches beyond its anchor by at least half of the remaining bytes, on
+    one side. So blocks with a common string have equal text at that distance.
+    """
     if len(text) < least:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     grams, step = _mixed(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)), 1
@@ -66,7 +72,16 @@ def blocks(text: bytes, least: int = LEAST_BYTES) -> tuple[np.ndarray, ...]:
     for edge in (start, start + size - 1):
         for at in (*range(0, least - ANCHOR, ANCHOR), least - ANCHOR):
             content = _mixed(content * np.uint64(0xC2B2AE3D27D4EB4F) + grams[edge + at])
-    return anchors[start], content, start, size
+    last, half = start + size - 1, window // 2
+    windows = np.lib.stride_tricks.sliding_window_view(grams, window)
+    first_at, last_at = (windows[edge] == anchors[start][:, None] for edge in (start, last))
+    at = start + first_at.argmax(axis=1)
+    once = (first_at.sum(axis=1) == 1) & (last_at.sum(axis=1) == 1) & (last + last_at.argmax(axis=1) == at)
+    left, right = ((grams[np.clip(x, 0, len(grams) - 1)] >> np.uint64(40)) % np.uint64(4094) + np.uint64(1) for x in (at - half, at + half))
+    left[start > at - half] = 0
+    right[last < at + half - (window - 1)] = 0
+    sides = np.where(once, left << np.uint64(12) | right, np.uint64(ANY_SIDES))
+    return anchors[start] << np.uint64(24) | sides, content, start, size
 
 
 def _firsts(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,12 +131,32 @@ def earlier_strings(texts: list[bytes], ids: np.ndarray, least: int = LEAST_BYTE
     return list(zip(text[new].tolist(), (at[new] - begin).tolist(), (at[last] - begin + least).tolist(), strict=True))
 
 
-def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
-    """Parts (id, row, start, end) of ``docs`` (id, row, text) to remove; they may overlap.
+def _related(anchor: np.ndarray, content: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Which blocks, sorted by anchor and content, may have a string in common with a differing one."""
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))[: len(anchor)]
+    related = np.isin(anchor, anchor[sides == ANY_SIDES])
+    for side in (sides >> np.uint64(12), sides & np.uint64(4095)):
+        group = np.unique(anchor << np.uint64(12) | side, return_inverse=True)[1]
+        related |= (side > 0) & (np.bincount(group, weights=new)[group] > 1)
+    return related
+
+
+def _runs(table: np.ndarray) -> np.ndarray:
+    """Blocks sorted by id, row and start: those that follow each other in a text become one, without hashes."""
+    new = np.append(True, (table[2:4, 1:] != table[2:4, :-1]).any(axis=0) | (table[4, 1:] != table[4, :-1] + table[5, :-1]))
+    size = np.add.reduceat(table[5], np.flatnonzero(new))
+    table = table[:, new]
+    table[:2], table[5] = 0, size
+    return table
 
-    ``row`` tells apart different texts with one id.
+
+def repeated_spans(docs: DataFrame, id_col: str, row_col: str, text_col: str, least: int = LEAST_BYTES) -> DataFrame:
+    """Parts (id, row, start, end) of the texts of ``docs`` to remove; they may overlap.
+
+    ``row_col`` tells apart different texts with one id.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = docs.select(F.col(id_col).alias("id"), F.col(row_col).alias("row"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     names = ["part", "ids", "body"]
 
@@ -133,20 +168,22 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         def hand_on() -> Iterator[pa.RecordBatch]:
             table = np.concatenate(held, axis=1)
             held.clear()
-            order, known, _ = _firsts(table[0], table[1], table[2].view(np.int64))
+            anchor = table[0] >> np.uint64(24)
+            order, known, _ = _firsts(anchor, table[1], table[2].view(np.int64))
             part = np.full(len(order), -1, np.int32)
-            part[order[~known]] = table[0, order[~known]] % np.uint64(parts)
-            order = np.lexsort((table[4], table[2], part))
+            part[order[~known]] = anchor[order[~known]] % np.uint64(parts)
+            order = np.lexsort((table[4], table[3], table[2], part))
             edges = np.flatnonzero(np.diff(part[order], prepend=-2))
             for picked in np.split(order, edges[1:]):
                 p, rows = int(part[picked[0]]), table[:, picked]
+                rows = _runs(rows) if p < 0 else rows
                 yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([int(rows[2][0] % np.uint64(parts)) if p < 0 else p], pa.int32()), pa.array([pack_numbers(rows)], pa.binary())], names)
 
         for batch in batches:
             for id_, row, text in zip(*batch.columns, strict=True):
                 found = blocks(text.as_py().encode(), least)
                 if len(found[0]):
-                    held.append(np.stack([found[0] >> np.uint64(16), found[1] >> np.uint64(16), *(np.full(len(found[0]), x.as_py(), np.int64).view(np.uint64) for x in (id_, row)), found[2].astype(np.uint64), found[3].astype(np.uint64)]))
+                    held.append(np.stack([found[0], found[1] >> np.uint64(16), *(np.full(len(found[0]), x.as_py(), np.int64).view(np.uint64) for x in (id_, row)), found[2].astype(np.uint64), found[3].astype(np.uint64)]))
             if sum(h.shape[1] for h in held) > TASK_BLOCKS:
                 yield from hand_on()
         if held:
@@ -160,12 +197,19 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
 
         def settled() -> Iterator[pa.RecordBatch]:
             table = np.concatenate(held, axis=1)
+            anchor, sides = table[0] >> np.uint64(24), table[0] & np.uint64(ANY_SIDES)
             if part < 0:
-                order, known, differing = np.arange(table.shape[1]), np.ones(table.shape[1], bool), np.zeros(table.shape[1], np.int64)
+                known, differing = np.ones(table.shape[1], bool), np.zeros(table.shape[1], np.int64)
             else:
-                order, known, differing = _firsts(table[0], table[1], table[2].view(np.int64))
-            table, keep = table[:, order], known | (differing > 1)
+                order, known, differing = _firsts(anchor, table[1], table[2].view(np.int64))
+                table, anchor, sides = table[:, order], anchor[order], sides[order]
+            still = ~known & (differing > 1)
+            still[still] = _related(anchor[still], table[1, still], sides[still])
+            keep = known | still
+            table[0] = anchor
             table, known, differing = table[:, keep].view(np.int64), known[keep], differing[keep]
+            order = np.lexsort((table[4], table[2]))  # neighbouring ids take less room
+            table, known, differing = table[:, order], known[order], differing[order]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (table[2], table[3], table[4], table[4] + table[5] + least - 1)] + [pa.array(table[0], mask=known), pa.array(differing > ANCHOR_BLOCKS)], columns
             )
@@ -185,21 +229,23 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         seen: dict[int, int] = {}
         for batch in batches:
             out = []
-            for row in batch.to_pylist():
-                data = row["text"].encode()
-                for b in row["open"]:
+            for id_, row, text, blocks_ in zip(*(batch.column(c) for c in (id_col, row_col, text_col, open_col)), strict=True):
+                if not blocks_.is_valid:
+                    continue
+                id_, row, data = id_.as_py(), row.as_py(), text.as_py().encode()
+                for b in blocks_.as_py():
                     if not b["frequent"]:
-                        out.append((b["anchor"], row["id"], row["row"], b["start"], data[b["start"] : b["end"]]))
+                        out.append((b["anchor"], id_, row, b["start"], data[b["start"] : b["end"]]))
                         continue
                     for at in range(b["start"], b["end"] - least + 1):
                         string = data[at : at + least]
                         key = int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True)
-                        known = seen.setdefault(key, row["id"])
-                        if known >= row["id"]:
-                            seen[key] = row["id"]
-                            out.append((key, row["id"], row["row"], at, string))
-                        else:  # settled: no bytes
-                            out.append((row["row"], row["id"], row["row"], at, None))
+                        known = seen.setdefault(key, id_)
+                        if known >= id_:
+                            seen[key] = id_
+                            out.append((key, id_, row, at, string))
+                        else:  # settled: no bytes, and any key
+                            out.append((key ^ id_, id_, row, at, None))
                 if len(seen) > TASK_BLOCKS:
                     seen.clear()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out, strict=True)) or [[]] * 5, (pa.int64(),) * 4 + (pa.binary(),), strict=True)], ["anchor", "id", "row", "start", "bytes"])
@@ -226,12 +272,14 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         if held:
             yield found(held)
 
-    compared = docs.where(F.octet_length("text") >= least).select("id", "row", "text").mapInArrow(compare, "part int, ids int, body binary")
+    compared = texts.where(F.octet_length("text") >= least).mapInArrow(compare, "part int, ids int, body binary")
     settled = stored(
         compared.repartition(parts, "ids").sortWithinPartitions("part").select("part", "body").mapInArrow(settle, "id long, row long, start long, end long, anchor long, frequent boolean"), "blocks"
     )
-    open_blocks = settled.where("anchor is not null").groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "start", "end", "frequent")).alias("open"))
-    pieces = docs.join(open_blocks, ["id", "row"]).select("id", "row", "text", "open").mapInArrow(cut, "anchor long, id long, row long, start long, bytes binary")
+    open_col = id_col + row_col  # no other column's name
+    open_blocks = settled.where("anchor is not null").groupBy(F.col("id").alias(id_col), F.col("row").alias(row_col)).agg(F.collect_list(F.struct("anchor", "start", "end", "frequent")).alias(open_col))
+    # A left join of all columns, like the one that removes the parts: Spark then shuffles the texts once for both.
+    pieces = docs.join(open_blocks, [id_col, row_col], "left").select(*docs.columns, open_col).mapInArrow(cut, "anchor long, id long, row long, start long, bytes binary")
     ends = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(factors, "id long, row long, start long, end long")
     return settled.where("anchor is null").select("id", "row", "start", "end").unionByName(ends)
 
@@ -250,9 +298,11 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, id_col: str = "doc
     docs = docs.drop("kept", "removed")
     own = "_" * (1 + max(len(c) for c in docs.columns))  # longer than any column's name
     id_, row, start_, end_ = (own + name for name in ("id", "row", "start", "end"))
-    rows = docs.withColumns({id_: F.col(id_col).cast("long"), row: F.xxhash64(text_col)})
-    texts = rows.select(F.col(id_).alias("id"), F.col(row).alias("row"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    spans = repeated_spans(texts, least).groupBy(F.col("id").alias(id_), F.col("row").alias(row)).agg(F.collect_list("start").alias(start_), F.collect_list("end").alias(end_))
+    rows = docs.withColumn(id_, F.col(id_col).cast("long"))
+    # A text's hash goes with every block, so it is left out where the id says enough.
+    repeated = not rows.where(F.col(id_).isNotNull()).groupBy(id_).count().where("count > 1").isEmpty()
+    rows = rows.withColumn(row, F.xxhash64(text_col) if repeated else F.lit(0).cast("long"))
+    spans = repeated_spans(rows, id_, row, text_col, least).groupBy(F.col("id").alias(id_), F.col("row").alias(row)).agg(F.collect_list("start").alias(start_), F.collect_list("end").alias(end_))
     kept = docs.columns
     joined = rows.join(spans, [id_, row], "left").select(*kept, start_, end_)
     runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

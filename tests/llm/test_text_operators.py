@@ -134,6 +134,41 @@ def test_cut_characters_go_whole(spark):
     assert kept == {1: "x" + text, 2: "y"}  # é and ñ share their first byte
 
 
+def test_texts_are_shuffled_once_for_cutting(spark, tmp_path):
+    path = f"{tmp_path}/texts"
+    spark.createDataFrame([(k, f"text {k} " * 20) for k in range(50)], "doc_id long, text string").write.parquet(path)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = passage_dedup.remove_repeats(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("ReusedExchange") == 1
+
+
+def test_only_blocks_with_common_text_beside_the_anchor_are_compared():
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)).encode()
+    anchor = letters(16)
+    related = lambda *texts: _related_blocks(texts)
+    shared = letters(20)
+    assert not related(letters(40) + anchor + letters(40), letters(40) + anchor + letters(40))
+    for cut in range(35):  # a common string of 50 bytes with the anchor anywhere in it
+        left, right = letters(cut), letters(34 - cut)
+        assert related(*(letters(40) + left + anchor + right + letters(40) for _ in range(2)))
+    assert related(shared * 5 + letters(9), letters(9) + shared * 5)
+
+
+def _related_blocks(texts):
+    """Whether blocks of different texts with one anchor are still compared."""
+    found = np.concatenate([np.stack(passage_dedup.blocks(t)[:2]) for t in texts], axis=1)
+    found = found[:, np.lexsort((found[1], found[0] >> np.uint64(24)))]
+    return passage_dedup._related(found[0] >> np.uint64(24), found[1], found[0] & np.uint64(passage_dedup.ANY_SIDES)).any()
+
+
 def _groups(rows, words, percent):
     """Components by comparing all pairs."""
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
