@@ -92,8 +92,9 @@ def components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id in ``edges`` (a, b): the smallest id that it is connected with.
 
     Alternates between linking larger and smaller neighbours to the smallest
-    one, until no edge changes; the number of rounds grows with the logarithm
-    of the ids.
+    one, until every id is linked with one smallest id only; the number of rounds
+    grows with the logarithm of the ids. Each round has many shuffles, for which
+    the driver keeps threads, so edges that need none get none.
     """
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -104,14 +105,13 @@ def components(edges: DataFrame) -> DataFrame:
         own = least.select("a", F.col("least").alias("b"))
         return both.where("b < a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(own).where("a != b").distinct()
 
-    edges = stored(edges.where("a != b").select("a", "b"), "edges")
-    before = None
-    while True:
+    def found(edges: DataFrame) -> DataFrame:
+        return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not found(edges).groupBy("id").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").isEmpty():
         edges = stored(star(star(edges, True), False), "edges")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        before = now
+    return found(edges)
 
 
 def token_frequencies(counts: DataFrame) -> np.ndarray:
@@ -291,7 +291,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     hosts = wide.join(meetings, ["cluster", "block"]).select("cluster", "block", "visit", "id", "tokens")
     guests = visiting.drop("block").join(meetings, ["cluster", "visit"]).where("block != visit").select("cluster", "block", "visit", "id", "tokens")
     across = hosts.where("block != visit").unionByName(guests).groupBy("cluster", "block", "visit").applyInPandas(compare, "a long, b long")
-    found = components(links.unionByName(across))
+    found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(across))
     ids = measured.join(found, "id", "left").select("id", "n", F.coalesce("component", "id").alias("component_id"))
     return ids.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
 

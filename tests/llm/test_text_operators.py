@@ -169,6 +169,17 @@ def _related_blocks(texts):
     return passage_dedup._related(found[0] >> np.uint64(24), found[1], found[0] & np.uint64(passage_dedup.ANY_SIDES)).any()
 
 
+def test_components_take_only_the_rounds_they_need(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(ngram_join, "stored", lambda df, purpose, store=ngram_join.stored: rounds.append(purpose) or store(df, purpose))
+    find = lambda edges: sorted(tuple(r) for r in ngram_join.components(spark.createDataFrame(edges, "a long, b long")).collect())
+    assert find([(2, 1), (1, 3), (3, 1), (7, 5), (4, 4)]) == [(1, 1), (2, 1), (3, 1), (5, 5), (7, 5)]
+    assert len(rounds) == 1
+    chain = random.Random(2).sample(range(40), 40)
+    assert find(list(zip(chain, chain[1:], strict=False)) + [(50, 60), (60, 55)]) == [(k, 0) for k in range(40)] + [(50, 50), (55, 50), (60, 50)]
+    assert find([]) == []
+
+
 def _groups(rows, words, percent):
     """Components by comparing all pairs."""
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
